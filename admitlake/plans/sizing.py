@@ -1,0 +1,20 @@
+"""Size checks that decide between a broadcast and a shuffle join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, bound: int) -> bool:
+    """True when `df` has at most `bound` rows; reads at most `bound + 1` rows to decide."""
+    return df.limit(bound + 1).count() <= bound
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """`df` marked for broadcast when its row count is proven to be within `max_rows`.
+
+    Larger inputs are returned unchanged, so the join falls back to a shuffle join
+    and never ships an unbounded table to every executor.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
