@@ -244,3 +244,41 @@ def duplicate_records(log: DataFrame) -> DataFrame:
         .where(F.col("offset") > F.col("first_offset"))
         .select("topic", "partition", "offset", "first_offset")
     )
+
+
+def watermark_drops(valid_with_batch: DataFrame, delay_seconds: int = 120, batch_col: str = "batch_id") -> DataFrame:
+    """Window contributions a streaming run drops as late, given each record's micro-batch.
+
+    The watermark of micro-batch b is the latest record time of the batches before it
+    minus the delay (none for the first batch). A record's contribution to a window
+    is dropped when the window ends at or before its batch's watermark. Per-batch
+    maxima form a table with one row per micro-batch, broadcast when bounded.
+    """
+    per_batch = valid_with_batch.groupBy(batch_col).agg(F.max("record_time").alias("_batch_max"))
+    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select(
+        batch_col,
+        F.timestamp_add("SECOND", F.lit(-int(delay_seconds)), F.max("_batch_max").over(earlier)).alias("watermark"),
+    )
+    marks = broadcast_if_bounded(marks, MAX_BROADCAST_BLOCKS)
+    windows = valid_with_batch.select(
+        "topic", "partition", "offset", "uf", batch_col, sliding_window().alias("w"))
+    return (
+        windows.join(marks, batch_col, "left")
+        .where(F.col("watermark").isNotNull() & (F.col("w.end") <= F.col("watermark")))
+        .select("topic", "partition", "offset", batch_col, "uf",
+                F.col("w.start").alias("janela_inicio"), F.col("w.end").alias("janela_fim"), "watermark")
+    )
+
+
+def compare_window_totals(batch: DataFrame, stream: DataFrame) -> DataFrame:
+    """Per state and window in either result: both admission totals and whether all measures agree."""
+    key = ["uf", "janela_inicio", "janela_fim"]
+    b = batch.select(*key, F.col("total_internacoes").alias("batch_total"),
+                     F.col("total_obitos").alias("_bo"), F.col("total_valor").alias("_bv"))
+    s = stream.select(*key, F.col("total_internacoes").alias("stream_total"),
+                      F.col("total_obitos").alias("_so"), F.col("total_valor").alias("_sv"))
+    same_cost = F.abs(F.col("_bv") - F.col("_sv")) <= F.lit(1e-6) * F.greatest(F.abs("_bv"), F.lit(1.0))
+    equal = (F.col("batch_total").eqNullSafe(F.col("stream_total")) & F.col("_bo").eqNullSafe(F.col("_so"))
+             & F.coalesce(same_cost, F.col("_bv").isNull() & F.col("_sv").isNull()))
+    return b.join(s, key, "full_outer").select(*key, "batch_total", "stream_total", equal.alias("equal"))
