@@ -55,9 +55,12 @@ def number_rows(
     spec = Window.partitionBy(*group_by).orderBy("_pid") if group_by else Window.orderBy("_pid")
     before = spec.rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    renamed = {g: f"_g{i}" for i, g in enumerate(group_by)}
+    offsets = offsets.select(F.col("_pid").alias("_opid"), *[F.col(g).alias(a) for g, a in renamed.items()],
+                             "_first_mid", "_offset")
     offsets = broadcast_if_bounded(offsets, MAX_BROADCAST_OFFSETS)
-    on = [laid_out["_pid"] == offsets["_pid"]] + [laid_out[g].eqNullSafe(offsets[g]) for g in group_by]
+    on = [F.col("_pid") == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(a)) for g, a in renamed.items()]
     joined = laid_out.join(offsets, on, "inner")
-    position = F.col("_offset") + (laid_out["_mid"] - F.col("_first_mid")) + F.lit(1)
-    keep = [laid_out[c] for c in df.columns]
+    position = F.col("_offset") + (F.col("_mid") - F.col("_first_mid")) + F.lit(1)
+    keep = [F.col(c) for c in df.columns]
     return joined.select(*keep, position.cast("long").alias(out))

@@ -47,7 +47,7 @@ def window_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.window_by_diagnosis(valid_events(spark, data_dir))
 
 
-def dead_letter_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log records that cannot be decoded or fail validation, with their reason and original bytes."""
     return logs.dead_letters(event_log(spark, data_dir))
 

@@ -140,3 +140,4 @@ SELECT uf, ano, mes, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT id) AS BIGINT) AS distinct_ids,
        CAST(count(id) - count(DISTINCT id) AS BIGINT) AS repeated_rows
 FROM p GROUP BY uf, ano, mes"""
+
