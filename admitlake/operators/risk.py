@@ -15,32 +15,35 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admitlake.operators.rollups import first_archived_copies
 
 HELD_OUT_PREFIXES = "cdef"
+# Numeric features: event fields and fields of the nested source row.
 NUMERIC_FEATURES = {
-    "idade": F.col("idade"),
-    "dias_permanencia": F.col("dias_permanencia"),
-    "valor_aih": F.col("valor_aih"),
-    "uti": F.col("uti").cast("double"),
-    "val_uti": F.col("raw_aih.val_uti"),
-    "uti_mes_to": F.col("raw_aih.uti_mes_to"),
-    "marca_uti": F.col("raw_aih.marca_uti"),
-    "val_sh": F.col("raw_aih.val_sh"),
-    "val_sp": F.col("raw_aih.val_sp"),
-    "infehosp": F.col("raw_aih.infehosp"),
-}
-CATEGORICAL_FEATURES = {
-    "sexo": F.col("sexo"),
-    "faixa_etaria": F.col("faixa_etaria"),
-    "uf": F.col("uf"),
-    "cid_principal": F.col("cid_principal"),
-    "cid_group": F.substring(F.col("cid_principal"), 1, 1),
-    "cod_idade": F.col("raw_aih.cod_idade").cast("string"),
+    "idade": "idade",
+    "dias_permanencia": "dias_permanencia",
+    "valor_aih": "valor_aih",
+    "uti": "uti",
+    "val_uti": "raw_aih.val_uti",
+    "uti_mes_to": "raw_aih.uti_mes_to",
+    "marca_uti": "raw_aih.marca_uti",
+    "val_sh": "raw_aih.val_sh",
+    "val_sp": "raw_aih.val_sp",
+    "infehosp": "raw_aih.infehosp",
 }
+# Categorical features, one-hot encoded; `cid_group` is the first letter of the diagnosis.
+CATEGORICAL_FEATURES = ["sexo", "faixa_etaria", "uf", "cid_principal", "cid_group", "cod_idade"]
+
+
+def _categorical(name: str) -> Column:
+    if name == "cid_group":
+        return F.substring(F.col("cid_principal"), 1, 1)
+    if name == "cod_idade":
+        return F.col("raw_aih.cod_idade").cast("string")
+    return F.col(name)
 
 
 def examples(archived: DataFrame) -> DataFrame:
@@ -51,8 +54,8 @@ def examples(archived: DataFrame) -> DataFrame:
         ["id", "obito", "idade", "dias_permanencia", "valor_aih", "uti", "sexo", "faixa_etaria", "uf",
          "cid_principal", "raw_aih", "_ingestao_timestamp", "replay_sequence"],
     )
-    cols = {**{f"n_{k}": v.cast("double") for k, v in NUMERIC_FEATURES.items()},
-            **{f"c_{k}": F.coalesce(v, F.lit("?")) for k, v in CATEGORICAL_FEATURES.items()}}
+    cols = {**{f"n_{k}": F.col(path).cast("double") for k, path in NUMERIC_FEATURES.items()},
+            **{f"c_{k}": F.coalesce(_categorical(k), F.lit("?")) for k in CATEGORICAL_FEATURES}}
     return firsts.select(
         "id",
         F.col("obito").cast("double").alias("label"),
