@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admitlake.functions.text import as_col
@@ -10,6 +10,8 @@ from admitlake.schemas import CORE_EVENT_COLUMNS, EVENT_COLUMNS, EVENT_SCHEMA
 
 # Written into every payload: nulls stay explicit instead of being left out.
 _JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
+# Read strictly: JSON text uses double quotes only.
+_JSON_READ_OPTIONS = {"allowSingleQuotes": "false"}
 
 
 def encode_event(columns: list[str] = EVENT_COLUMNS) -> Column:
@@ -35,9 +37,22 @@ def decode_payload(value: Column | str, schema=EVENT_SCHEMA) -> Column:
     its declared type is null on its own; unknown fields are ignored.
     """
     text = payload_text(value)
-    return F.when(is_json_object(text), F.from_json(text, schema))
+    return F.when(is_json_object(text), F.from_json(text, schema, _JSON_READ_OPTIONS))
 
 
 def decoded_fields(struct_col: Column, columns: list[str] = CORE_EVENT_COLUMNS) -> list[Column]:
-    """The named fields of a decoded payload struct, as top-level columns."""
+    """The named fields of a decoded payload struct, as top-level columns.
+
+    Select the struct in one projection and its fields in the next: building the
+    fields from the unevaluated expression would make Spark parse the payload once
+    per field.
+    """
     return [struct_col.getField(c).alias(c) for c in columns]
+
+
+def decode_records(log: DataFrame, keep: list[Column | str], columns: list[str],
+                   extra: list[Column] | None = None) -> DataFrame:
+    """`keep` plus the decoded `columns` of each record, parsing every payload once."""
+    staged = log.select(*keep, *(extra or []), decode_payload("value").alias("_event"))
+    return staged.select(*[F.col(n) for n in staged.columns if n != "_event"],
+                         *decoded_fields(F.col("_event"), columns))

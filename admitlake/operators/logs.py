@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from admitlake.functions.codec import decode_payload, decoded_fields, is_json_object, payload_text
+from admitlake.functions.codec import decode_records, is_json_object, payload_text
 from admitlake.functions.demographics import death_count
 from admitlake.plans.sizing import broadcast_if_bounded
 from admitlake.schemas import CORE_EVENT_COLUMNS
@@ -42,11 +42,8 @@ def decode_log(log: DataFrame, columns: list[str] = CORE_EVENT_COLUMNS) -> DataF
     A null payload, invalid UTF-8 or text that is not a JSON object gives all fields
     null; a field of unfitting JSON type is null alone; unknown fields are ignored.
     """
-    payload = decode_payload("value")
-    return log.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("record_time"),
-        *decoded_fields(payload, columns),
-    )
+    keep = ["topic", "partition", "offset", F.col("timestamp").alias("record_time")]
+    return decode_records(log, keep, columns)
 
 
 def is_valid_event() -> Column:
@@ -105,10 +102,10 @@ def window_by_diagnosis(valid: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason(text: Column) -> Column:
+def reject_reason(is_object: Column) -> Column:
     """The first reason a decoded record is rejected, or null when it is accepted."""
     return (
-        F.when(~F.coalesce(is_json_object(text), F.lit(False)), F.lit("parse_error"))
+        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("parse_error"))
         .when(F.col("uf").isNull(), F.lit("missing_uf"))
         .when(F.col("cid_principal").isNull(), F.lit("missing_cid"))
         .when(F.col("valor_aih").isNull() | (F.col("valor_aih") < 0), F.lit("bad_valor"))
@@ -117,16 +114,11 @@ def reject_reason(text: Column) -> Column:
 
 def dead_letters(log: DataFrame) -> DataFrame:
     """Rejected records with their original bytes and the first reason that applies."""
-    text = payload_text("value")
-    payload = decode_payload("value")
-    checked = log.select(
-        "topic", "partition", "offset", "value", text.alias("_text"),
-        payload.getField("uf").alias("uf"),
-        payload.getField("cid_principal").alias("cid_principal"),
-        payload.getField("valor_aih").alias("valor_aih"),
-    )
+    checked = decode_records(log, ["topic", "partition", "offset", "value"],
+                             ["uf", "cid_principal", "valor_aih"],
+                             extra=[is_json_object(payload_text("value")).alias("_is_object")])
     return (
-        checked.withColumn("reason", reject_reason(F.col("_text")))
+        checked.withColumn("reason", reject_reason(F.col("_is_object")))
         .where(F.col("reason").isNotNull())
         .select("topic", "partition", "offset", "value", "reason")
     )

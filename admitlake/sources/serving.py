@@ -3,8 +3,9 @@
 A serving table lives in one folder:
 
 * `data/v=<version>/` holds the rows of each write (a batch run or a micro-batch),
-  appended with Spark's partitioned writer, never rewritten;
-* `_commits/` is a small table of committed versions, appended after the data write.
+  appended, never rewritten, and read back as a partition column;
+* `_commits/` holds one empty marker file per committed version, created after the
+  data write succeeded.
 
 Reading the table keeps committed versions only and, per key, the row of the
 latest version (`max_by`, combined on the map side). A write of a version that is
@@ -20,11 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from admitlake.sources.tables import is_missing_path
+from admitlake.sources.files import create_marker, list_names
 
 VERSION = "v"
+MARKER_PREFIX = "v="
 # More committed versions than this should be compacted; the list is read by the driver.
 MAX_LISTED_VERSIONS = 200_000
 
@@ -49,17 +50,12 @@ class ServingTable:
         return [f.name for f in self.schema.fields]
 
     def committed_versions(self) -> list[int]:
-        """The versions whose writes completed, in ascending order."""
-        try:
-            commits = self.spark.read.parquet(self.commits_path)
-        except AnalysisException as err:
-            if is_missing_path(err):
-                return []
-            raise
-        rows = commits.select(VERSION).distinct().limit(MAX_LISTED_VERSIONS + 1).collect()
-        if len(rows) > MAX_LISTED_VERSIONS:
+        """The versions whose writes completed, in ascending order (a listing, no Spark job)."""
+        names = list_names(self.spark, self.commits_path)
+        versions = sorted(int(n[len(MARKER_PREFIX):]) for n in names if n.startswith(MARKER_PREFIX))
+        if len(versions) > MAX_LISTED_VERSIONS:
             raise RuntimeError(f"{self.path}: more than {MAX_LISTED_VERSIONS} versions; compact the table")
-        return sorted(r[VERSION] for r in rows)
+        return versions
 
     def _writes(self, versions: list[int]) -> DataFrame:
         schema = T.StructType(list(self.schema.fields) + [T.StructField(VERSION, T.LongType(), True)])
@@ -92,10 +88,8 @@ class ServingTable:
             rows = rows.join(before, [rows[k].eqNullSafe(before[k]) for k in self.key], "left").select(
                 *[rows[k] for k in self.key], *[c for c in rows.columns if c not in self.key], *missing)
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        typed.withColumn(VERSION, F.lit(int(version)).cast("long")).write.mode("append").partitionBy(
-            VERSION).parquet(self.data_path)
-        marker = self.spark.createDataFrame([(int(version),)], T.StructType([T.StructField(VERSION, T.LongType())]))
-        marker.coalesce(1).write.mode("append").parquet(self.commits_path)
+        typed.write.mode("append").parquet(f"{self.data_path}/{VERSION}={int(version)}")
+        create_marker(self.spark, f"{self.commits_path}/{MARKER_PREFIX}{int(version)}")
         return True
 
 
