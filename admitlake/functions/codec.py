@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from admitlake.functions.text import as_col
 from admitlake.schemas import CORE_EVENT_COLUMNS, EVENT_COLUMNS, EVENT_SCHEMA
@@ -41,18 +42,24 @@ def decode_payload(value: Column | str, schema=EVENT_SCHEMA) -> Column:
 
 
 def decoded_fields(struct_col: Column, columns: list[str] = CORE_EVENT_COLUMNS) -> list[Column]:
-    """The named fields of a decoded payload struct, as top-level columns.
-
-    Select the struct in one projection and its fields in the next: building the
-    fields from the unevaluated expression would make Spark parse the payload once
-    per field.
-    """
+    """The named fields of a decoded payload struct, as top-level columns."""
     return [struct_col.getField(c).alias(c) for c in columns]
 
 
+def event_subschema(columns: list[str]) -> T.StructType:
+    """The event schema restricted to `columns`, in their order."""
+    fields = {f.name: f for f in EVENT_SCHEMA.fields}
+    return T.StructType([fields[c] for c in columns])
+
+
 def decode_records(log: DataFrame, keep: list[Column | str], columns: list[str],
                    extra: list[Column] | None = None) -> DataFrame:
-    """`keep` plus the decoded `columns` of each record, parsing every payload once."""
-    staged = log.select(*keep, *(extra or []), decode_payload("value").alias("_event"))
-    return staged.select(*[F.col(n) for n in staged.columns if n != "_event"],
-                         *decoded_fields(F.col("_event"), columns))
+    """`keep` plus the decoded `columns` of each record, parsing every payload once.
+
+    The payload is parsed against only the requested fields, and the fields come out
+    of a one-element `inline_outer`: a filter on them then stays above the parse.
+    Selecting struct fields from a projection instead lets the optimizer push such a
+    filter below it, copying the parse into every condition.
+    """
+    parsed = decode_payload("value", event_subschema(columns))
+    return log.select(*keep, *(extra or []), F.inline_outer(F.array(parsed)))

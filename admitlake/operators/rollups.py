@@ -14,6 +14,7 @@ from admitlake.functions.dates import admission_period
 from admitlake.functions.demographics import death_count
 
 PERIOD_KEY = ["uf", "ano", "mes"]
+MONTHLY_METRICS_COLUMNS = ["total_internacoes", "total_obitos", "total_valor", "tempo_medio_permanencia"]
 
 # Relative standard deviation of the distinct-facility estimate.
 FACILITY_RSD = 0.02
@@ -127,26 +128,47 @@ def empty_count_map() -> Column:
     return F.create_map().cast("map<string,bigint>")
 
 
+BREAKDOWNS = {"faixa_etaria": "internacoes_por_faixa_etaria", "cid_principal": "internacoes_por_cid"}
+
+
+def monthly_grouping_sets(events: DataFrame) -> DataFrame:
+    """Monthly measures and per-band and per-diagnosis counts from one scan.
+
+    Grouping sets (state, month), (state, month, band) and (state, month, diagnosis)
+    run as one aggregation over the expanded rows, with map-side partial aggregates;
+    `_set` tells the sets apart (0 monthly, 1 band, 2 diagnosis).
+    """
+    needed = events.select("uf", "data_internacao", "obito", "valor_aih", "dias_permanencia",
+                           *BREAKDOWNS.keys())
+    dims = [*PERIOD_KEY, *BREAKDOWNS.keys()]
+    sets = [PERIOD_KEY, [*PERIOD_KEY, "faixa_etaria"], [*PERIOD_KEY, "cid_principal"]]
+    grouped = with_period(needed).groupingSets(sets, *dims).agg(*monthly_metrics(), F.grouping_id().alias("_gid"))
+    # grouping_id has one bit per dimension, set when the dimension is not grouped.
+    set_of = F.when(F.col("_gid") == 3, F.lit(0)).when(F.col("_gid") == 1, F.lit(1)).otherwise(F.lit(2))
+    return grouped.withColumn("_set", set_of).drop("_gid")
+
+
+def breakdowns_from_sets(sets: DataFrame) -> DataFrame:
+    """All monthly groups (null keys included) with the band and diagnosis maps (empty, not null)."""
+    base = sets.where(F.col("_set") == 0).select(*PERIOD_KEY, *MONTHLY_METRICS_COLUMNS)
+    out = base
+    for i, (attribute, map_col) in enumerate(BREAKDOWNS.items(), start=1):
+        counts = sets.where((F.col("_set") == i) & F.col(attribute).isNotNull()).select(
+            *PERIOD_KEY, attribute, F.col("total_internacoes").alias("internacoes"))
+        folded = counts_as_map(counts, PERIOD_KEY, attribute, "internacoes", map_col)
+        on = [out[k].eqNullSafe(folded[k]) for k in PERIOD_KEY]
+        out = out.join(folded, on, "left").select(*[out[c] for c in out.columns], folded[map_col])
+        out = out.withColumn(map_col, F.coalesce(map_col, empty_count_map()))
+    return out
+
+
 def monthly_with_breakdowns(events: DataFrame) -> DataFrame:
     """Keyed monthly measures with the age-band and diagnosis breakdowns as maps.
 
     Groups with a null state, year or month are left out; a group with no known
     band or diagnosis gets an empty map, not null.
     """
-    needed = events.select("uf", "data_internacao", "obito", "valor_aih", "dias_permanencia",
-                           "faixa_etaria", "cid_principal")
-    base = keyed_groups(monthly_rollup(needed))
-    bands = counts_as_map(monthly_counts_by(needed, "faixa_etaria"), PERIOD_KEY, "faixa_etaria",
-                          "internacoes", "internacoes_por_faixa_etaria")
-    cids = counts_as_map(monthly_counts_by(needed, "cid_principal"), PERIOD_KEY, "cid_principal",
-                         "internacoes", "internacoes_por_cid")
-    return (
-        base.join(bands, PERIOD_KEY, "left")
-        .join(cids, PERIOD_KEY, "left")
-        .withColumn("internacoes_por_faixa_etaria",
-                    F.coalesce("internacoes_por_faixa_etaria", empty_count_map()))
-        .withColumn("internacoes_por_cid", F.coalesce("internacoes_por_cid", empty_count_map()))
-    )
+    return keyed_groups(breakdowns_from_sets(monthly_grouping_sets(events)))
 
 
 def monthly_cost_quantiles(events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -132,13 +132,13 @@ def run_batch_layer(
     if master.isEmpty():
         log.warning("master dataset %s is missing or empty; nothing written", master_path)
         return None
+    # One scan of the master dataset: the grouped result (one row per group, or per
+    # group and breakdown value) is checkpointed and every write below reads it.
     if with_breakdowns:
-        keyed = rollups.monthly_with_breakdowns(master)
-        rollup = rollups.monthly_rollup(master)
+        rollup = rollups.breakdowns_from_sets(rollups.monthly_grouping_sets(master).checkpoint(eager=True))
     else:
-        rollup = rollups.monthly_rollup(master)
-        keyed = rollups.keyed_groups(rollup)
-    # The rollup is one row per group; its counts come from one small aggregate.
+        rollup = rollups.monthly_rollup(master).checkpoint(eager=True)
+    keyed = rollups.keyed_groups(rollup)
     counts = rollup.agg(
         F.coalesce(F.sum("total_internacoes"), F.lit(0)).alias("records"),
         F.count(F.lit(1)).alias("groups"),
