@@ -5,7 +5,11 @@ A serving table lives in one folder:
 * `data/v=<version>/` holds the rows of each write (a batch run or a micro-batch),
   appended, never rewritten, and read back as a partition column;
 * `_commits/` holds one empty marker file per committed version, created after the
-  data write succeeded.
+  data write succeeded;
+* `base/b=<version>/` holds a compaction: the whole table as of that version. Readers
+  start from the latest committed base and add the versions after it, so the work of
+  a read stays bounded however many micro-batches have been applied. Versions below
+  the latest base are no longer read and can be removed by a retention policy.
 
 Reading the table keeps committed versions only and, per key, the row of the
 latest version (`max_by`, combined on the map side). A write of a version that is
@@ -26,6 +30,7 @@ from admitlake.sources.files import create_marker, list_names
 
 VERSION = "v"
 MARKER_PREFIX = "v="
+BASE_PREFIX = "b="
 # More committed versions than this should be compacted; the list is read by the driver.
 MAX_LISTED_VERSIONS = 200_000
 
@@ -49,24 +54,49 @@ class ServingTable:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def committed_versions(self) -> list[int]:
-        """The versions whose writes completed, in ascending order (a listing, no Spark job)."""
+    @property
+    def base_path(self) -> str:
+        return f"{self.path.rstrip('/')}/base"
+
+    def _markers(self, prefix: str) -> list[int]:
         names = list_names(self.spark, self.commits_path)
-        versions = sorted(int(n[len(MARKER_PREFIX):]) for n in names if n.startswith(MARKER_PREFIX))
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+    def committed_versions(self) -> list[int]:
+        """The committed versions a read needs: those after the latest base (a listing, no Spark job)."""
+        base = self.latest_base()
+        versions = [v for v in self._markers(MARKER_PREFIX) if base is None or v > base]
         if len(versions) > MAX_LISTED_VERSIONS:
             raise RuntimeError(f"{self.path}: more than {MAX_LISTED_VERSIONS} versions; compact the table")
         return versions
 
-    def _writes(self, versions: list[int]) -> DataFrame:
-        schema = T.StructType(list(self.schema.fields) + [T.StructField(VERSION, T.LongType(), True)])
-        if not versions:
+    def latest_base(self) -> int | None:
+        bases = self._markers(BASE_PREFIX)
+        return bases[-1] if bases else None
+
+    def _with_version_schema(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [T.StructField(VERSION, T.LongType(), True)])
+
+    def _writes(self, versions: list[int], base: int | None = None) -> DataFrame:
+        schema = self._with_version_schema()
+        parts = []
+        if base is not None:
+            rows = self.spark.read.schema(T.StructType(list(self.schema.fields))).parquet(
+                f"{self.base_path}/{BASE_PREFIX}{base}")
+            parts.append(rows.withColumn(VERSION, F.lit(int(base)).cast("long")))
+        if versions:
+            data = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
+            parts.append(data.where(F.col(VERSION).isin(versions)))
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        data = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
-        return data.where(F.col(VERSION).isin(versions))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def writes(self) -> DataFrame:
-        """Every committed row with its version, as written."""
-        return self._writes(self.committed_versions())
+        """The committed rows a read needs with their versions: the latest base and the writes after it."""
+        return self._writes(self.committed_versions(), self.latest_base())
 
     def current(self, order: Column | None = None) -> DataFrame:
         """One row per key: the committed write with the latest version (or the largest `order`)."""
@@ -78,12 +108,15 @@ class ServingTable:
         Columns of the table missing from `rows` are carried over from the current row
         of the same key (null for new keys), so a partial update leaves them as they were.
         """
-        committed = self.committed_versions()
-        if version in committed:
+        if version in self._markers(MARKER_PREFIX):
             return False
+        base = self.latest_base()
+        if base is not None and version <= base:
+            raise ValueError(f"{self.path}: version {version} is not after the latest base {base}")
         missing = [c for c in self.columns if c not in rows.columns]
         if missing:
-            before = latest_per_key(self._writes([v for v in committed if v < version]), self.key,
+            earlier = [v for v in self.committed_versions() if v < version]
+            before = latest_per_key(self._writes(earlier, base), self.key,
                                     self.columns, F.col(VERSION)).select(*self.key, *missing)
             rows = rows.join(before, [rows[k].eqNullSafe(before[k]) for k in self.key], "left").select(
                 *[rows[k] for k in self.key], *[c for c in rows.columns if c not in self.key], *missing)
@@ -92,6 +125,24 @@ class ServingTable:
         create_marker(self.spark, f"{self.commits_path}/{MARKER_PREFIX}{int(version)}")
         return True
 
+    def compact(self, keep=None) -> int | None:
+        """Writes the current table as a base at the latest committed version and returns that version.
+
+        `keep` is an optional condition on the current rows (for example an expiry
+        test) that decides which rows the base carries. Returns None when there is
+        nothing to compact.
+        """
+        versions = self.committed_versions()
+        if not versions:
+            return None
+        top = versions[-1]
+        current = self.current()
+        if keep is not None:
+            current = current.where(keep)
+        current.select(*self.columns).write.mode("append").parquet(f"{self.base_path}/{BASE_PREFIX}{top}")
+        create_marker(self.spark, f"{self.commits_path}/{BASE_PREFIX}{top}")
+        return top
+
 
 def latest_per_key(writes: DataFrame, key: list[str], columns: list[str], order: Column) -> DataFrame:
     """Per key, the values of the write with the largest `order` (nulls in keys are values)."""

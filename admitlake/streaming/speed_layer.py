@@ -25,6 +25,8 @@ from admitlake.schemas import SPEED_VIEW_KEY
 from admitlake.sources.serving import ServingTable, latest_per_key
 
 TRIGGER_INTERVAL = "1 second"
+# Speed serving rows expire this long after their last write.
+SPEED_VIEW_TTL_SECONDS = 604_800
 # With one stateful operator per query, late rows are filtered with the watermark of
 # the current micro-batch (the latest record time of earlier batches minus the delay).
 SINGLE_OPERATOR_SETTING = "spark.sql.streaming.statefulOperator.allowMultiple"
@@ -53,16 +55,27 @@ def diagnosis_windows(log_stream: DataFrame) -> DataFrame:
     return logs.window_by_diagnosis(valid_stream(log_stream))
 
 
-def upsert_batch(table: ServingTable):
-    """A `foreachBatch` function upserting each non-empty micro-batch, stamped with its write time."""
+def upsert_batch(table: ServingTable, compact_every: int | None = None,
+                 ttl_seconds: int | None = SPEED_VIEW_TTL_SECONDS):
+    """A `foreachBatch` function upserting each non-empty micro-batch, stamped with its write time.
+
+    With `compact_every`, every that many micro-batches the table is compacted into a
+    base version, leaving out rows whose last write is older than `ttl_seconds`.
+    """
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         batch_df = batch_df.persist()
         try:
             if batch_df.isEmpty():
                 return
-            stamped = batch_df.withColumn("processado_em", F.lit(datetime.now(timezone.utc)))
+            now = datetime.now(timezone.utc)
+            stamped = batch_df.withColumn("processado_em", F.lit(now))
             table.upsert(stamped, stream_version(batch_id))
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                alive = None
+                if ttl_seconds:
+                    alive = F.timestamp_add("SECOND", F.lit(int(ttl_seconds)), F.col("processado_em")) > F.lit(now)
+                table.compact(alive)
         finally:
             batch_df.unpersist()
 
@@ -88,9 +101,11 @@ def _start(rows: DataFrame, sink, checkpoint: str, available_now: bool, name: st
 
 
 def start_speed_layer(log_stream: DataFrame, store: ServingStore, checkpoint: str,
-                      available_now: bool = False, name: str | None = None) -> StreamingQuery:
+                      available_now: bool = False, name: str | None = None,
+                      compact_every: int | None = None) -> StreamingQuery:
     """Starts the speed layer on a log stream, upserting `speed_view` every trigger."""
-    return _start(speed_windows(log_stream), upsert_batch(store.speed_view), checkpoint, available_now, name)
+    sink = upsert_batch(store.speed_view, compact_every)
+    return _start(speed_windows(log_stream), sink, checkpoint, available_now, name)
 
 
 def cid_table(store: ServingStore) -> ServingTable:

@@ -86,3 +86,27 @@ def test_view_select_refuses_non_select(spark, sf001):
 
 def test_clamp_limit():
     assert [serving.clamp_limit(x) for x in (-5, 0, 50, 501)] == [1, 1, 50, 500]
+
+
+def test_upserts_retries_partial_columns_and_compaction(spark):
+    import tempfile
+
+    from admitlake.sources.serving import ServingTable
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("a", T.LongType()),
+                           T.StructField("b", T.StringType())])
+    table = ServingTable(spark, tempfile.mkdtemp(prefix="serving-test-"), schema, ["k"])
+    table.upsert(spark.createDataFrame([("A", 1, "x"), ("B", 2, "y")], schema), 1)
+    table.upsert(spark.createDataFrame([("B", 3, "z"), ("C", 4, "w")], schema), 2)
+    assert not table.upsert(spark.createDataFrame([("B", 99, "bad")], schema), 2)
+    table.upsert(spark.createDataFrame([("A", 5)], "k string, a bigint"), 3)
+    expected = {("A", 5, "x"), ("B", 3, "z"), ("C", 4, "w")}
+    assert set(map(tuple, table.current().collect())) == expected
+    assert table.compact() == 3
+    assert table.committed_versions() == []
+    assert set(map(tuple, table.current().collect())) == expected
+    table.upsert(spark.createDataFrame([("C", 7, "v")], schema), 4)
+    assert set(map(tuple, table.current().collect())) == {("A", 5, "x"), ("B", 3, "z"), ("C", 7, "v")}
+    with pytest.raises(ValueError):
+        table.upsert(spark.createDataFrame([("D", 1, "u")], schema), 0)

@@ -72,6 +72,19 @@ def test_late_data_and_running_totals(spark, scratch):
     assert dropped == 2
 
 
+def test_compaction_keeps_the_same_view(spark, scratch):
+    log_path = os.path.join(scratch, "log")
+    _write_batches(spark, log_path, BATCHES)
+    store = ServingStore(spark, os.path.join(scratch, "serving"))
+    stream = read_log_stream(spark, FileLog(log_path), max_per_trigger=1)
+    query = speed_layer.start_speed_layer(stream, store, os.path.join(scratch, "ckpt"), available_now=True,
+                                          compact_every=2)
+    speed_layer.run_until_consumed([query])
+    assert store.speed_view.latest_base() is not None
+    rows = store.speed_view.current().collect()
+    assert len(rows) == 11 and sum(r.total_internacoes for r in rows) == 14
+
+
 def test_restart_from_checkpoint_matches_uninterrupted(spark, scratch):
     log_path = os.path.join(scratch, "log")
     ckpt = os.path.join(scratch, "ckpt")
