@@ -21,6 +21,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from admitlake.operators import rollups
 from admitlake.schemas import (
@@ -66,7 +67,9 @@ class ServingStore:
 
     @property
     def speed_view(self) -> ServingTable:
-        return self._table("speed_view", SPEED_VIEW_SCHEMA, SPEED_VIEW_KEY)
+        """Window measures; the diagnosis map is kept at its own grain and folded in on read."""
+        stored = T.StructType([f for f in SPEED_VIEW_SCHEMA.fields if f.name != "internacoes_por_cid"])
+        return self._table("speed_view", stored, SPEED_VIEW_KEY)
 
     @property
     def merged_view(self) -> ServingTable:

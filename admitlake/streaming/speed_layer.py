@@ -132,7 +132,7 @@ def speed_view_with_diagnoses(store: ServingStore) -> DataFrame:
     """The speed view as it stands, with `internacoes_por_cid` folded from the per-diagnosis grain."""
     cid_rows = cid_table(store).current()
     folded = counts_as_map(cid_rows, SPEED_VIEW_KEY, "cid_principal", "internacoes", "internacoes_por_cid")
-    return (store.speed_view.current().drop("internacoes_por_cid")
+    return (store.speed_view.current()
             .join(folded, SPEED_VIEW_KEY, "left")
             .withColumn("internacoes_por_cid", F.coalesce("internacoes_por_cid", empty_count_map())))
 
