@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 # return, the file/group/record/unit separators U+001C-U+001F, space, NEL, NBSP and
 # the Unicode space separators (Ogham, U+2000-U+200A, line/paragraph separators,
 # narrow NBSP, medium mathematical space, ideographic space).
-WHITESPACE_CLASS = (
-    r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITESPACE_CHARS = (
+    "".join(chr(c) for c in range(0x09, 0x0E))
+    + "".join(chr(c) for c in range(0x1C, 0x21))
+    + "\u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def as_col(c: Column | str) -> Column:
@@ -27,7 +29,7 @@ def as_col(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """The text without whitespace at either end; null stays null."""
-    return F.regexp_replace(as_col(c), EDGE_WHITESPACE, "")
+    return F.trim(as_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:
