@@ -48,7 +48,10 @@ def _categorical(name: str) -> Column:
 
 def examples(archived: DataFrame) -> DataFrame:
     """One row per distinct event id with a known outcome: features, label and held-out flag."""
-    keyed = archived.where(F.col("id").isNotNull() & F.col("obito").isNotNull())
+    raw_fields = sorted({p.split(".", 1)[1] for p in NUMERIC_FEATURES.values() if p.startswith("raw_aih.")}
+                        | {"cod_idade"})
+    keyed = archived.where(F.col("id").isNotNull() & F.col("obito").isNotNull()).withColumn(
+        "raw_aih", F.struct(*[F.col(f"raw_aih.{f}").alias(f) for f in raw_fields]))
     firsts = first_archived_copies(
         keyed,
         ["id", "obito", "idade", "dias_permanencia", "valor_aih", "uti", "sexo", "faixa_etaria", "uf",

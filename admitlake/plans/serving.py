@@ -157,18 +157,28 @@ def view_preview(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT)
     return top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def view_lookup(view: DataFrame, partition_key: dict, order: list, limit: int) -> DataFrame:
+    """One partition key's rows of a serving table in clustering order, at most `limit` of them.
+
+    The key equality is pushed into the scan; only the matching rows are sorted.
+    """
+    cond = F.lit(True)
+    for name, value in partition_key.items():
+        cond = cond & (F.col(name) == F.lit(value))
+    return view.where(cond).orderBy(*order).limit(max(1, int(limit)))
+
+
 def state_month_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One state's months of one year from the monthly serving table, newest first."""
     current = read_table(spark, data_dir, BATCH_VIEW_TABLE).select(*BATCH_VIEW_COLUMNS)
-    return (current.where((F.col("uf") == LOOKUP_STATE) & (F.col("ano") == LOOKUP_YEAR))
-            .orderBy(F.col("mes").desc()).limit(LOOKUP_MONTHS))
+    return view_lookup(current, {"uf": LOOKUP_STATE, "ano": LOOKUP_YEAR}, [F.col("mes").desc()], LOOKUP_MONTHS)
 
 
 def state_window_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One state's most recent windows from the speed serving table as it stands."""
     writes = speed_writes(spark, data_dir).where(F.col("uf") == LOOKUP_STATE)
-    return (speed_view_latest(writes)
-            .orderBy(F.col("janela_inicio").desc(), F.col("janela_fim").desc()).limit(LOOKUP_WINDOWS))
+    order = [F.col("janela_inicio").desc(), F.col("janela_fim").desc()]
+    return view_lookup(speed_view_latest(writes), {"uf": LOOKUP_STATE}, order, LOOKUP_WINDOWS)
 
 
 _SELECT_START = re.compile(r"^select\s", re.IGNORECASE)

@@ -52,3 +52,15 @@ def test_limit_and_total_loop_over_cycles(spark):
     assert [r.dt_inter for r in out] == ["20200101", "20200102", "20200103"] * 2 + ["20200101"]
     no_limit = limit_extract(df, None, limit=0, total=7).orderBy("replay_sequence").collect()
     assert [r.replay_cycle for r in no_limit] == [1, 1, 1, 1, 1, 2, 2]
+
+
+def test_unsorted_extract_numbers_every_row_once(spark, odd_dir):
+    from admitlake.operators.extract import ordered_extract
+    from admitlake.plans.source import admissions
+
+    rows = admissions(spark, odd_dir)
+    out = ordered_extract(rows, sort=False)
+    n = rows.count()
+    assert out.count() == n
+    assert sorted(r.pos for r in out.select("pos").collect()) == list(range(1, n + 1))
+    assert out.drop("pos").exceptAll(rows).count() == 0

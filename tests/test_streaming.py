@@ -109,3 +109,16 @@ def test_archiver_round_trip(spark, scratch, odd_dir):
     assert archived.count() == log.count()
     assert archived.where(F.col("_ingestao_timestamp").isNull()).count() == 0
     assert scan_master(spark, os.path.join(scratch, "absent"), "json").count() == 0
+
+
+def test_archiver_partitions_by_archive_date(spark, scratch, sf0001):
+    log = spark.read.parquet(f"{sf0001}/event_log.parquet")
+    log_path = os.path.join(scratch, "log")
+    log.coalesce(1).write.parquet(log_path)
+    master = os.path.join(scratch, "master")
+    q = archiver.start_archiver(read_log_stream(spark, FileLog(log_path)), master,
+                                os.path.join(scratch, "arch-ckpt"), fmt="parquet", partition_by_date=True,
+                                available_now=True)
+    speed_layer.run_until_consumed([q])
+    assert any(name.startswith("ingest_year=") for name in os.listdir(master))
+    assert scan_master(spark, master).count() == log.count()
