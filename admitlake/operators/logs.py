@@ -27,6 +27,7 @@ LATE_THRESHOLD_SECONDS = 120
 # Offsets are grouped into blocks of this many for the running maximum of record time.
 OFFSET_BLOCK = 1 << 20
 MAX_BROADCAST_BLOCKS = 1_000_000
+MAX_BROADCAST_DUPLICATES = 1_000_000
 # Backlog levels of a consumer on a partition: yellow from 100, red from 1,000.
 LAG_YELLOW = 100
 LAG_RED = 1000
@@ -231,6 +232,9 @@ def duplicate_records(log: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
         .drop("_n")
     )
+    # Repeated contents are few next to all records; a hot repeated content then
+    # never gathers its records in one join task.
+    firsts = broadcast_if_bounded(firsts, MAX_BROADCAST_DUPLICATES)
     return (
         digested.join(firsts, content, "inner")
         .where(F.col("offset") > F.col("first_offset"))
