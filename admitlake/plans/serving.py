@@ -86,6 +86,22 @@ def run_control_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.run_control.current()
 
 
+def merged_view_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged view after a batch run: every keyed monthly group marked as coming from the batch layer."""
+    store = new_store(spark, data_dir)
+    run_batch_layer(spark, _master_path(data_dir), store)
+    return store.merged_view.current()
+
+
+def batch_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One batch run's report: records read, groups produced and groups set aside for a null key."""
+    store = new_store(spark, data_dir)
+    report = run_batch_layer(spark, _master_path(data_dir), store)
+    rows = [] if report is None else [(report.run_time, report.records_read, report.groups, report.null_key_groups)]
+    schema = "run_time timestamp, records_read bigint, groups bigint, null_key_groups bigint"
+    return spark.createDataFrame(rows, schema)
+
+
 def batch_view_with_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly serving rows with the age-band and diagnosis breakdowns filled in."""
     store = new_store(spark, data_dir, seed_batch=False)

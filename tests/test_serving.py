@@ -110,3 +110,14 @@ def test_upserts_retries_partial_columns_and_compaction(spark):
     assert set(map(tuple, table.current().collect())) == {("A", 5, "x"), ("B", 3, "z"), ("C", 7, "v")}
     with pytest.raises(ValueError):
         table.upsert(spark.createDataFrame([("D", 1, "u")], schema), 0)
+
+
+def test_merged_view_and_run_report(spark, sf001):
+    merged = serving.merged_view_current(spark, sf001)
+    assert merged.where(F.col("fonte") != "batch").count() == 0
+    report = serving.batch_run_report(spark, sf001).first()
+    counts = monthly.run_counts(spark, sf001).first()
+    assert report["records_read"] == counts["records_read"] and report["groups"] == counts["groups"]
+    nulls = monthly.null_key_groups(spark, sf001).count()
+    assert report["null_key_groups"] == nulls
+    assert merged.count() == counts["groups"] - nulls
