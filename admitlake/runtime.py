@@ -13,8 +13,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    The cluster names it in `spark.checkpoint.dir`. Only when the session has none
-    (a local session, as in tests) is a fresh local folder created and set.
+    The cluster names it in `spark.checkpoint.dir`. Only a local-mode session without
+    one (as in tests) gets a fresh local folder; on a cluster a machine-local folder
+    would not be shared, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="admitlake-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
