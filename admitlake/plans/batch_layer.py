@@ -47,6 +47,8 @@ SUCCESS = "sucesso"
 RUNNING = "em_andamento"
 FAILED = "erro"
 WAITING = "aguardando"
+# A serving table with more committed versions than this is compacted after a run.
+COMPACT_AFTER_VERSIONS = 100
 # Run report written into the control table: records read and groups produced.
 RUN_DETAILS = "Processados {records} registros, {groups} agregações geradas"
 
@@ -155,6 +157,9 @@ def run_batch_layer(
     store.batch_view.upsert(rows, version)
     store.merged_view.upsert(merged_from_batch(rows, run_time), version)
     store.run_control.upsert(batch_control_row(spark, report.records_read, report.groups, run_time), version)
+    for table in (store.batch_view, store.merged_view, store.run_control):
+        if len(table.committed_versions()) > COMPACT_AFTER_VERSIONS:
+            table.compact()
     return report
 
 
