@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admitlake.operators import rollups
+from admitlake.plans.incremental import incremental_rollup, partials_table
 from admitlake.schemas import (
     BATCH_VIEW_KEY,
     BATCH_VIEW_SCHEMA,
@@ -125,11 +126,15 @@ def run_batch_layer(
     master_format: str = "parquet",
     run_time: datetime | None = None,
     with_breakdowns: bool = False,
+    incremental: bool = False,
 ) -> BatchRunReport | None:
     """Recomputes the monthly measures from the whole master dataset and upserts the serving tables.
 
-    Returns the run report, or None when the master dataset is missing or empty
-    (nothing is written then and the control table is untouched).
+    With `incremental`, the master dataset must be partitioned by archive date; the
+    measures are then kept as per-day partials in the store and only the days that
+    can still change are read (breakdowns are not kept incrementally). Returns the
+    run report, or None when the master dataset is missing or empty (nothing is
+    written then and the control table is untouched).
     """
     run_time = run_time or datetime.now(timezone.utc)
     version = run_version(run_time)
@@ -139,7 +144,10 @@ def run_batch_layer(
         return None
     # One scan of the master dataset: the grouped result (one row per group, or per
     # group and breakdown value) is checkpointed and every write below reads it.
-    if with_breakdowns:
+    if incremental:
+        table = partials_table(spark, f"{store.root.rstrip('/')}/monthly_partials")
+        rollup = incremental_rollup(spark, master_path, table, version, master_format).checkpoint(eager=True)
+    elif with_breakdowns:
         rollup = rollups.breakdowns_from_sets(rollups.monthly_grouping_sets(master).checkpoint(eager=True))
     else:
         rollup = rollups.monthly_rollup(master).checkpoint(eager=True)
