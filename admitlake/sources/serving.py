@@ -102,11 +102,12 @@ class ServingTable:
         """One row per key: the committed write with the latest version (or the largest `order`)."""
         return latest_per_key(self.writes(), self.key, self.columns, order if order is not None else F.col(VERSION))
 
-    def upsert(self, rows: DataFrame, version: int) -> bool:
+    def upsert(self, rows: DataFrame, version: int, files: int | None = None) -> bool:
         """Writes `rows` as `version`; returns False when that version was already committed.
 
         Columns of the table missing from `rows` are carried over from the current row
         of the same key (null for new keys), so a partial update leaves them as they were.
+        `files` caps the number of files written, for small writes such as micro-batches.
         """
         if version in self._markers(MARKER_PREFIX):
             return False
@@ -121,6 +122,8 @@ class ServingTable:
             rows = rows.join(before, [rows[k].eqNullSafe(before[k]) for k in self.key], "left").select(
                 *[rows[k] for k in self.key], *[c for c in rows.columns if c not in self.key], *missing)
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        if files:
+            typed = typed.coalesce(int(files))
         typed.write.mode("append").parquet(f"{self.data_path}/{VERSION}={int(version)}")
         create_marker(self.spark, f"{self.commits_path}/{MARKER_PREFIX}{int(version)}")
         return True

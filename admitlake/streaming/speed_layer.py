@@ -70,7 +70,9 @@ def upsert_batch(table: ServingTable, compact_every: int | None = None,
                 return
             now = datetime.now(timezone.utc)
             stamped = batch_df.withColumn("processado_em", F.lit(now))
-            table.upsert(stamped, stream_version(batch_id))
+            # A micro-batch emits only the changed windows, bounded by the keys open under
+            # the watermark rather than by the data volume: one file per version suffices.
+            table.upsert(stamped, stream_version(batch_id), files=1)
             if compact_every and (batch_id + 1) % compact_every == 0:
                 alive = None
                 if ttl_seconds:
