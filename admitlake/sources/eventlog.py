@@ -140,4 +140,22 @@ def read_log_stream(spark: SparkSession, source: FileLog | KafkaLog, starting: s
         reader = reader.option("maxFilesPerTrigger", str(int(max_per_trigger)))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(source.path)
+    stream = reader.load(source.path).select(*[f.name for f in LOG_SCHEMA.fields])
+    if starting == "latest":
+        stream = stream.where(after_current_end(spark, source.path))
+    return stream
+
+
+def after_current_end(spark: SparkSession, path: str) -> Column:
+    """True for records past each partition's end offset at this moment (skip the history).
+
+    The end offsets form one row per log partition, so they travel as a literal map.
+    """
+    ends = read_file_log(spark, path).groupBy("partition").agg(F.max("offset").alias("end")).collect()
+    if not ends:
+        return F.lit(True)
+    pairs = []
+    for row in ends:
+        pairs += [F.lit(int(row["partition"])), F.lit(int(row["end"]))]
+    end = F.create_map(*pairs)[F.col("partition")]
+    return end.isNull() | (F.col("offset") > end)

@@ -122,3 +122,26 @@ def test_archiver_partitions_by_archive_date(spark, scratch, sf0001):
     speed_layer.run_until_consumed([q])
     assert any(name.startswith("ingest_year=") for name in os.listdir(master))
     assert scan_master(spark, master).count() == log.count()
+
+
+def test_latest_start_skips_history_and_dead_letters_stream(spark, scratch, odd_dir):
+    log_path = os.path.join(scratch, "log")
+    nxt = _write_batches(spark, log_path, BATCHES[:2])
+    stream = read_log_stream(spark, FileLog(log_path), starting="latest", max_per_trigger=1)
+    _write_batches(spark, log_path, BATCHES[2:], nxt)
+    store = ServingStore(spark, os.path.join(scratch, "serving"))
+    q = speed_layer.start_speed_layer(stream, store, os.path.join(scratch, "ckpt"), available_now=True)
+    speed_layer.run_until_consumed([q])
+    counted = store.speed_view.current().agg(F.sum("total_internacoes")).first()[0]
+    assert counted == 2 * sum(len(b) for b in BATCHES[2:]) - 2
+
+    log = spark.read.parquet(f"{odd_dir}/event_log.parquet")
+    odd_log = os.path.join(scratch, "odd-log")
+    log.coalesce(1).write.parquet(odd_log)
+    dlq = os.path.join(scratch, "dlq")
+    q = archiver.start_dead_letter_stream(read_log_stream(spark, FileLog(odd_log)), dlq,
+                                          os.path.join(scratch, "dlq-ckpt"), available_now=True)
+    speed_layer.run_until_consumed([q])
+    from admitlake.operators.logs import dead_letters
+
+    assert spark.read.parquet(dlq).count() == dead_letters(log).count()
