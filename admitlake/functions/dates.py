@@ -41,7 +41,3 @@ def admission_period(c: Column | str) -> tuple[Column, Column]:
     d = event_date(c)
     return F.year(d).alias("ano"), F.month(d).alias("mes")
 
-
-def utc_text(ts: Column, fmt: str, session_zone: str) -> Column:
-    """A timestamp rendered as UTC wall-clock text whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, session_zone), fmt)

@@ -31,10 +31,6 @@ MAX_BROADCAST_DUPLICATES = 1_000_000
 # Backlog levels of a consumer on a partition: yellow from 100, red from 1,000.
 LAG_YELLOW = 100
 LAG_RED = 1000
-# Reasons a record goes to the dead-letter topic, in the order they are checked.
-REJECT_REASONS = ["parse_error", "missing_uf", "missing_cid", "bad_valor"]
-
-LOG_POSITION = ["topic", "partition", "offset"]
 
 
 def decode_log(log: DataFrame, columns: list[str] = CORE_EVENT_COLUMNS) -> DataFrame:
