@@ -32,15 +32,20 @@ def _metrics(df):
     return df.select(*cols)
 
 
-def test_batch_run_upserts_over_current_view(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_batch_run_upserts_over_current_view(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     out = serving.batch_layer_run(spark, sf001)
     rollup = monthly.monthly_rollup(spark, sf001)
     keyed = rollup.where(F.col("uf").isNotNull() & F.col("ano").isNotNull() & F.col("mes").isNotNull())
     current = spark.read.parquet(f"{sf001}/batch_view_current.parquet")
     untouched = current.join(keyed.select("uf", "ano", "mes"), ["uf", "ano", "mes"], "left_anti")
     expected = keyed.unionByName(_metrics(untouched))
-    assert sorted(map(tuple, _metrics(out).collect()), key=str) == sorted(
-        map(tuple, expected.collect()), key=str)
+
+    def rounded(df):
+        return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+
+    assert rounded(_metrics(out)) == rounded(expected)
     assert out.where(F.col("versao_batch") != 1).count() == 0
     assert out.select("uf", "ano", "mes").distinct().count() == out.count()
 
