@@ -4,8 +4,9 @@ A serving table lives in one folder:
 
 * `data/v=<version>/` holds the rows of each write (a batch run or a micro-batch),
   appended, never rewritten, and read back as a partition column;
-* `_commits/` holds one empty marker file per committed version, created after the
-  data write succeeded;
+* `_commits/<group>/v=<version>` is one empty marker file per committed version,
+  created after the data write succeeded; markers are grouped by version range, so
+  a read lists only the groups at or after the latest base;
 * `base/b=<version>/` holds a compaction: the whole table as of that version. Readers
   start from the latest committed base and add the versions after it, so the work of
   a read stays bounded however many micro-batches have been applied. Versions below
@@ -26,11 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admitlake.sources.files import create_marker, list_names
+from admitlake.sources.files import create_marker, exists, list_names
 
 VERSION = "v"
 MARKER_PREFIX = "v="
 BASE_PREFIX = "b="
+# Versions per marker group folder.
+MARKER_GROUP = 10_000
 # More committed versions than this should be compacted; the list is read by the driver.
 MAX_LISTED_VERSIONS = 200_000
 
@@ -58,20 +61,33 @@ class ServingTable:
     def base_path(self) -> str:
         return f"{self.path.rstrip('/')}/base"
 
-    def _markers(self, prefix: str) -> list[int]:
-        names = list_names(self.spark, self.commits_path)
-        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+    def _marker_path(self, version: int) -> str:
+        return f"{self.commits_path}/{int(version) // MARKER_GROUP:020d}/{MARKER_PREFIX}{int(version)}"
+
+    def is_committed(self, version: int) -> bool:
+        """Whether `version` was committed (one file-system lookup)."""
+        return exists(self.spark, self._marker_path(version))
 
     def committed_versions(self) -> list[int]:
         """The committed versions a read needs: those after the latest base (a listing, no Spark job)."""
         base = self.latest_base()
-        versions = [v for v in self._markers(MARKER_PREFIX) if base is None or v > base]
+        first_group = 0 if base is None else base // MARKER_GROUP
+        versions = []
+        for group in list_names(self.spark, self.commits_path):
+            if not group.isdigit() or int(group) < first_group:
+                continue
+            for name in list_names(self.spark, f"{self.commits_path}/{group}"):
+                if name.startswith(MARKER_PREFIX):
+                    v = int(name[len(MARKER_PREFIX):])
+                    if base is None or v > base:
+                        versions.append(v)
         if len(versions) > MAX_LISTED_VERSIONS:
             raise RuntimeError(f"{self.path}: more than {MAX_LISTED_VERSIONS} versions; compact the table")
-        return versions
+        return sorted(versions)
 
     def latest_base(self) -> int | None:
-        bases = self._markers(BASE_PREFIX)
+        names = list_names(self.spark, self.commits_path)
+        bases = sorted(int(n[len(BASE_PREFIX):]) for n in names if n.startswith(BASE_PREFIX))
         return bases[-1] if bases else None
 
     def _with_version_schema(self) -> T.StructType:
@@ -94,6 +110,10 @@ class ServingTable:
             out = out.unionByName(part)
         return out
 
+    def writes_of(self, versions: list[int]) -> DataFrame:
+        """The rows written by the given committed versions only."""
+        return self._writes(list(versions))
+
     def writes(self) -> DataFrame:
         """The committed rows a read needs with their versions: the latest base and the writes after it."""
         return self._writes(self.committed_versions(), self.latest_base())
@@ -109,7 +129,7 @@ class ServingTable:
         of the same key (null for new keys), so a partial update leaves them as they were.
         `files` caps the number of files written, for small writes such as micro-batches.
         """
-        if version in self._markers(MARKER_PREFIX):
+        if self.is_committed(version):
             return False
         base = self.latest_base()
         if base is not None and version <= base:
@@ -125,7 +145,7 @@ class ServingTable:
         if files:
             typed = typed.coalesce(int(files))
         typed.write.mode("append").parquet(f"{self.data_path}/{VERSION}={int(version)}")
-        create_marker(self.spark, f"{self.commits_path}/{MARKER_PREFIX}{int(version)}")
+        create_marker(self.spark, self._marker_path(version))
         return True
 
     def compact(self, keep=None) -> int | None:

@@ -144,6 +144,22 @@ def control_version(batch_id: int, step: int) -> int:
     return 3 * int(batch_id) + step
 
 
+def consumed_before(control: ServingTable, layer: str, batch_id: int) -> int:
+    """Records consumed before micro-batch `batch_id`, from the previous batch's committed row.
+
+    Normally one small version is read; only after a gap (a failed or first batch) is
+    the latest row of the whole table used.
+    """
+    previous = control_version(batch_id - 1, 3)
+    if batch_id > 0 and control.is_committed(previous):
+        rows = control.writes_of([previous])
+    else:
+        rows = latest_per_key(control.writes().where(F.col("v") < control_version(batch_id, 1)),
+                              control.key, control.columns, F.col("v"))
+    row = rows.where(F.col("tipo_processamento") == layer).select("offset_kafka").first()
+    return (row["offset_kafka"] or 0) if row else 0
+
+
 def track_consumption(control: ServingTable, layer: str = SPEED_LAYER):
     """A `foreachBatch` function recording the records consumed in the control table's row for `layer`.
 
@@ -165,11 +181,7 @@ def track_consumption(control: ServingTable, layer: str = SPEED_LAYER):
         control.upsert(row(RUNNING, None, f"micro-batch {batch_id} em andamento"), control_version(batch_id, 1))
         try:
             consumed = batch_df.count()
-            before = latest_per_key(
-                control.writes().where(F.col("v") < control_version(batch_id, 1)),
-                control.key, control.columns, F.col("v"),
-            ).where(F.col("tipo_processamento") == layer).select("offset_kafka").first()
-            prior = (before["offset_kafka"] or 0) if before else 0
+            prior = consumed_before(control, layer, batch_id)
             total = prior + consumed
             details = f"micro-batch {batch_id}: {consumed} registros consumidos"
             control.upsert(row(SUCCESS, total, details), control_version(batch_id, 3))
