@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from admitlake.functions.dates import admission_period
 from admitlake.functions.demographics import death_count
+from admitlake.schemas import MONTHLY_METRICS
 
 PERIOD_KEY = ["uf", "ano", "mes"]
-MONTHLY_METRICS_COLUMNS = ["total_internacoes", "total_obitos", "total_valor", "tempo_medio_permanencia"]
 
 # Relative standard deviation of the distinct-facility estimate.
 FACILITY_RSD = 0.02
@@ -150,7 +150,7 @@ def monthly_grouping_sets(events: DataFrame) -> DataFrame:
 
 def breakdowns_from_sets(sets: DataFrame) -> DataFrame:
     """All monthly groups (null keys included) with the band and diagnosis maps (empty, not null)."""
-    base = sets.where(F.col("_set") == 0).select(*PERIOD_KEY, *MONTHLY_METRICS_COLUMNS)
+    base = sets.where(F.col("_set") == 0).select(*PERIOD_KEY, *MONTHLY_METRICS)
     out = base
     for i, (attribute, map_col) in enumerate(BREAKDOWNS.items(), start=1):
         counts = sets.where((F.col("_set") == i) & F.col(attribute).isNotNull()).select(

@@ -17,7 +17,7 @@ from admitlake.operators import logs, rollups
 from admitlake.plans import batch_layer
 from admitlake.plans.batch_layer import ServingStore, run_batch_layer, seed
 from admitlake.runtime import work_dir
-from admitlake.schemas import BATCH_VIEW_KEY, MONTHLY_METRICS, SPEED_VIEW_KEY
+from admitlake.schemas import BATCH_VIEW_KEY, MONTHLY_METRICS, SPEED_VIEW_KEY, SPEED_VIEW_TTL_SECONDS
 from admitlake.sources.serving import expire, latest_per_key
 from admitlake.sources.tables import read_table
 
@@ -30,8 +30,6 @@ LOG_TABLE = "event_log"
 # Read limits of the table preview: 50 rows by default, never more than 500.
 DEFAULT_LIMIT = 50
 MAX_LIMIT = 500
-# Speed serving rows expire this long after their last write.
-SPEED_VIEW_TTL_SECONDS = 604_800
 # Parameters of the example reads.
 EXPIRY_AS_OF = datetime(2026, 3, 2, 8, 0, 0, tzinfo=timezone.utc)
 LOOKUP_STATE = "SP"

@@ -21,12 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from admitlake.operators import logs
 from admitlake.operators.rollups import counts_as_map, empty_count_map
 from admitlake.plans.batch_layer import FAILED, RUNNING, SPEED_LAYER, SUCCESS, ServingStore
-from admitlake.schemas import SPEED_VIEW_KEY
+from admitlake.schemas import SPEED_VIEW_KEY, SPEED_VIEW_TTL_SECONDS
 from admitlake.sources.serving import ServingTable, latest_per_key
 
 TRIGGER_INTERVAL = "1 second"
-# Speed serving rows expire this long after their last write.
-SPEED_VIEW_TTL_SECONDS = 604_800
 # With one stateful operator per query, late rows are filtered with the watermark of
 # the current micro-batch (the latest record time of earlier batches minus the delay).
 SINGLE_OPERATOR_SETTING = "spark.sql.streaming.statefulOperator.allowMultiple"
