@@ -58,7 +58,11 @@ def number_rows(
     renamed = {g: f"_g{i}" for i, g in enumerate(group_by)}
     offsets = offsets.select(F.col("_pid").alias("_opid"), *[F.col(g).alias(a) for g, a in renamed.items()],
                              "_first_mid", "_offset")
-    offsets = broadcast_if_bounded(offsets, MAX_BROADCAST_OFFSETS)
+    if not group_by and n <= MAX_BROADCAST_OFFSETS:
+        # One row per range partition at most: bounded by construction.
+        offsets = F.broadcast(offsets)
+    else:
+        offsets = broadcast_if_bounded(offsets, MAX_BROADCAST_OFFSETS)
     on = [F.col("_pid") == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(a)) for g, a in renamed.items()]
     joined = laid_out.join(offsets, on, "inner")
     position = F.col("_offset") + (F.col("_mid") - F.col("_first_mid")) + F.lit(1)
