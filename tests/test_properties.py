@@ -77,3 +77,23 @@ def test_encode_then_decode_returns_the_event(spark, events):
     encoded = df.select(encode_event(EVENT_COLUMNS).alias("value"))
     decoded = encoded.select(F.from_json("value", EVENT_SCHEMA).alias("e")).select("e.*")
     assert sorted(map(repr, decoded.collect())) == sorted(map(repr, df.collect()))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "hot", None]), st.one_of(st.none(), st.integers(0, 5))),
+                     min_size=1, max_size=300),
+       partitions=st.integers(min_value=1, max_value=12))
+def test_numbering_matches_a_sort(spark, rows, partitions):
+    from admitlake.operators.numbering import number_rows
+
+    indexed = [(g, k, i) for i, (g, k) in enumerate(rows)]
+    df = spark.createDataFrame(indexed, "g string, k int, i int")
+    out = number_rows(df, [F.col("k").asc_nulls_last(), F.col("i").asc()], group_by=["g"],
+                      num_partitions=partitions).collect()
+    got = {r.i: r.pos for r in out}
+    expected = {}
+    for group in {g for g, _, _ in indexed}:
+        members = sorted((r for r in indexed if r[0] == group), key=lambda r: (r[1] is None, r[1] or 0, r[2]))
+        for pos, r in enumerate(members, start=1):
+            expected[r[2]] = pos
+    assert got == expected
