@@ -97,3 +97,25 @@ def test_numbering_matches_a_sort(spark, rows, partitions):
         for pos, r in enumerate(members, start=1):
             expected[r[2]] = pos
     assert got == expected
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(times=st.lists(st.integers(min_value=0, max_value=10_000), min_size=1, max_size=120),
+       block=st.integers(min_value=1, max_value=7))
+def test_blocked_running_max_matches_a_scan(spark, times, block):
+    import datetime as dt
+
+    from admitlake.operators.logs import prior_max_time
+    from admitlake.schemas import LOG_SCHEMA
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(None, None, "t", i % 2, i // 2, base + dt.timedelta(seconds=s)) for i, s in enumerate(times)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    got = {(r.partition, r.offset): r.prior_max for r in prior_max_time(log, block=block).collect()}
+    for part in (0, 1):
+        seen = None
+        for p, o, ts in sorted((r[3], r[4], r[5]) for r in rows if r[3] == part):
+            expected = seen
+            actual = got[(p, o)]
+            assert (actual is None and expected is None) or actual.timestamp() == expected.timestamp()
+            seen = ts if seen is None or ts > seen else seen
