@@ -16,8 +16,13 @@ def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOG_TABLE)
 
 
-def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.validate_events(logs.decode_log(event_log(spark, data_dir)))
+# The decoded fields the speed layer's measures need.
+WINDOW_FIELDS = ["uf", "cid_principal", "valor_aih", "obito"]
+
+
+def valid_events(spark: SparkSession, data_dir: str, columns: list[str] = CORE_EVENT_COLUMNS) -> DataFrame:
+    """Decoded, validated log records with the given event fields (a narrower parse when fewer)."""
+    return logs.validate_events(logs.decode_log(event_log(spark, data_dir), columns))
 
 
 def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,24 +32,24 @@ def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded records fit for the speed layer, with the fields it uses."""
-    return valid_events(spark, data_dir).select(
+    return valid_events(spark, data_dir, WINDOW_FIELDS).select(
         "topic", "partition", "offset", "record_time", "uf", "cid_principal", "valor_aih", "obito"
     )
 
 
 def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid record's two one-minute windows aligned to 30-second boundaries."""
-    return logs.window_rows(valid_events(spark, data_dir))
+    return logs.window_rows(valid_events(spark, data_dir, WINDOW_FIELDS))
 
 
 def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions, deaths and cost per state and sliding window over the whole log as a batch."""
-    return logs.window_metrics(valid_events(spark, data_dir))
+    return logs.window_metrics(valid_events(spark, data_dir, WINDOW_FIELDS))
 
 
 def window_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions per state, sliding window and main diagnosis over the whole log as a batch."""
-    return logs.window_by_diagnosis(valid_events(spark, data_dir))
+    return logs.window_by_diagnosis(valid_events(spark, data_dir, WINDOW_FIELDS))
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:

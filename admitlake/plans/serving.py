@@ -125,7 +125,8 @@ def merged_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     log_rows = read_table(spark, data_dir, LOG_TABLE)
     if cutoff is not None:
         log_rows = log_rows.where(F.col("timestamp") > F.lit(cutoff))
-    recent = logs.validate_events(logs.decode_log(log_rows))
+    needed = ["uf", "cid_principal", "valor_aih", "obito", "dias_permanencia", "data_internacao"]
+    recent = logs.validate_events(logs.decode_log(log_rows, needed))
     speed_rows = rollups.keyed_groups(rollups.monthly_rollup(recent)).select(
         *BATCH_VIEW_KEY, F.lit("speed").alias("fonte"), *MONTHLY_METRICS)
     return batch_rows.unionByName(speed_rows)
