@@ -50,3 +50,23 @@ def test_replay_publish_ids_and_sequence(spark, odd_dir):
 def test_dead_letter_route_writes_rejected(spark, odd_dir):
     routed = archive.dead_letter_route(spark, odd_dir)
     assert_same_rows(routed, duckdb_frame(odd_dir, log_plans.DEAD_LETTER_ROUTE_SQL))
+
+
+def test_merged_from_batch_copies_every_row(spark, odd_dir):
+    from admitlake.plans import serving
+
+    out = serving.merged_from_batch(spark, odd_dir)
+    current = spark.read.parquet(f"{odd_dir}/batch_view_current.parquet")
+    cols = ["uf", "ano", "mes", "total_internacoes", "total_obitos", "total_valor", "tempo_medio_permanencia"]
+    assert out.where(F.col("fonte") != "batch").count() == 0
+    assert out.select(*cols).exceptAll(current.select(*cols)).count() == 0
+    assert current.select(*cols).exceptAll(out.select(*cols)).count() == 0
+
+
+def test_dry_run_publishes_nothing(spark, odd_dir, tmp_path):
+    from admitlake.sources.eventlog import event_records
+
+    archived = spark.read.parquet(f"{odd_dir}/master_events.parquet")
+    out = archive.publish(event_records(archived), None)
+    assert out.count() == archived.count()
+    assert list(tmp_path.iterdir()) == []
