@@ -119,3 +119,19 @@ def test_blocked_running_max_matches_a_scan(spark, times, block):
             actual = got[(p, o)]
             assert (actual is None and expected is None) or actual.timestamp() == expected.timestamp()
             seen = ts if seen is None or ts > seen else seen
+
+
+WHITESPACE_HEAVY = st.text(alphabet=st.sampled_from(
+    [" ", "\t", "\n", "\x0b", "\x0c", "\r", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0", " ", " ",
+     " ", " ", " ", " ", " ", " ", "　", "​", "﻿", "a", "é", "1", "-"]),
+    max_size=8)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), WHITESPACE_HEAVY), min_size=1, max_size=40))
+def test_clean_text_matches_python_strip(spark, values):
+    from admitlake.functions.text import clean_text
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+    got = [r["c"] for r in df.select("i", clean_text("s").alias("c")).orderBy("i").collect()]
+    assert got == [None if v is None else (v.strip() or None) for v in values]
