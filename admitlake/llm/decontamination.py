@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from admitlake.llm.bits import bit_table, marked
 from admitlake.llm.tables import broadcast_up_to, checkpointed, read_table, row_and, with_results
 from admitlake.llm.words import WHITE_SPACE, Words, slices, split_words
 
@@ -28,7 +29,6 @@ LEAST_WORDS = 5
 LITERAL_SHARE = 0.5
 # A document holds a question if it has this share of the question's windows.
 COVERAGE = 0.4
-FILTER_BITS = 24
 MAX_BROADCAST_LEAKS = 1_000_000
 
 NUMBER, NAME, UNIT = 1, 2, 3
@@ -76,8 +76,7 @@ def template_windows(texts: pa.Array, n: int, wanted: np.ndarray | None = None)
     literals = np.concatenate([[0], np.cumsum(kind == 0)])
     use = literals[first + n] - literals[first] >= LITERAL_SHARE * n
     if wanted is not None:
-        bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-        use &= (wanted[bit >> 3] >> (bit & 7)) & 1 == 1
+        use &= marked(wanted, hashes)
     first, hashes = first[use], hashes[use]
     begins = np.searchsorted(words.row, np.arange(len(texts)))
     slots = [own[i : i + n][kind[i : i + n] > 0].view(np.int64) for i in first]
@@ -106,18 +105,6 @@ def _windows_of(df: DataFrame, n: int, wanted: np.ndarray | None = None) -> Data
     return df.mapInArrow(find, schema)
 
 
-def _bit_table(windows: DataFrame) -> np.ndarray:
-    """A table of 2^FILTER_BITS bits that marks the windows' hashes; its size never depends on them."""
-    bit = F.shiftrightunsigned("window", 64 - FILTER_BITS)
-    marked = windows.groupBy(F.shiftright(bit, 5).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits")
-    )
-    table = np.zeros(1 << (FILTER_BITS - 5), dtype="<u4")
-    rows = marked.toPandas()
-    table[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
-    return table.view(np.uint8)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that it holds.
 
@@ -133,7 +120,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for n in sorted(r.n for r in sizes.select("n").distinct().collect()):
         own = checkpointed(_windows_of(items.join(sizes.where(F.col("n") == n), "item_id", "left_semi"), n))
         totals = own.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-        met = _windows_of(texts, n, _bit_table(own)).join(
+        met = _windows_of(texts, n, bit_table(own.select(F.col("window").alias("hash")))).join(
             own.select("item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")), "window"
         )
         # One occurrence keeps its distance between position in the document and in the item.

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admitlake.llm.bits import among
 from admitlake.llm.tables import checkpointed, read_table, row_and, with_results
 from admitlake.llm.words import slices, split_words
 
@@ -192,8 +193,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .groupBy("doc", "part")
         .agg(F.collect_set(F.struct("at", "n", "lead")).alias("spans"))
     )
-    regions = checkpointed(_regions(texts.join(spans, ["doc", "part"])).distinct())
-    repeats = _repeats(regions).groupBy("doc", "part").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
+    spans = checkpointed(spans)
+    of_row = F.xxhash64("doc", "part")
+    regions = checkpointed(_regions(texts.where(among(of_row, spans.select(of_row.alias("hash")))).join(spans, ["doc", "part"])).distinct())
+    repeats = checkpointed(_repeats(regions).groupBy("doc", "part").agg(F.collect_list(F.struct("start", "end")).alias("repeats")))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -210,7 +213,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((" ".join(words), n, n - len(words)))
             yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    joined = row_and(docs, doc=doc, part=part, content=F.col("text")).join(repeats, ["doc", "part"], "left")
+    # Documents without a repeat need no join and stay where they are.
+    packed = row_and(docs, doc=doc, part=part, content=F.col("text"))
+    packed = packed.withColumn("touched", among(of_row, repeats.select(of_row.alias("hash"))))
+    joined = packed.where("touched").join(repeats, ["doc", "part"], "left")
+    joined = joined.unionByName(packed.where(~F.col("touched")), allowMissingColumns=True)
     kept = joined.select("row", without("content", "repeats").alias("kept")).select("row", "kept.*")
     return with_results(kept, ["text", "n_words", "n_removed"])
 

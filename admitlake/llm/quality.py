@@ -21,12 +21,8 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-# Each measure, and the least distance of its fence from the middle half of a group.
-MEASURES: dict[str, tuple[Column, float]] = {
-    "symbol_rate": (F.col("n_symbols") / F.col("n_words"), 0.15),
-    "word_length": (F.col("word_chars") / F.col("n_words"), 4.0),
-    "repeated_line_rate": (F.col("n_dup_lines") / F.col("n_words"), 0.05),
-}
+# Each measure is a count per word; with it, the least distance of its fence from the middle half of a group.
+MEASURES = {"n_symbols": 0.15, "word_chars": 4.0, "n_dup_lines": 0.05}
 # A fence lies this many times the width of the middle half above it.
 FENCE = 4.0
 MIN_GROUP = 200
@@ -85,7 +81,7 @@ def group_fences(counted: DataFrame) -> DataFrame:
     """
     sketches = counted.where(F.col("n_words") > 0).groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.kll_sketch_agg_double(value.cast("double"), SKETCH_SIZE).alias(name) for name, (value, _) in MEASURES.items()],
+        *[F.kll_sketch_agg_double(F.col(name) / F.col("n_words"), SKETCH_SIZE).alias(name) for name in MEASURES],
     )
     sketches = checkpointed(sketches)
 
@@ -97,7 +93,7 @@ def group_fences(counted: DataFrame) -> DataFrame:
             low, high = (F.kll_sketch_get_quantile_double(F.col(f"{level}.{name}"), F.lit(q)) for q in (0.25, 0.75))
             return (high + F.greatest(FENCE * (high - low), F.lit(least))).alias(name)
 
-        return F.struct(*[fence(name, least) for name, (_, least) in MEASURES.items()])
+        return F.struct(*[fence(name, least) for name, least in MEASURES.items()])
 
     whole = merged().select(F.struct("*").alias("corpus"))
     by_lang = merged("lang").select(F.col("lang").alias("of_lang"), F.struct("n", *MEASURES).alias("language"))
@@ -132,8 +128,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     judged = counted.join(broadcast_up_to(fences, MAX_BROADCAST_GROUPS), same_group, "left")
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     within = F.lit(True)
-    for name, (value, _) in MEASURES.items():
-        within = within & F.coalesce(value <= F.col(f"fence.{name}"), F.lit(True))
+    for name in MEASURES:
+        within = within & F.coalesce(F.col(name) <= F.col(f"fence.{name}") * F.col("n_words"), F.lit(True))
     judged = judged.withColumn("base_failed", base_failed).withColumn("kept", F.when(base_failed, False).otherwise(within))
     return with_results(judged, [*BASE_COUNTS, "base_failed", "kept"])
 

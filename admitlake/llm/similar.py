@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admitlake.llm.bits import among
 from admitlake.llm.components import connected_components
 from admitlake.llm.tables import checkpointed, read_table, row_and, text_key, with_results
 from admitlake.llm.words import mix, slices, split_words
@@ -274,7 +275,9 @@ def _classes(docs: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("leader", "blocks")).alias("groups"))
     )
     one_each = signed.select("key", "doc_id").join(groups, "key").withColumnRenamed("doc_id", "one")
-    members = texts.join(one_each, "key").where(F.col("doc_id").eqNullSafe(F.col("one"))).dropDuplicates(["key"])
+    one_each = checkpointed(one_each)
+    grouped = among(F.xxhash64("key"), one_each.select(F.xxhash64("key").alias("hash")))
+    members = texts.where(grouped).join(one_each, "key").where(F.col("doc_id").eqNullSafe(F.col("one"))).dropDuplicates(["key"])
     found = checkpointed(_links(members))
     counted = found.groupBy("key").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
@@ -282,7 +285,7 @@ def _classes(docs: DataFrame) -> DataFrame:
     own = docs.groupBy(text_key().alias("key")).agg(F.min("doc_id").alias("low_id"), F.count(F.lit(1)).alias("copies"))
     classed = own.join(roots.withColumnRenamed("node", "key"), "key", "left").join(counted, "key", "left")
     classed = checkpointed(classed.withColumn("root", F.coalesce("root", "key")))
-    firsts = classed.groupBy("root").agg(F.min(F.struct("low_id", "key")).alias("least"))
+    firsts = classed.groupBy("root").agg(F.min(F.struct(F.col("low_id").isNull(), "low_id", "key")).alias("least"))
     return classed.join(firsts, "root").select(
         F.col("key").alias("of_key"),
         F.col("least.low_id").alias("class_id"),
@@ -299,7 +302,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     `links` the number of other texts at a similarity of 0.8 or more, `copies` the number of
     rows with the same text, and `first` tells the text that stands for its class. Texts
     without words are alike to nothing but equal ones; null counts as empty. Null doc_ids
-    sort first. Repeated rows get equal results, an empty table stays empty, and input
+    come last. Repeated rows get equal results, an empty table stays empty, and input
     columns of the added names are replaced.
     """
     joined = row_and(docs, key=text_key()).join(_classes(docs), F.col("key") == F.col("of_key"), "left")
@@ -308,10 +311,14 @@ def link_similar(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each class of equal and similar texts: the one with the smallest doc_id."""
-    firsts = _classes(docs).where("first").select("of_key", "class_id")
+    classes = checkpointed(_classes(docs))
     packed = row_and(docs, key=text_key(), doc_id=F.col("doc_id"))
+    # Most documents are alone in their class and stay without being moved.
+    shared = classes.where((F.col("copies") > 1) | (F.col("links") > 0)).select(F.xxhash64("of_key").alias("hash"))
+    packed = packed.withColumn("shared", among(F.xxhash64("key"), shared))
     same = (F.col("key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("class_id"))
-    return with_results(packed.join(firsts, same, "left_semi").dropDuplicates(["key", "doc_id"]), [])
+    chosen = packed.where("shared").join(classes.where("first"), same, "left_semi").dropDuplicates(["key", "doc_id"])
+    return with_results(packed.where(~F.col("shared")).unionByName(chosen), [])
 
 
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
