@@ -33,21 +33,20 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _normal(line: Column) -> Column:
-    """The line without white space at its ends, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(" \t\n\x0b\f\r")), ascii_uppercase, ascii_lowercase)
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\n\x0b\f\r"))
 
 
-def _key(line: Column) -> Column:
-    """What stands for a line in the index; null for one too short to be removed."""
-    normal = _normal(line)
-    return F.when(F.length(normal) >= LEAST_CHARS, F.unhex(F.md5(normal)))
+def _key(trimmed: Column) -> Column:
+    """What stands for a line in the index: a digest of it with A-Z in lower case."""
+    return F.unhex(F.md5(F.translate(trimmed, ascii_uppercase, ascii_lowercase)))
 
 
 def _keyed_lines(docs: DataFrame, *others: str) -> DataFrame:
-    """One row per long line of each document."""
+    """One row per line of each document that is long enough to be removed."""
     lines = docs.select("doc_id", *others, F.explode(_lines(F.col("text"))).alias("line"))
-    return lines.select("doc_id", *others, _key(F.col("line")).alias("key")).where(F.col("key").isNotNull())
+    long_lines = lines.where(F.length(_trimmed(F.col("line"))) >= LEAST_CHARS)
+    return long_lines.select("doc_id", *others, _key(_trimmed(F.col("line"))).alias("key"))
 
 
 @dataclass
@@ -163,7 +162,7 @@ def dedup_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     )
     packed = row_and(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"), lines=_lines(F.col("text")))
     same = F.col("doc_id").eqNullSafe(F.col("from_doc")) & (F.col("text_hash") == F.col("from_text"))
-    stays = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("dropped", _key(line)), F.lit(False)))
+    stays = F.filter("lines", lambda line: (F.length(line) < LEAST_CHARS) | ~F.array_contains("dropped", _key(_trimmed(line))))
     kept = (
         packed.join(dropped, same, "left")
         .withColumn("kept", F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(stays))
