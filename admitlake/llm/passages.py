@@ -84,7 +84,8 @@ def _regions(texts: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lead_doc", "lead_part", "doc", "part", "at", "n", "words"]
-        for batch in batches:
+        # A few documents at a time: their words take many times the memory of their text.
+        for batch in (b.slice(i, 100) for b in batches for i in range(0, len(b), 100)):
             rows = []
             for doc, part, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc", "part", "text", "spans")), strict=True):
                 words, last = words_of(text), None
