@@ -11,8 +11,8 @@ from admitlake.schemas import CORE_EVENT_COLUMNS, EVENT_COLUMNS, EVENT_SCHEMA
 
 # Written into every payload: nulls stay explicit instead of being left out.
 _JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
-# Read strictly: JSON text uses double quotes only.
-_JSON_READ_OPTIONS = {"allowSingleQuotes": "false"}
+# Read strictly: JSON text uses double quotes only, and "NaN" or "Infinity" is no number.
+_JSON_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def encode_event(columns: list[str] = EVENT_COLUMNS) -> Column:
@@ -28,7 +28,9 @@ def payload_text(value: Column | str) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one well-formed JSON object; false for null, arrays, scalars and junk."""
-    return F.json_object_keys(text).isNotNull()
+    # Parsers stop after the first object; as the content of an array the text must be one value.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & F.rtrim(text).endswith("}"), F.lit(False))
 
 
 def decode_payload(value: Column | str, schema=EVENT_SCHEMA) -> Column:

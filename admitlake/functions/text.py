@@ -44,9 +44,8 @@ def first_non_blank(*cols: Column | str) -> Column:
 
 
 def lenient_int(c: Column | str) -> Column:
-    """An integer from any value; unparseable or null becomes null, fractions truncate."""
-    col = as_col(c)
-    return F.coalesce(col.try_cast("int"), col.try_cast("double").try_cast("int"))
+    """An integer from any value: numbers lose their fraction, text that is no whole number gives null."""
+    return as_col(c).try_cast("int")
 
 
 def money_or_zero(c: Column | str) -> Column:

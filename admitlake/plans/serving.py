@@ -198,6 +198,8 @@ def state_window_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _SELECT_START = re.compile(r"^select\s", re.IGNORECASE)
 _HAS_LIMIT = re.compile(r"\blimit\b", re.IGNORECASE)
+# Quoted text and names, and comments: what they say is no part of the statement.
+_QUOTED = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/""", re.DOTALL)
 
 
 def select_views(spark: SparkSession, views: dict[str, DataFrame], sql: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -212,8 +214,8 @@ def select_views(spark: SparkSession, views: dict[str, DataFrame], sql: str, lim
         raise ValueError("only SELECT statements are accepted")
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    result = spark.sql(f"SELECT * FROM ({text}) AS ad_hoc")
-    if not _HAS_LIMIT.search(text):
+    result = spark.sql(f"SELECT * FROM ({text}\n) AS ad_hoc")
+    if not _HAS_LIMIT.search(_QUOTED.sub(" ", text)):
         result = result.limit(clamp_limit(limit))
     return result
 

@@ -26,7 +26,8 @@ def test_clean_text_matches_python_strip(spark):
 
 
 def test_lenient_int_and_money(spark):
-    assert _one(spark, [(" 7 ",), ("1.9",), ("x",), (None,)], "s string", text.lenient_int("s")) == [7, 1, None, None]
+    assert _one(spark, [(" 7 ",), ("1.9",), ("x",), (None,)], "s string", text.lenient_int("s")) == [7, None, None, None]
+    assert _one(spark, [(1.9,), (None,)], "d double", text.lenient_int("d")) == [1, None]
     assert _one(spark, [(" 7 ",), ("x",), (None,), ("-1",)], "s string", text.money_or_zero("s")) == [7.0, 0.0, 0.0, -1.0]
 
 
