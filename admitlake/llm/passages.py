@@ -128,12 +128,23 @@ def _confirmed(regions: DataFrame) -> DataFrame:
     )
 
 
+def _looked_up(regions: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """A left join that moves only the regions whose key may be in the table; the others stay where they are."""
+    of_key = F.xxhash64(*key)
+    flagged = regions.withColumn("listed", among(of_key, table.select(of_key.alias("hash"))))
+    joined = flagged.where("listed").join(table, key, "left")
+    return joined.unionByName(flagged.where(~F.col("listed")), allowMissingColumns=True).drop("listed")
+
+
 def _repeats(regions: DataFrame) -> DataFrame:
     """Runs of words [start, end) of each document that lie in repeats."""
-    leader = ["lead_doc", "lead_part"]
+    leader, region = ["lead_doc", "lead_part"], ["doc", "part", "at"]
     tasks = F.ceil(F.sum(F.col("n") + WINDOW) / TASK_WORDS).cast("int").alias("tasks")
-    regions = regions.join(regions.groupBy(*leader).agg(tasks), leader)
-    phrases = regions.join(_confirmed(regions), ["doc", "part", "at"]).withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+    confirmed = checkpointed(_confirmed(regions))
+    large = checkpointed(regions.groupBy(*leader).agg(tasks).where(F.col("tasks") > 1))
+    regions = _looked_up(regions, large, leader).fillna(1, ["tasks"])
+    phrases = _looked_up(regions, confirmed, region).where(F.col("firsts").isNotNull())
+    phrases = phrases.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
     streamed = regions.withColumn("task", F.pmod(F.xxhash64("doc", "part"), "tasks").cast("int"))
     both = phrases.unionByName(streamed, allowMissingColumns=True).drop("tasks", "n")
     group = [*leader, "task"]
@@ -196,7 +207,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     spans = checkpointed(spans)
     of_row = F.xxhash64("doc", "part")
-    regions = checkpointed(_regions(texts.where(among(of_row, spans.select(of_row.alias("hash")))).join(spans, ["doc", "part"])).distinct())
+    anchored = texts.where(among(of_row, spans.select(of_row.alias("hash")))).dropDuplicates(["doc", "part"])
+    regions = checkpointed(_regions(anchored.join(spans, ["doc", "part"])))
     repeats = checkpointed(_repeats(regions).groupBy("doc", "part").agg(F.collect_list(F.struct("start", "end")).alias("repeats")))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
