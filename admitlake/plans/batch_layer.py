@@ -80,8 +80,20 @@ class ServingStore:
 
     @property
     def run_control(self) -> ServingTable:
+        """The batch layer's control rows, and those loaded from elsewhere."""
         return self._table("controle_processamento", RUN_CONTROL_SCHEMA, RUN_CONTROL_KEY)
 
+    @property
+    def speed_control(self) -> ServingTable:
+        """The speed layer's control row; its versions count micro-batches, the batch layer's are run times."""
+        return self._table("controle_processamento_speed", RUN_CONTROL_SCHEMA, RUN_CONTROL_KEY)
+
+    def control_rows(self) -> DataFrame:
+        """The control row of every layer; the speed layer's own row replaces a loaded one."""
+        speed = self.speed_control.current()
+        others = self.run_control.current().join(speed.select(*RUN_CONTROL_KEY), RUN_CONTROL_KEY, "left_anti")
+        return others.unionByName(speed)
+
 
 @dataclass
 class BatchRunReport:
@@ -136,6 +148,8 @@ def run_batch_layer(
     run report, or None when the master dataset is missing or empty (nothing is
     written then and the control table is untouched).
     """
+    if incremental and with_breakdowns:
+        raise ValueError("breakdowns are not kept incrementally")
     run_time = run_time or datetime.now(timezone.utc)
     version = run_version(run_time)
     master = scan_master(spark, master_path, master_format)
@@ -172,5 +186,6 @@ def run_batch_layer(
 
 
 def seed(table: ServingTable, rows: DataFrame) -> None:
-    """Loads existing serving rows as the table's first version."""
-    table.upsert(rows, 0)
+    """Loads existing serving rows as the first version of a table that has none."""
+    if table.latest_base() is None:
+        table.upsert(rows, 0)

@@ -10,6 +10,7 @@ The Kafka paths need the Spark Kafka connector on the classpath.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -20,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from admitlake.functions.codec import encode_event
 from admitlake.operators.numbering import number_rows
 from admitlake.schemas import EVENT_COLUMNS, LOG_SCHEMA
+from admitlake.sources.files import kept_text
 from admitlake.sources.tables import is_missing_path
 
 DEFAULT_TOPIC = "hosp-admissions"
@@ -117,12 +119,15 @@ def read_file_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, source: FileLog | KafkaLog, starting: str = "earliest",
-                    max_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+                    max_per_trigger: int | None = None, glob: str | None = None,
+                    checkpoint: str | None = None) -> DataFrame:
     """The log as a stream of records.
 
     For Kafka, `starting` is `earliest` (backfill; lost offsets tolerated) or `latest`
     (skip history on first start) and `max_per_trigger` caps offsets per trigger. For a
-    file log, files are taken in arrival order and `max_per_trigger` caps files per trigger.
+    file log, files are taken in arrival order and `max_per_trigger` caps files per trigger;
+    `latest` then needs the query's `checkpoint` folder, beside which the first start's end
+    offsets are kept, so that records which arrive while the query is down are not skipped.
     """
     if isinstance(source, KafkaLog):
         reader = (spark.readStream.format("kafka")
@@ -142,20 +147,24 @@ def read_log_stream(spark: SparkSession, source: FileLog | KafkaLog, starting: s
         reader = reader.option("pathGlobFilter", glob)
     stream = reader.load(source.path).select(*[f.name for f in LOG_SCHEMA.fields])
     if starting == "latest":
-        stream = stream.where(after_current_end(spark, source.path))
+        if not checkpoint:
+            raise ValueError("starting a file log at its latest record needs the query's checkpoint folder")
+        stream = stream.where(after_first_start(spark, source.path, checkpoint))
     return stream
 
 
-def after_current_end(spark: SparkSession, path: str) -> Column:
-    """True for records past each partition's end offset at this moment (skip the history).
+def after_first_start(spark: SparkSession, path: str, checkpoint: str) -> Column:
+    """True for records past each partition's end offset at the first start with this checkpoint.
 
     The end offsets form one row per log partition, so they travel as a literal map.
     """
-    ends = read_file_log(spark, path).groupBy("partition").agg(F.max("offset").alias("end")).collect()
-    if not ends:
+
+    def ends() -> str:
+        rows = read_file_log(spark, path).groupBy("partition").agg(F.max("offset").alias("end")).collect()
+        return json.dumps({row["partition"]: row["end"] for row in rows})
+
+    kept = json.loads(kept_text(spark, f"{checkpoint.rstrip('/')}-start/offsets.json", ends))
+    if not kept:
         return F.lit(True)
-    pairs = []
-    for row in ends:
-        pairs += [F.lit(int(row["partition"])), F.lit(int(row["end"]))]
-    end = F.create_map(*pairs)[F.col("partition")]
+    end = F.create_map(*[F.lit(int(n)).cast("long") for pair in kept.items() for n in pair])[F.col("partition").cast("long")]
     return end.isNull() | (F.col("offset") > end)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +27,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def kept_text(spark: SparkSession, path: str, first: Callable[[], str]) -> str:
+    """The text kept at `path`; where there is none yet, `first()` gives it and it is kept from then on."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        _, draft = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(bytearray(first().encode()))
+        out.close()
+        fs.rename(draft, hpath)
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Creates an empty file at `path` (creating parent folders), overwriting nothing."""
     fs, hpath = _fs_and_path(spark, path)

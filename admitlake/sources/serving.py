@@ -2,14 +2,14 @@
 
 A serving table lives in one folder:
 
-* `data/v=<version>/` holds the rows of each write (a batch run or a micro-batch),
-  appended, never rewritten, and read back as a partition column;
-* `_commits/<group>/v=<version>` is one empty marker file per committed version,
-  created after the data write succeeded; markers are grouped by version range, so
+* `data/v=<version>/try=<id>/` holds the rows of each attempt to write a version (a batch
+  run or a micro-batch), never rewritten; the version is read back as a partition column;
+* `_commits/<group>/v=<version>,try=<id>` is one empty marker file per committed version,
+  created after that attempt succeeded; markers are grouped by version range, so
   a read lists only the groups at or after the latest base;
-* `base/b=<version>/` holds a compaction: the whole table as of that version. Readers
-  start from the latest committed base and add the versions after it, so the work of
-  a read stays bounded however many micro-batches have been applied. Versions below
+* `base/b=<version>/try=<id>/` holds a compaction: the whole table as of that version.
+  Readers start from the latest committed base and open only the versions after it, so the
+  work of a read stays bounded however many micro-batches have been applied. Versions below
   the latest base are no longer read and can be removed by a retention policy.
 
 Reading the table keeps committed versions only and, per key, the row of the
@@ -21,21 +21,20 @@ keep their rows; columns a write omits keep their values.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admitlake.sources.files import create_marker, exists, list_names
+from admitlake.sources.files import create_marker, list_names
 
 VERSION = "v"
 MARKER_PREFIX = "v="
 BASE_PREFIX = "b="
 # Versions per marker group folder.
 MARKER_GROUP = 10_000
-# More committed versions than this should be compacted; the list is read by the driver.
-MAX_LISTED_VERSIONS = 200_000
 
 
 @dataclass
@@ -61,34 +60,38 @@ class ServingTable:
     def base_path(self) -> str:
         return f"{self.path.rstrip('/')}/base"
 
-    def _marker_path(self, version: int) -> str:
-        return f"{self.commits_path}/{int(version) // MARKER_GROUP:020d}/{MARKER_PREFIX}{int(version)}"
+    def _group_path(self, version: int) -> str:
+        return f"{self.commits_path}/{int(version) // MARKER_GROUP:020d}"
+
+    def _markers(self, folder: str, prefix: str) -> dict[int, str]:
+        """Committed versions of a marker folder with the data folder of each one's successful attempt."""
+        names = sorted(n for n in list_names(self.spark, folder) if n.startswith(prefix))
+        return {int(n[len(prefix):].split(",")[0]): n.replace(",", "/") for n in reversed(names)}
 
     def is_committed(self, version: int) -> bool:
-        """Whether `version` was committed (one file-system lookup)."""
-        return exists(self.spark, self._marker_path(version))
+        """Whether `version` was committed (one file-system listing)."""
+        return int(version) in self._markers(self._group_path(version), MARKER_PREFIX)
 
-    def committed_versions(self) -> list[int]:
-        """The committed versions a read needs: those after the latest base (a listing, no Spark job)."""
+    def _committed(self) -> dict[int, str]:
+        """Data folders of the versions after the latest base (a listing, no Spark job)."""
         base = self.latest_base()
         first_group = 0 if base is None else base // MARKER_GROUP
-        versions = []
+        folders = {}
         for group in list_names(self.spark, self.commits_path):
-            if not group.isdigit() or int(group) < first_group:
-                continue
-            for name in list_names(self.spark, f"{self.commits_path}/{group}"):
-                if name.startswith(MARKER_PREFIX):
-                    v = int(name[len(MARKER_PREFIX):])
-                    if base is None or v > base:
-                        versions.append(v)
-        if len(versions) > MAX_LISTED_VERSIONS:
-            raise RuntimeError(f"{self.path}: more than {MAX_LISTED_VERSIONS} versions; compact the table")
-        return sorted(versions)
+            if group.isdigit() and int(group) >= first_group:
+                folders |= self._markers(f"{self.commits_path}/{group}", MARKER_PREFIX)
+        return {v: folder for v, folder in folders.items() if base is None or v > base}
+
+    def committed_versions(self) -> list[int]:
+        """The committed versions a read needs: those after the latest base."""
+        return sorted(self._committed())
 
     def latest_base(self) -> int | None:
-        names = list_names(self.spark, self.commits_path)
-        bases = sorted(int(n[len(BASE_PREFIX):]) for n in names if n.startswith(BASE_PREFIX))
-        return bases[-1] if bases else None
+        return max(self._markers(self.commits_path, BASE_PREFIX), default=None)
+
+    def latest_version(self) -> int:
+        """The largest committed version; 0 for a table without any."""
+        return max([*self._committed(), self.latest_base() or 0])
 
     def _with_version_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField(VERSION, T.LongType(), True)])
@@ -97,12 +100,15 @@ class ServingTable:
         schema = self._with_version_schema()
         parts = []
         if base is not None:
-            rows = self.spark.read.schema(T.StructType(list(self.schema.fields))).parquet(
-                f"{self.base_path}/{BASE_PREFIX}{base}")
+            folder = self._markers(self.commits_path, BASE_PREFIX)[base]
+            rows = self.spark.read.schema(self.schema).parquet(f"{self.base_path}/{folder}")
             parts.append(rows.withColumn(VERSION, F.lit(int(base)).cast("long")))
         if versions:
-            data = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
-            parts.append(data.where(F.col(VERSION).isin(versions)))
+            groups = {self._group_path(v) for v in versions}
+            folders = {v: f for g in groups for v, f in self._markers(g, MARKER_PREFIX).items()}
+            paths = [f"{self.data_path}/{folders[v]}" for v in versions]
+            data = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
+            parts.append(data.select(*schema.names))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -144,8 +150,9 @@ class ServingTable:
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         if files:
             typed = typed.coalesce(int(files))
-        typed.write.mode("append").parquet(f"{self.data_path}/{VERSION}={int(version)}")
-        create_marker(self.spark, self._marker_path(version))
+        name, attempt = f"{MARKER_PREFIX}{int(version)}", f"try={uuid.uuid4().hex}"
+        typed.write.parquet(f"{self.data_path}/{name}/{attempt}")
+        create_marker(self.spark, f"{self._group_path(version)}/{name},{attempt}")
         return True
 
     def compact(self, keep=None) -> int | None:
@@ -162,8 +169,9 @@ class ServingTable:
         current = self.current()
         if keep is not None:
             current = current.where(keep)
-        current.select(*self.columns).write.mode("append").parquet(f"{self.base_path}/{BASE_PREFIX}{top}")
-        create_marker(self.spark, f"{self.commits_path}/{BASE_PREFIX}{top}")
+        name, attempt = f"{BASE_PREFIX}{top}", f"try={uuid.uuid4().hex}"
+        current.select(*self.columns).write.parquet(f"{self.base_path}/{name}/{attempt}")
+        create_marker(self.spark, f"{self.commits_path}/{name},{attempt}")
         return top
 
 

@@ -20,11 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from admitlake.operators import logs
 from admitlake.operators.rollups import counts_as_map, empty_count_map
-from admitlake.plans.batch_layer import FAILED, RUNNING, SPEED_LAYER, SUCCESS, ServingStore
+from admitlake.plans.batch_layer import FAILED, RUNNING, SPEED_LAYER, SUCCESS, ServingStore, seed
 from admitlake.schemas import SPEED_VIEW_KEY, SPEED_VIEW_TTL_SECONDS
+from admitlake.sources.files import kept_text
 from admitlake.sources.serving import ServingTable, latest_per_key
 
 TRIGGER_INTERVAL = "1 second"
+# Micro-batches between compactions of a serving table, and rows per file that one writes.
+COMPACT_EVERY = 100
+ROWS_PER_FILE = 1_000_000
 # With one stateful operator per query, late rows are filtered with the watermark of
 # the current micro-batch (the latest record time of earlier batches minus the delay).
 SINGLE_OPERATOR_SETTING = "spark.sql.streaming.statefulOperator.allowMultiple"
@@ -32,9 +36,14 @@ DECODED_FIELDS = ["uf", "cid_principal", "valor_aih", "obito"]
 CID_VIEW_KEY = [*SPEED_VIEW_KEY, "cid_principal"]
 
 
-def stream_version(batch_id: int) -> int:
-    """Serving-table version of a micro-batch; version 0 is left for loaded state."""
-    return int(batch_id) + 1
+def versions_before(table: ServingTable, checkpoint: str) -> int:
+    """The table's latest version when the query of this checkpoint first started.
+
+    Micro-batches count on from it, so a retried one finds its version committed, while a
+    query with a new checkpoint over an existing table never takes old versions for its own.
+    """
+    name = table.path.rstrip("/").rsplit("/", 1)[-1]
+    return int(kept_text(table.spark, f"{checkpoint.rstrip('/')}-start/{name}", lambda: str(table.latest_version())))
 
 
 def valid_stream(log_stream: DataFrame) -> DataFrame:
@@ -54,23 +63,24 @@ def diagnosis_windows(log_stream: DataFrame) -> DataFrame:
 
 
 def upsert_batch(table: ServingTable, compact_every: int | None = None,
-                 ttl_seconds: int | None = SPEED_VIEW_TTL_SECONDS):
+                 ttl_seconds: int | None = SPEED_VIEW_TTL_SECONDS, before: int = 0):
     """A `foreachBatch` function upserting each non-empty micro-batch, stamped with its write time.
 
     With `compact_every`, every that many micro-batches the table is compacted into a
     base version, leaving out rows whose last write is older than `ttl_seconds`.
+    `before` is the version that the first micro-batch follows.
     """
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         batch_df = batch_df.persist()
         try:
-            if batch_df.isEmpty():
+            # Counting fills the cache in parallel; the few files are then written from it.
+            rows = batch_df.count()
+            if not rows:
                 return
             now = datetime.now(timezone.utc)
             stamped = batch_df.withColumn("processado_em", F.lit(now))
-            # A micro-batch emits only the changed windows, bounded by the keys open under
-            # the watermark rather than by the data volume: one file per version suffices.
-            table.upsert(stamped, stream_version(batch_id), files=1)
+            table.upsert(stamped, before + batch_id + 1, files=-(-rows // ROWS_PER_FILE))
             if compact_every and (batch_id + 1) % compact_every == 0:
                 alive = None
                 if ttl_seconds:
@@ -102,9 +112,9 @@ def _start(rows: DataFrame, sink, checkpoint: str, available_now: bool, name: st
 
 def start_speed_layer(log_stream: DataFrame, store: ServingStore, checkpoint: str,
                       available_now: bool = False, name: str | None = None,
-                      compact_every: int | None = None) -> StreamingQuery:
+                      compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Starts the speed layer on a log stream, upserting `speed_view` every trigger."""
-    sink = upsert_batch(store.speed_view, compact_every)
+    sink = upsert_batch(store.speed_view, compact_every, before=versions_before(store.speed_view, checkpoint))
     return _start(speed_windows(log_stream), sink, checkpoint, available_now, name)
 
 
@@ -125,7 +135,9 @@ def start_diagnosis_stream(log_stream: DataFrame, store: ServingStore, checkpoin
     Two chained aggregations are not allowed in update mode, so the finer grain is
     stored and folded into the speed view's diagnosis map when read.
     """
-    return _start(diagnosis_windows(log_stream), upsert_batch(cid_table(store)), checkpoint, available_now, name)
+    table = cid_table(store)
+    sink = upsert_batch(table, COMPACT_EVERY, before=versions_before(table, checkpoint))
+    return _start(diagnosis_windows(log_stream), sink, checkpoint, available_now, name)
 
 
 def speed_view_with_diagnoses(store: ServingStore) -> DataFrame:
@@ -142,23 +154,23 @@ def control_version(batch_id: int, step: int) -> int:
     return 3 * int(batch_id) + step
 
 
-def consumed_before(control: ServingTable, layer: str, batch_id: int) -> int:
+def consumed_before(control: ServingTable, layer: str, batch_id: int, before: int = 0) -> int:
     """Records consumed before micro-batch `batch_id`, from the previous batch's committed row.
 
     Normally one small version is read; only after a gap (a failed or first batch) is
     the latest row of the whole table used.
     """
-    previous = control_version(batch_id - 1, 3)
+    previous = before + control_version(batch_id - 1, 3)
     if batch_id > 0 and control.is_committed(previous):
         rows = control.writes_of([previous])
     else:
-        rows = latest_per_key(control.writes().where(F.col("v") < control_version(batch_id, 1)),
+        rows = latest_per_key(control.writes().where(F.col("v") < before + control_version(batch_id, 1)),
                               control.key, control.columns, F.col("v"))
     row = rows.where(F.col("tipo_processamento") == layer).select("offset_kafka").first()
     return (row["offset_kafka"] or 0) if row else 0
 
 
-def track_consumption(control: ServingTable, layer: str = SPEED_LAYER):
+def track_consumption(control: ServingTable, layer: str = SPEED_LAYER, before: int = 0):
     """A `foreachBatch` function recording the records consumed in the control table's row for `layer`.
 
     Each micro-batch marks the row running, counts its records (malformed ones
@@ -176,15 +188,17 @@ def track_consumption(control: ServingTable, layer: str = SPEED_LAYER):
         return df
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        control.upsert(row(RUNNING, None, f"micro-batch {batch_id} em andamento"), control_version(batch_id, 1))
+        control.upsert(row(RUNNING, None, f"micro-batch {batch_id} em andamento"), before + control_version(batch_id, 1))
         try:
             consumed = batch_df.count()
-            prior = consumed_before(control, layer, batch_id)
+            prior = consumed_before(control, layer, batch_id, before)
             total = prior + consumed
             details = f"micro-batch {batch_id}: {consumed} registros consumidos"
-            control.upsert(row(SUCCESS, total, details), control_version(batch_id, 3))
+            control.upsert(row(SUCCESS, total, details), before + control_version(batch_id, 3))
+            if (batch_id + 1) % COMPACT_EVERY == 0:
+                control.compact()
         except Exception:
-            control.upsert(row(FAILED, None, f"micro-batch {batch_id} falhou"), control_version(batch_id, 2))
+            control.upsert(row(FAILED, None, f"micro-batch {batch_id} falhou"), before + control_version(batch_id, 2))
             raise
 
     return write
@@ -193,8 +207,12 @@ def track_consumption(control: ServingTable, layer: str = SPEED_LAYER):
 def start_consumption_tracker(log_stream: DataFrame, store: ServingStore, checkpoint: str,
                               available_now: bool = False, name: str | None = None) -> StreamingQuery:
     """Starts a query recording the speed layer's consumption of the log in the control table."""
+    control = store.speed_control
+    # A row loaded from elsewhere is where the count goes on from.
+    seed(control, store.run_control.current().where(F.col("tipo_processamento") == SPEED_LAYER))
+    before = versions_before(control, checkpoint)
     writer = (log_stream.select("offset").writeStream.outputMode("append")
-              .foreachBatch(track_consumption(store.run_control))
+              .foreachBatch(track_consumption(control, before=before))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
     if name:

@@ -10,7 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from admitlake.plans.batch_layer import ServingStore
+from admitlake.plans.batch_layer import ServingStore, batch_control_row, run_version
 from admitlake.schemas import LOG_SCHEMA
 from admitlake.sources.eventlog import FileLog, read_log_stream
 from admitlake.streaming import archiver, speed_layer
@@ -127,11 +127,13 @@ def test_archiver_partitions_by_archive_date(spark, scratch, sf0001):
 def test_latest_start_skips_history_and_dead_letters_stream(spark, scratch, odd_dir):
     log_path = os.path.join(scratch, "log")
     nxt = _write_batches(spark, log_path, BATCHES[:2])
-    stream = read_log_stream(spark, FileLog(log_path), starting="latest", max_per_trigger=1)
-    _write_batches(spark, log_path, BATCHES[2:], nxt)
-    store = ServingStore(spark, os.path.join(scratch, "serving"))
-    q = speed_layer.start_speed_layer(stream, store, os.path.join(scratch, "ckpt"), available_now=True)
-    speed_layer.run_until_consumed([q])
+    store, ckpt = ServingStore(spark, os.path.join(scratch, "serving")), os.path.join(scratch, "ckpt")
+    for batch in [[], *BATCHES[2:]]:
+        # Each batch arrives while the query is down.
+        if batch:
+            nxt = _write_batches(spark, log_path, [batch], nxt)
+        stream = read_log_stream(spark, FileLog(log_path), starting="latest", max_per_trigger=1, checkpoint=ckpt)
+        speed_layer.run_until_consumed([speed_layer.start_speed_layer(stream, store, ckpt, available_now=True)])
     counted = store.speed_view.current().agg(F.sum("total_internacoes")).first()[0]
     assert counted == 2 * sum(len(b) for b in BATCHES[2:]) - 2
 
@@ -145,3 +147,28 @@ def test_latest_start_skips_history_and_dead_letters_stream(spark, scratch, odd_
     from admitlake.operators.logs import dead_letters
 
     assert spark.read.parquet(dlq).count() == dead_letters(log).count()
+
+
+def test_new_checkpoint_over_an_existing_table_writes_again(spark, scratch):
+    log_path = os.path.join(scratch, "log")
+    store = ServingStore(spark, os.path.join(scratch, "serving"))
+    nxt = _write_batches(spark, log_path, [[("SP", "00:00:10", 1.0)]])
+    _run(spark, log_path, store, os.path.join(scratch, "first"))
+    _write_batches(spark, log_path, [[("SP", "00:00:11", 1.0)]], nxt)
+    _run(spark, log_path, store, os.path.join(scratch, "second"))
+    assert [r.total_internacoes for r in store.speed_view.current().collect()] == [2, 2]
+
+
+def test_batch_runs_between_consumption_counts(spark, scratch):
+    log_path, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
+    store = ServingStore(spark, os.path.join(scratch, "serving"))
+    nxt = 0
+    for run_time in (datetime(2024, 1, 1), datetime(2024, 1, 2)):
+        nxt = _write_batches(spark, log_path, [BATCHES[0]], nxt)
+        stream = read_log_stream(spark, FileLog(log_path), max_per_trigger=1)
+        query = speed_layer.start_consumption_tracker(stream, store, ckpt, available_now=True)
+        speed_layer.run_until_consumed([query])
+        store.run_control.upsert(batch_control_row(spark, 5, 1, run_time), run_version(run_time))
+        store.run_control.compact()
+    rows = {r.tipo_processamento: r.offset_kafka for r in store.control_rows().collect()}
+    assert rows == {"batch": None, "speed": 6}
