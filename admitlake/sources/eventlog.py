@@ -74,7 +74,8 @@ def event_records(events: DataFrame, topic: str = DEFAULT_TOPIC, partitions: int
 
 def write_kafka(records: DataFrame, target: KafkaLog) -> None:
     """Writes records to a Kafka topic with all-replica acknowledgement, retries and gzip batches."""
-    writer = records.select("key", "value", "partition").write.format("kafka")
+    columns = [c for c in ("key", "value", "partition", "headers") if c in records.columns]
+    writer = records.select(*columns).write.format("kafka")
     opts = {**KAFKA_PRODUCER_OPTIONS, "kafka.bootstrap.servers": target.bootstrap_servers,
             "topic": target.topic, **target.options}
     writer.options(**opts).save()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from admitlake.functions.codec import decode_records
 from admitlake.plans import archive, source
 from admitlake.plans import log as log_plans
 from admitlake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
@@ -70,3 +71,12 @@ def test_dry_run_publishes_nothing(spark, odd_dir, tmp_path):
     out = archive.publish(event_records(archived), None)
     assert out.count() == archived.count()
     assert list(tmp_path.iterdir()) == []
+
+
+def test_archive_holds_every_log_record(spark, odd_dir):
+    log = spark.read.parquet(f"{odd_dir}/event_log.parquet")
+    archived = archive.log_archive(spark, odd_dir)
+    assert archived.where("_ingestao_timestamp IS NULL").count() == 0
+    events, decoded = archived.select(*EVENT_COLUMNS), decode_records(log, [], EVENT_COLUMNS).select(*EVENT_COLUMNS)
+    assert events.count() == log.count()
+    assert events.exceptAll(decoded).count() == 0
