@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admitlake.functions.text import as_col
-from admitlake.schemas import CORE_EVENT_COLUMNS, EVENT_COLUMNS, EVENT_SCHEMA
+from admitlake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 # Written into every payload: nulls stay explicit instead of being left out.
 _JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
@@ -21,9 +21,8 @@ def encode_event(columns: list[str] = EVENT_COLUMNS) -> Column:
 
 
 def payload_text(value: Column | str) -> Column:
-    """The payload bytes as text, or null when they are missing or not valid UTF-8."""
-    text = as_col(value).cast("string")
-    return F.when(F.is_valid_utf8(text), text)
+    """The payload bytes as UTF-8 text, with invalid bytes replaced by U+FFFD."""
+    return F.make_valid_utf8(as_col(value).cast("string"))
 
 
 def is_json_object(text: Column) -> Column:
@@ -40,12 +39,21 @@ def decode_payload(value: Column | str, schema=EVENT_SCHEMA) -> Column:
     its declared type is null on its own; unknown fields are ignored.
     """
     text = payload_text(value)
-    return F.when(is_json_object(text), F.from_json(text, schema, _JSON_READ_OPTIONS))
-
-
-def decoded_fields(struct_col: Column, columns: list[str] = CORE_EVENT_COLUMNS) -> list[Column]:
-    """The named fields of a decoded payload struct, as top-level columns."""
-    return [struct_col.getField(c).alias(c) for c in columns]
+    # A text field would also take a number or an object; read as a variant it keeps its JSON type.
+    texts = [f.name for f in schema.fields if f.dataType == T.StringType()]
+    typed = T.StructType([T.StructField(f.name, T.VariantType() if f.name in texts else f.dataType)
+                          for f in schema.fields])
+
+    def strict(event: Column) -> Column:
+        fields = {f.name: event.getField(f.name) for f in schema.fields}
+        for name in texts:
+            is_text = F.schema_of_variant(fields[name]) == "STRING"
+            fields[name] = F.when(is_text, F.try_variant_get(fields[name], "$", "string"))
+        return F.struct(*[c.alias(name) for name, c in fields.items()])
+
+    # As a lambda's argument the parsed event is one value, however many fields are taken from it.
+    parsed = F.transform(F.array(F.from_json(text, typed, _JSON_READ_OPTIONS)), strict)
+    return F.when(is_json_object(text), parsed[0])
 
 
 def event_subschema(columns: list[str]) -> T.StructType:

@@ -76,16 +76,17 @@ def filter_admission_date(df: DataFrame, start: str | None = None, end: str | No
     return df
 
 
-def ordered_extract(df: DataFrame, spec: str | None = None, out: str = "pos", sort: bool = True) -> DataFrame:
-    """Every row with its 1-based position in the extract order.
+def ordered_extract(df: DataFrame, spec: str | None = None, out: str = "pos", sort: bool = True,
+                    keep: list[str] | None = None) -> DataFrame:
+    """Every row, or its `keep` columns, with its 1-based position in the extract order.
 
     With `sort=False` the rows keep the order in which the source delivers them
     (file and row-group order), numbered without sorting by any column.
     """
     if not sort:
         arrival = df.withColumn("_arrival", F.monotonically_increasing_id())
-        return number_rows(arrival, [F.col("_arrival").asc()], out=out).drop("_arrival")
-    return number_rows(df, extract_order(spec, df.columns), out=out)
+        return number_rows(arrival, [F.col("_arrival").asc()], out=out, keep=keep or df.columns)
+    return number_rows(df, extract_order(spec, df.columns), out=out, keep=keep)
 
 
 def backfill_cycles(df: DataFrame, cycles: int) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from admitlake.functions.codec import decode_records, is_json_object, payload_text
 from admitlake.functions.demographics import death_count
-from admitlake.plans.sizing import broadcast_if_bounded
 from admitlake.schemas import CORE_EVENT_COLUMNS
 
 # Speed-layer windows: one minute long, starting every 30 seconds, aligned to the epoch.
@@ -26,8 +25,6 @@ THROUGHPUT_SPAN_SECONDS = 60
 LATE_THRESHOLD_SECONDS = 120
 # Offsets are grouped into blocks of this many for the running maximum of record time.
 OFFSET_BLOCK = 1 << 20
-MAX_BROADCAST_BLOCKS = 1_000_000
-MAX_BROADCAST_DUPLICATES = 1_000_000
 # Backlog levels of a consumer on a partition: yellow from 100, red from 1,000.
 LAG_YELLOW = 100
 LAG_RED = 1000
@@ -36,8 +33,9 @@ LAG_RED = 1000
 def decode_log(log: DataFrame, columns: list[str] = CORE_EVENT_COLUMNS) -> DataFrame:
     """Each record's position and record time with its decoded event fields.
 
-    A null payload, invalid UTF-8 or text that is not a JSON object gives all fields
-    null; a field of unfitting JSON type is null alone; unknown fields are ignored.
+    A null payload or text that is not a JSON object gives all fields null; a field of
+    unfitting JSON type is null alone; unknown fields are ignored. Invalid UTF-8 bytes
+    are read as U+FFFD.
     """
     keep = ["topic", "partition", "offset", F.col("timestamp").alias("record_time")]
     return decode_records(log, keep, columns)
@@ -110,10 +108,14 @@ def reject_reason(is_object: Column) -> Column:
 
 
 def dead_letters(log: DataFrame) -> DataFrame:
-    """Rejected records with their original bytes and the first reason that applies."""
+    """Rejected records with their original bytes and the first reason that applies.
+
+    Invalid UTF-8 is a parse error here, even where a reader could replace the bytes.
+    """
+    is_object = is_json_object(payload_text("value")) & F.is_valid_utf8(F.col("value").cast("string"))
     checked = decode_records(log, ["topic", "partition", "offset", "value"],
                              ["uf", "cid_principal", "valor_aih"],
-                             extra=[is_json_object(payload_text("value")).alias("_is_object")])
+                             extra=[is_object.alias("_is_object")])
     return (
         checked.withColumn("reason", reject_reason(F.col("_is_object")))
         .where(F.col("reason").isNotNull())
@@ -185,7 +187,6 @@ def prior_max_time(log: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
         Window.unboundedPreceding, -1)
     carried = per_block.select("topic", "partition", "_block",
                                F.max("_block_max").over(earlier_blocks).alias("_before_block"))
-    carried = broadcast_if_bounded(carried, MAX_BROADCAST_BLOCKS)
     earlier_rows = Window.partitionBy("topic", "partition", "_block").orderBy("offset").rowsBetween(
         Window.unboundedPreceding, -1)
     within = rows.withColumn("_within", F.max("timestamp").over(earlier_rows))
@@ -217,7 +218,8 @@ def duplicate_records(log: DataFrame) -> DataFrame:
 
     Records are matched by SHA-256 digests of key and value (null matching null), so
     the payloads themselves never shuffle. The first offset of each repeated
-    content is found by a map-side-combined aggregate and joined back.
+    content is found by a map-side-combined aggregate and joined back; adaptive
+    execution broadcasts these few rows by their measured size, or splits a hot content.
     """
     digested = log.select("topic", "partition", "offset",
                           _digest("key").alias("_kd"), _digest("value").alias("_vd"))
@@ -228,9 +230,6 @@ def duplicate_records(log: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
         .drop("_n")
     )
-    # Repeated contents are few next to all records; a hot repeated content then
-    # never gathers its records in one join task.
-    firsts = broadcast_if_bounded(firsts, MAX_BROADCAST_DUPLICATES)
     return (
         digested.join(firsts, content, "inner")
         .where(F.col("offset") > F.col("first_offset"))
@@ -238,31 +237,6 @@ def duplicate_records(log: DataFrame) -> DataFrame:
     )
 
 
-def watermark_drops(valid_with_batch: DataFrame, delay_seconds: int = 120, batch_col: str = "batch_id") -> DataFrame:
-    """Window contributions a streaming run drops as late, given each record's micro-batch.
-
-    The watermark of micro-batch b is the latest record time of the batches before it
-    minus the delay (none for the first batch). A record's contribution to a window
-    is dropped when the window ends at or before its batch's watermark. Per-batch
-    maxima form a table with one row per micro-batch, broadcast when bounded.
-    """
-    per_batch = valid_with_batch.groupBy(batch_col).agg(F.max("record_time").alias("_batch_max"))
-    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        batch_col,
-        F.timestamp_add("SECOND", F.lit(-int(delay_seconds)), F.max("_batch_max").over(earlier)).alias("watermark"),
-    )
-    marks = broadcast_if_bounded(marks, MAX_BROADCAST_BLOCKS)
-    windows = valid_with_batch.select(
-        "topic", "partition", "offset", "uf", batch_col, sliding_window().alias("w"))
-    return (
-        windows.join(marks, batch_col, "left")
-        .where(F.col("watermark").isNotNull() & (F.col("w.end") <= F.col("watermark")))
-        .select("topic", "partition", "offset", batch_col, "uf",
-                F.col("w.start").alias("janela_inicio"), F.col("w.end").alias("janela_fim"), "watermark")
-    )
-
-
 def compare_window_totals(batch: DataFrame, stream: DataFrame) -> DataFrame:
     """Per state and window in either result: both admission totals and whether all measures agree."""
     key = ["uf", "janela_inicio", "janela_fim"]

@@ -22,10 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from admitlake.plans.sizing import broadcast_if_bounded
 from admitlake.runtime import checkpoint_dir
 
-# The offsets table is broadcast when it has at most this many rows.
+# Without groups the offsets table has one row per range partition; up to this many are broadcast.
 MAX_BROADCAST_OFFSETS = 1_000_000
 
 
@@ -35,9 +34,14 @@ def number_rows(
     out: str = "pos",
     group_by: list[str] | None = None,
     num_partitions: int | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """Adds `out` (BIGINT), the 1-based position of each row in `order`, restarting per group."""
+    """Adds `out` (BIGINT), the 1-based position of each row in `order`, restarting per group.
+
+    With `keep`, only these columns are written to the checkpoint and returned.
+    """
     group_by = group_by or []
+    keep = df.columns if keep is None else keep
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -45,6 +49,7 @@ def number_rows(
     laid_out = (
         df.repartitionByRange(n, *range_order)
         .sortWithinPartitions(*range_order)
+        .select(*dict.fromkeys([*keep, *group_by]))
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -59,12 +64,8 @@ def number_rows(
     offsets = offsets.select(F.col("_pid").alias("_opid"), *[F.col(g).alias(a) for g, a in renamed.items()],
                              "_first_mid", "_offset")
     if not group_by and n <= MAX_BROADCAST_OFFSETS:
-        # One row per range partition at most: bounded by construction.
         offsets = F.broadcast(offsets)
-    else:
-        offsets = broadcast_if_bounded(offsets, MAX_BROADCAST_OFFSETS)
     on = [F.col("_pid") == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(a)) for g, a in renamed.items()]
     joined = laid_out.join(offsets, on, "inner")
     position = F.col("_offset") + (F.col("_mid") - F.col("_first_mid")) + F.lit(1)
-    keep = [F.col(c) for c in df.columns]
     return joined.select(*keep, position.cast("long").alias(out))

@@ -7,6 +7,8 @@ large share of the rows costs no more than any other.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -219,6 +221,32 @@ def top_diagnoses_by_state(events: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def hospital_mortality(events: DataFrame) -> DataFrame:
+    """Each hospital's deaths beside those expected from its patients' age band, sex and diagnosis group.
+
+    Replayed and re-archived events count once; events without an id are left out. The
+    diagnosis group is the code's first letter. A stratum's death rate is taken over all
+    hospitals, so observed and expected deaths have the same total. Rates are summed over
+    one row per hospital and stratum, never over single admissions.
+    """
+    stratum = ["faixa_etaria", "sexo", "_group"]
+    letter = F.translate(F.substring("cid_principal", 1, 1), ascii_lowercase, ascii_uppercase)
+    admissions = events.where(F.col("id").isNotNull()).select(
+        "id", "cnes", "faixa_etaria", "sexo", F.when(letter != "", letter).alias("_group"),
+        death_count("obito").alias("_death")).distinct()
+    counts = admissions.groupBy("cnes", *stratum).agg(F.count(F.lit(1)).alias("_n"), F.sum("_death").alias("_deaths"))
+    everywhere = Window.partitionBy(*stratum)
+    rate = F.sum("_deaths").over(everywhere) / F.sum("_n").over(everywhere)
+    expected = F.col("obitos_esperados")
+    return (
+        counts.withColumn("_expected", F.col("_n") * rate)
+        .groupBy("cnes")
+        .agg(F.sum("_n").alias("internacoes"), F.sum("_deaths").alias("obitos"),
+             F.sum("_expected").alias("obitos_esperados"))
+        .withColumn("razao", F.when(expected != 0, F.col("obitos") / expected))
+    )
+
+
 def replay_inflation(events: DataFrame) -> DataFrame:
     """Per state and month (null keys as values): all rows, distinct ids and the repeated rows."""
     return (

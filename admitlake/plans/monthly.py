@@ -68,6 +68,11 @@ def top_diagnoses_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.top_diagnoses_by_state(master_events(spark, data_dir), 10)
 
 
+def hospital_mortality_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's deaths against those expected from its patients' age, sex and diagnosis."""
+    return rollups.hospital_mortality(master_events(spark, data_dir))
+
+
 def replay_inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much replays and re-archiving inflate the archived counts per state and month."""
     return rollups.replay_inflation(master_events(spark, data_dir))
@@ -141,3 +146,12 @@ SELECT uf, ano, mes, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(id) - count(DISTINCT id) AS BIGINT) AS repeated_rows
 FROM p GROUP BY uf, ano, mes"""
 
+HOSPITAL_MORTALITY_SQL = """
+WITH a AS (
+  SELECT DISTINCT id, cnes, faixa_etaria, sexo, coalesce(obito, false) AS death,
+         nullif(translate(substr(cid_principal, 1, 1), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS g
+  FROM master_events WHERE id IS NOT NULL),
+r AS (SELECT *, avg(CAST(death AS INTEGER)) OVER (PARTITION BY faixa_etaria, sexo, g) AS rate FROM a)
+SELECT cnes, count(*) AS internacoes, count(*) FILTER (WHERE death) AS obitos, sum(rate) AS obitos_esperados,
+       count(*) FILTER (WHERE death) / nullif(sum(rate), 0) AS razao
+FROM r GROUP BY cnes"""

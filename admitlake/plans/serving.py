@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,17 @@ LOOKUP_WINDOWS = 20
 EXAMPLE_SELECT = ("SELECT uf, ano, mes, total_internacoes, total_obitos, total_valor FROM batch_view "
                   "WHERE uf = 'SP' ORDER BY ano DESC, mes DESC")
 
+# The tables that can be previewed, each with its key order (a minus sign: descending).
+PREVIEW_ORDER = {
+    "batch_view": ["uf", "ano", "-mes"],
+    "merged_view": ["uf", "ano", "-mes"],
+    "speed_view": ["uf", "-janela_inicio", "-janela_fim"],
+    "controle_processamento": ["tipo_processamento"],
+}
+PREVIEW_COLUMNS = ["tabela", "pos", "uf", "ano", "mes", "fonte", "janela_inicio", "janela_fim", *MONTHLY_METRICS,
+                   "processado_em", "versao_batch", "tipo_processamento", "ultima_execucao", "offset_kafka",
+                   "status", "detalhes"]
+
 BATCH_VIEW_COLUMNS = ["uf", "ano", "mes", *MONTHLY_METRICS, "processado_em", "versao_batch"]
 SPEED_VIEW_COLUMNS = ["uf", "janela_inicio", "janela_fim", "total_internacoes", "total_obitos",
                       "total_valor", "processado_em", "batch_id"]
@@ -162,14 +174,27 @@ def view_expire(spark: SparkSession, data_dir: str) -> DataFrame:
     return expire(speed_view_current(spark, data_dir), "processado_em", EXPIRY_AS_OF, SPEED_VIEW_TTL_SECONDS)
 
 
+def preview(views: dict[str, DataFrame], name: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """The first rows of the named serving table in its key order, with their positions; other names are refused."""
+    if name not in PREVIEW_ORDER:
+        raise ValueError(f"no serving table is named {name!r}")
+    order = [F.col(c[1:]).desc() if c.startswith("-") else F.col(c).asc() for c in PREVIEW_ORDER[name]]
+    top = views[name].orderBy(*order).limit(clamp_limit(limit))
+    # At most MAX_LIMIT rows are numbered here.
+    return top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
 def view_preview(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The first rows of the monthly serving table in key order, with a clamped limit and positions."""
-    n = clamp_limit(limit)
     current = read_table(spark, data_dir, BATCH_VIEW_TABLE).select(*BATCH_VIEW_COLUMNS)
-    order = [F.col("uf").asc(), F.col("ano").asc(), F.col("mes").desc()]
-    top = current.orderBy(*order).limit(n)
-    # At most `n` (<= 500) rows are numbered here.
-    return top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return preview({"batch_view": current}, "batch_view", limit)
+
+
+def serving_preview(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """The first rows of all four serving tables in one result; columns that a table lacks are null."""
+    views = serving_views(spark, data_dir)
+    tops = [preview(views, name, limit).withColumn("tabela", F.lit(name)) for name in PREVIEW_ORDER]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tops).select(*PREVIEW_COLUMNS)
 
 
 def view_lookup(view: DataFrame, partition_key: dict, order: list, limit: int) -> DataFrame:
@@ -223,6 +248,7 @@ def select_views(spark: SparkSession, views: dict[str, DataFrame], sql: str, lim
 def serving_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         "batch_view": read_table(spark, data_dir, BATCH_VIEW_TABLE),
+        "merged_view": merged_from_batch(spark, data_dir),
         "speed_view": speed_view_current(spark, data_dir),
         "controle_processamento": read_table(spark, data_dir, RUN_CONTROL_TABLE),
     }
@@ -255,6 +281,18 @@ VIEW_PREVIEW_SQL = f"""
 SELECT {_BATCH_COLUMNS_SQL}, CAST(row_number() OVER (ORDER BY uf, ano, mes DESC) AS INTEGER) AS pos
 FROM batch_view_current ORDER BY uf, ano, mes DESC LIMIT 50"""
 
+SERVING_PREVIEW_SQL = f"""
+WITH b AS ({VIEW_PREVIEW_SQL}),
+s AS (SELECT *, row_number() OVER (ORDER BY uf, janela_inicio DESC, janela_fim DESC) AS pos
+      FROM ({SPEED_VIEW_CURRENT_SQL}) ORDER BY pos LIMIT 50),
+c AS (SELECT *, row_number() OVER (ORDER BY tipo_processamento) AS pos FROM run_control ORDER BY pos LIMIT 50),
+u AS (
+  SELECT 'batch_view' AS tabela, * FROM b
+  UNION ALL BY NAME SELECT 'merged_view' AS tabela, 'batch' AS fonte, * EXCLUDE (processado_em, versao_batch) FROM b
+  UNION ALL BY NAME SELECT 'speed_view' AS tabela, * EXCLUDE (batch_id) FROM s
+  UNION ALL BY NAME SELECT 'controle_processamento' AS tabela, * FROM c)
+SELECT {", ".join(PREVIEW_COLUMNS)} FROM u"""
+
 STATE_MONTH_LOOKUP_SQL = f"""
 SELECT {_BATCH_COLUMNS_SQL} FROM batch_view_current WHERE uf = 'SP' AND ano = 2024
 ORDER BY mes DESC LIMIT 12"""

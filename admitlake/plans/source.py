@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from admitlake.functions import dates, identity, text
 from admitlake.functions.demographics import death_count
 from admitlake.functions.states import with_state
-from admitlake.operators import events, extract
+from admitlake.operators import events, extract, flows
 from admitlake.operators.rollups import PERIOD_KEY
 from admitlake.schemas import AIH_COLUMNS, AIH_FIELDS, AIH_SCHEMA
 from admitlake.sources.tables import read_table, scan_admissions
@@ -66,31 +66,30 @@ def backfill_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.backfill_cycles(admissions(spark, data_dir), BACKFILL_CYCLES)
 
 
-def _positioned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    rows = admissions(spark, data_dir)
-    positioned = extract.ordered_extract(rows, None, out="position")
+def _positioned(spark: SparkSession, data_dir: str, keep: list[str]) -> tuple[DataFrame, int]:
+    positioned = extract.ordered_extract(admissions(spark, data_dir), None, out="position", keep=keep)
     return positioned, positioned.count()
 
 
 def sequence_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two replay cycles with a gap-free sequence that keeps counting across cycles."""
-    positioned, n = _positioned(spark, data_dir)
-    replayed = extract.replay_positions(positioned.select("position", "n_aih", "dt_inter"), n, REPLAY_CYCLES)
+    positioned, n = _positioned(spark, data_dir, ["n_aih", "dt_inter"])
+    replayed = extract.replay_positions(positioned, n, REPLAY_CYCLES)
     return replayed.select("replay_sequence", "replay_cycle", "position", "n_aih", "dt_inter")
 
 
 def chunk_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two replay cycles cut into chunks of 10 rows, chunks numbered from 0 in each cycle."""
-    positioned, n = _positioned(spark, data_dir)
-    replayed = extract.replay_positions(positioned.select("position", "n_aih"), n, REPLAY_CYCLES)
+    positioned, n = _positioned(spark, data_dir, ["n_aih"])
+    replayed = extract.replay_positions(positioned, n, REPLAY_CYCLES)
     return replayed.select("replay_sequence", "replay_cycle",
                            extract.chunk_of("position", CHUNK_SIZE).alias("chunk"), "n_aih")
 
 
 def chunk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per published chunk: rows, running total sent and the admission-date range it covers."""
-    positioned, n = _positioned(spark, data_dir)
-    return extract.chunk_summary(positioned.select("position", "dt_inter"), n, REPLAY_CYCLES, CHUNK_SIZE)
+    positioned, n = _positioned(spark, data_dir, ["dt_inter"])
+    return extract.chunk_summary(positioned, n, REPLAY_CYCLES, CHUNK_SIZE)
 
 
 def event_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +135,16 @@ def admissions_monthly_from_source(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def interstate_patient_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions and cost by state of residence, state of treatment and year, with each flow's share."""
+    return flows.patient_flow(admissions(spark, data_dir), prefixes(spark, data_dir))
+
+
+def normalisation_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per billing month, how many admissions lose or get replaced values when they become events."""
+    return flows.normalisation_loss(admissions(spark, data_dir), prefixes(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the reports above, over a view per table.
 # Clean(x): whitespace (the same class as the Spark rule) stripped at both ends, empty as null.
 _WS = (r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -239,6 +248,33 @@ SELECT n_aih, uf,
   'public.aih' AS source_table
 FROM d"""
 
+INTERSTATE_PATIENT_FLOW_SQL = f"""
+WITH a AS (
+  SELECT r.uf AS uf_residencia, m.uf AS uf_atendimento, CAST(year({_date_sql('a.dt_inter')}) AS INTEGER) AS ano, val_tot
+  FROM aih a
+  LEFT JOIN uf_prefixes r ON r.prefixo = {_prefix_sql('a.munic_res')}
+  LEFT JOIN uf_prefixes m ON m.prefixo = {_prefix_sql('a.munic_mov')})
+SELECT uf_residencia, uf_atendimento, ano, CAST(count(*) AS BIGINT) AS internacoes,
+       CAST(sum(coalesce(val_tot, 0)) AS DOUBLE) AS total_valor,
+       count(*) / sum(count(*)) OVER (PARTITION BY uf_residencia, ano) AS parcela
+FROM a GROUP BY 1, 2, 3"""
+
+NORMALISATION_LOSS_SQL = f"""
+WITH a AS (
+  SELECT a.*, r.uf IS NOT NULL AS res, m.uf IS NOT NULL AS mov,
+         {_date_sql('dt_inter')} AS din, {_date_sql('dt_saida')} AS dout
+  FROM aih a
+  LEFT JOIN uf_prefixes r ON r.prefixo = {_prefix_sql('a.munic_res')}
+  LEFT JOIN uf_prefixes m ON m.prefixo = {_prefix_sql('a.munic_mov')})
+SELECT ano_cmpt, mes_cmpt, count(*) AS registros,
+       count(*) FILTER (WHERE NOT res AND mov) AS uf_substituida,
+       count(*) FILTER (WHERE NOT res AND NOT mov) AS sem_uf,
+       count(*) FILTER (WHERE {_clean_sql('diag_princ')} IS NULL) AS sem_cid,
+       count(*) FILTER (WHERE din IS NULL) AS sem_data_internacao,
+       count(*) FILTER (WHERE din IS NULL OR dout IS NULL OR dout < din) AS permanencia_zerada,
+       count(*) FILTER (WHERE val_tot IS NULL) AS valor_zerado
+FROM a GROUP BY 1, 2"""
+
 EVENT_DEMOGRAPHICS_SQL = """
 WITH a AS (
   SELECT n_aih, sexo, uti_mes_to, marca_uti, val_uti,

@@ -30,19 +30,26 @@ def check_identifier(name: str, what: str) -> str:
 class JdbcSource:
     """Connection settings for reading the admissions table from a database.
 
-    The read is split on the billing year, so each task fetches one slice of the
-    table with its own connection and cursor.
+    The read is split by billing month, so each task fetches one month of the table
+    with its own connection and cursor.
     """
 
     url: str
     properties: dict = field(default_factory=dict)
-    partition_column: str = "ano_cmpt"
-    lower_bound: int = 2000
-    upper_bound: int = 2030
-    num_partitions: int = 16
+    first_year: int = 2000
+    last_year: int = 2030
     fetch_size: int = 10_000
 
 
+def billing_slices(first_year: int, last_year: int) -> list[str]:
+    """SQL conditions that each admission meets exactly one of: one per billing month, and one for the rest."""
+    months = [f"ano_cmpt = {year} AND mes_cmpt = {month}"
+              for year in range(first_year, last_year + 1) for month in range(1, 13)]
+    rest = (f"ano_cmpt IS NULL OR mes_cmpt IS NULL OR ano_cmpt < {int(first_year)} OR ano_cmpt > {int(last_year)} "
+            "OR mes_cmpt < 1 OR mes_cmpt > 12")
+    return [*months, rest]
+
+
 def declared_admissions(df: DataFrame) -> DataFrame:
     """Exactly the 42 declared admission columns, in declared order and with declared types."""
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in AIH_FIELDS])
@@ -58,7 +65,7 @@ def scan_admissions(
     """The raw admissions table `schema.table`, with only its 42 declared columns.
 
     Both names must be plain identifiers. With `jdbc` the table is read from the
-    database in parallel slices of the billing year; otherwise `<data_dir>/<table>.parquet`
+    database in parallel, one slice per billing month; otherwise `<data_dir>/<table>.parquet`
     is read. Only the declared columns are requested, so the scan is pruned to them.
     """
     check_identifier(schema, "schema")
@@ -69,10 +76,7 @@ def scan_admissions(
         raw = spark.read.jdbc(
             jdbc.url,
             f"{schema}.{table}",
-            column=jdbc.partition_column,
-            lowerBound=jdbc.lower_bound,
-            upperBound=jdbc.upper_bound,
-            numPartitions=jdbc.num_partitions,
+            predicates=billing_slices(jdbc.first_year, jdbc.last_year),
             properties=props,
         )
     else:

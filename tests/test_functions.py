@@ -79,7 +79,8 @@ def test_decode_keeps_fitting_fields_only(spark):
     log = spark.createDataFrame([(None, p, "t", 0, i, ts) for i, p in enumerate(payloads)], LOG_SCHEMA)
     rows = decode_records(log, ["offset"], ["uf", "idade", "valor_aih"]).orderBy("offset").collect()
     assert [(r.uf, r.idade, r.valor_aih) for r in rows] == [
-        ("SP", 12, 1.5), ("SP", None, None)] + [(None, None, None)] * 5
+        ("SP", 12, 1.5), ("SP", None, None), (None, None, None), (None, None, None), ("S\ufffdP", None, None),
+        (None, None, None), (None, None, None)]
 
 
 @pytest.mark.parametrize("bad", ["2024010", "2024-01-01", "x"])

@@ -17,6 +17,7 @@ CASES = [
     (monthly.monthly_by_diagnosis, monthly.MONTHLY_BY_DIAGNOSIS_SQL),
     (monthly.top_diagnoses_by_state, monthly.TOP_DIAGNOSES_BY_STATE_SQL),
     (monthly.replay_inflation_report, monthly.REPLAY_INFLATION_SQL),
+    (monthly.hospital_mortality_ratio, monthly.HOSPITAL_MORTALITY_SQL),
 ]
 
 

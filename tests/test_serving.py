@@ -14,6 +14,7 @@ CASES = [
     (serving.microbatch_upsert, serving.MICROBATCH_UPSERT_SQL),
     (serving.view_expire, serving.VIEW_EXPIRE_SQL),
     (serving.view_preview, serving.VIEW_PREVIEW_SQL),
+    (serving.serving_preview, serving.SERVING_PREVIEW_SQL),
     (serving.state_month_lookup, serving.STATE_MONTH_LOOKUP_SQL),
     (serving.state_window_lookup, serving.STATE_WINDOW_LOOKUP_SQL),
     (serving.merged_serving, serving.MERGED_SERVING_SQL),

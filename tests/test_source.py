@@ -22,6 +22,8 @@ CASES = [
     (source.event_demographics, source.EVENT_DEMOGRAPHICS_SQL),
     (source.admissions_monthly_from_source, source.ADMISSIONS_MONTHLY_FROM_SOURCE_SQL),
     (source.stable_id, source.STABLE_ID_SQL),
+    (source.interstate_patient_flow, source.INTERSTATE_PATIENT_FLOW_SQL),
+    (source.normalisation_loss_report, source.NORMALISATION_LOSS_SQL),
 ]
 
 

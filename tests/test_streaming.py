@@ -172,3 +172,12 @@ def test_batch_runs_between_consumption_counts(spark, scratch):
         store.run_control.compact()
     rows = {r.tipo_processamento: r.offset_kafka for r in store.control_rows().collect()}
     assert rows == {"batch": None, "speed": 6}
+
+
+def test_micro_batches_write_running_totals(spark, scratch):
+    log_path = os.path.join(scratch, "log")
+    _write_batches(spark, log_path, [[("SP", "00:00:10", 1.0)], [("SP", "00:00:11", 2.0)]])
+    store = ServingStore(spark, os.path.join(scratch, "serving"))
+    _run(spark, log_path, store, os.path.join(scratch, "ckpt"))
+    writes = store.speed_view.writes().where(F.minute("janela_inicio") == 0).orderBy("v")
+    assert [(r.total_internacoes, r.total_valor) for r in writes.collect()] == [(1, 1.0), (2, 3.0)]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from admitlake.functions.codec import decode_payload
+from admitlake.operators.logs import dead_letters
 from admitlake.plans.serving import DEFAULT_LIMIT, select_views
 
 # Made-up payloads, deliberately malformed.
@@ -26,6 +27,22 @@ def test_cost_must_be_a_number(spark, cost):
     assert event is None or (event.uf, event.valor_aih) == ("SP", None)
 
 
+@pytest.mark.parametrize("state", ["12", "true", '{"a":1}', '["SP"]', "null"])
+def test_text_field_must_be_text(spark, state):
+    payload = f'{{"uf":{state},"idade":7,"cnes":"12"}}'
+    table = spark.createDataFrame([(payload,)], "value string").select(F.col("value").cast("binary").alias("value"))
+    event = table.select(decode_payload("value").alias("event")).first().event
+    assert (event.uf, event.idade, event.cnes) == (None, 7, "12")
+
+
+def test_invalid_bytes_are_replaced_but_reported(spark):
+    # Made-up payload with a byte that is no UTF-8.
+    payload = b'{"uf":"S\xff","cid_principal":"A00","valor_aih":1.5}'
+    log = spark.createDataFrame([("t", 0, 0, bytearray(payload))], "topic string, partition int, offset long, value binary")
+    assert log.select(decode_payload("value").alias("event")).first().event.uf == "S\ufffd"
+    assert [r.reason for r in dead_letters(log).collect()] == ["parse_error"]
+
+
 @pytest.mark.parametrize("where", ["'limit'", r"'it\'s limit'", "'x' -- limit 900", "'x' /* limit */"])
 def test_limit_inside_quotes_is_no_limit(spark, where):
     views = {"many": spark.range(700).withColumn("name", F.lit("a"))}
