@@ -29,6 +29,9 @@ TRIGGER_INTERVAL = "1 second"
 # Micro-batches between compactions of a serving table, and rows per file that one writes.
 COMPACT_EVERY = 100
 ROWS_PER_FILE = 1_000_000
+# A micro-batch without records would emit nothing here, yet move the late-row limit on, so that
+# a stopped and restarted query would drop more than an uninterrupted one.
+EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 DECODED_FIELDS = ["uf", "cid_principal", "valor_aih", "obito"]
 CID_VIEW_KEY = [*SPEED_VIEW_KEY, "cid_principal"]
 
@@ -90,11 +93,18 @@ def upsert_batch(table: ServingTable, compact_every: int | None = None,
 
 
 def _start(rows: DataFrame, sink, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
+    """Starts an update-mode query; the query runs on its own copy of the session settings."""
     writer = rows.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    conf = rows.sparkSession.conf
+    previous = conf.get(EMPTY_BATCHES_SETTING)
+    conf.set(EMPTY_BATCHES_SETTING, "false")
+    try:
+        return writer.start()
+    finally:
+        conf.set(EMPTY_BATCHES_SETTING, previous)
 
 
 def start_speed_layer(log_stream: DataFrame, store: ServingStore, checkpoint: str,

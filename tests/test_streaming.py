@@ -135,7 +135,8 @@ def test_latest_start_skips_history_and_dead_letters_stream(spark, scratch, odd_
         stream = read_log_stream(spark, FileLog(log_path), starting="latest", max_per_trigger=1, checkpoint=ckpt)
         speed_layer.run_until_consumed([speed_layer.start_speed_layer(stream, store, ckpt, available_now=True)])
     counted = store.speed_view.current().agg(F.sum("total_internacoes")).first()[0]
-    assert counted == 2 * sum(len(b) for b in BATCHES[2:]) - 2
+    # The late limit of a micro-batch comes from those before the previous one: here there is none yet.
+    assert counted == 2 * sum(len(b) for b in BATCHES[2:])
 
     log = spark.read.parquet(f"{odd_dir}/event_log.parquet")
     odd_log = os.path.join(scratch, "odd-log")
