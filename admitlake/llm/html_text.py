@@ -2,8 +2,9 @@
 
 Every element gets a density: its characters per tag, lowered by the share of characters
 and tags inside links. The element whose children's densities sum highest is the core of the
-article. The lowest density on the way from it up to the body is the threshold: parts beside
-that way which are denser belong to the article too, the others are page furniture.
+article. The article is the element around the core that is marked as one, or else the largest
+one that is mostly plain text. All of it stays but lists of links beside the core. The lowest
+density on the way from the core up to the body is the threshold for parts outside the article.
 
 Elements that say themselves what they are (navigation, forms, adverts, reader comments and
 the like) are taken out before anything is measured.
@@ -43,6 +44,8 @@ FURNITURE_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget complementary contentinfo search".split()
 )
+# Fewer links than this are part of a text, however short it is.
+LEAST_LINKS = 3
 # Tags that an opening tag of the same group ends, as browsers do.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -157,6 +160,33 @@ def parse(html: str) -> tuple[Node, list[tuple[int, str]]]:
     return root, pieces
 
 
+def _is_link_list(node: Node) -> bool:
+    """Several links that hold most of the text; a heading that links to itself is none."""
+    return node.link_tags >= LEAST_LINKS and 2 * node.link_chars > node.chars
+
+
+def _whole_article(way: list[Node]) -> Node:
+    """The element that holds the whole article, from the way between its core and the body."""
+    marked = [n for n in way if n.tag in ("article", "main")]
+    plain = [n for n in way if 2 * n.link_chars <= n.chars]
+    return (marked or plain or way[:1])[-1]
+
+
+def _article_spans(article: Node, way: list[Node]) -> Iterator[tuple[int, int]]:
+    """Runs of text pieces in the article: its whole core, and all beside it but lists of links."""
+    core, around, todo = way[0], set(way), [article]
+    while todo:
+        node = todo.pop()
+        edge = node.first
+        for child in node.children if node is not core else ():
+            if child.tag not in INLINE or child in around:
+                yield edge, child.first
+                edge = child.last
+                if child in around or not _is_link_list(child):
+                    todo.append(child)
+        yield edge, node.last
+
+
 def composite_density(node: Node, page: Node) -> float:
     """Characters per tag, adjusted by the text and tags in links."""
     chars, tags = node.chars, max(node.tags, 1)
@@ -184,8 +214,10 @@ def main_text(html: str | None) -> str:
         node = node.parent
         way.append(node)
     threshold = min(n.density for n in way)
-    spans = [(best.first, best.last)]
-    for inner, outer in zip(way, way[1:]):
+    article = _whole_article(way)
+    spans = list(_article_spans(article, way))
+    outside = way[way.index(article) :]
+    for inner, outer in zip(outside, outside[1:]):
         edge = outer.first
         for child in [*outer.children, None]:
             # Text that stands in the element itself shares the element's density.

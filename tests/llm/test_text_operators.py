@@ -421,3 +421,17 @@ def test_links_lower_the_density(spark):
     links = "".join(f"<li><a href=/{i}>Some other story number {i}</a></li>" for i in range(30))
     page = f"<body><div><ul>{links}</ul></div><div><p>{'The story itself. ' * 9}</p><p>{'It goes on here. ' * 9}</p></div></body>"
     assert html_text.main_text(page).startswith("The story itself.") and "other story" not in html_text.main_text(page)
+
+
+def test_all_sections_of_an_article_stay():
+    long, short = f"<p>{'Long text. ' * 27}</p>" * 20, f"<p>{'Short one. ' * 9}</p>" * 3
+    links = "".join(f"<li><a href=/{i}>Another story {i}</a></li>" for i in range(9))
+    for tag in ("article", "main", "div"):
+        page = f"<{tag}><h1><a href=#>Title</a></h1><section>{long}</section><section>{short}</section><ul>{links}</ul></{tag}>"
+        lines = html_text.main_text(page).split("\n")
+        assert (lines[0], len(lines), lines[-1]) == ("Title", 24, ("Short one. " * 9).strip())
+
+
+def test_heading_beside_the_body_stays():
+    page = f"<article><h1>Title</h1><div class=body>{'<p>' + 'Long text. ' * 27 + '</p>'}</div></article>"
+    assert html_text.main_text(page).startswith("Title\nLong text.")
