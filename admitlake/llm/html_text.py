@@ -7,7 +7,9 @@ one that is mostly plain text. All of it stays but lists of links beside the cor
 density on the way from the core up to the body is the threshold for parts outside the article.
 
 Elements that say themselves what they are (navigation, forms, adverts, reader comments and
-the like) are taken out before anything is measured.
+the like) are taken out before anything is measured. A tag like nav is clear; a form or a class
+name is not, so those elements stay if they hold most of the page's plain text and no element
+beside them is marked as the article.
 """
 
 from __future__ import annotations
@@ -38,12 +40,16 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
     "time tt u var label wbr".split()
 )
-FURNITURE = frozenset("nav header footer aside form button select dialog menu head".split())
+FURNITURE = frozenset("nav header footer aside button select dialog menu head".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu "
     "modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget complementary contentinfo search".split()
 )
+# Class names with one of these words tell how a page is set up (no-sidebar, comments-open), not what an element is.
+STATES = frozenset("no not non has have with without open opened closed enabled disabled hide hidden".split())
+# Page builders call every block a widget, so this counts only as a whole name.
+WHOLE_NAMES = frozenset(["widget"])
 # Fewer links than this are part of a text, however short it is.
 LEAST_LINKS = 3
 # Tags that an opening tag of the same group ends, as browsers do.
@@ -53,32 +59,62 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 class Node:
     """An element with its own and its descendants' text lengths."""
 
-    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "first", "last", "density")
+    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "first", "last", "density", "doubtful")
 
-    def __init__(self, tag: str, parent: Node | None, first: int):
-        self.tag, self.parent, self.children = tag, parent, []
+    def __init__(self, tag: str, parent: Node | None, first: int, doubtful: bool = False):
+        self.tag, self.parent, self.children, self.doubtful = tag, parent, [], doubtful
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.first, self.last, self.density = first, first, 0.0
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in FURNITURE and not (tag == "header" and in_article):
-        return True
-    names = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMED.finditer(attributes)).lower()
-    return not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", names)) if names else False
+def _named_as_furniture(attributes: str) -> bool:
+    """Whether a class, id or role says that the element is no part of the article."""
+    for m in _NAMED.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = set(re.split(r"[_-]+", name))
+            if STATES.isdisjoint(words) and (name in WHOLE_NAMES or not FURNITURE_NAMES.isdisjoint(words - WHOLE_NAMES)):
+                return True
+    return False
+
+
+def _remove_doubtful(root: Node, pieces: list[tuple[int, str]]) -> None:
+    """Takes out forms and elements named as furniture, but none that encloses the article."""
+    page, found, clear = root.chars - root.link_chars, [], [root]
+    for node in clear:
+        clear.extend(child for child in node.children if not child.doubtful)
+    marked = [n for n in clear if n.tag in ("article", "main") and n.chars]
+    todo = [root]
+    while todo:
+        for child in todo.pop().children:
+            small = 2 * (child.chars - child.link_chars) <= page
+            if child.doubtful and (small or any(n.last <= child.first or n.first >= child.last for n in marked)):
+                found.append(child)
+            else:
+                todo.append(child)
+    if page and sum(n.chars - n.link_chars for n in found) == page:
+        return  # Nothing else is there, so the names say nothing.
+    for node in found:
+        node.parent.children.remove(node)
+        pieces[node.first : node.last] = [(block, "") for block, _ in pieces[node.first : node.last]]
+        up = node.parent
+        while up is not None:
+            for name in ("chars", "link_chars", "tags", "link_tags"):
+                setattr(up, name, getattr(up, name) - getattr(node, name))
+            up = up.parent
 
 
 def parse(html: str) -> tuple[Node, list[tuple[int, str]]]:
     """The tree of elements, and the page's text pieces with the number of the block each is in."""
     root = node = Node("body", None, 0)
     pieces: list[tuple[int, str]] = []
-    block, at, links, skipped, articles = 0, 0, 0, 0, 0
+    block, at, links, forms, articles = 0, 0, 0, 0, 0
 
     def close(upto: Node) -> None:
-        nonlocal node, links, articles
+        nonlocal node, links, forms, articles
         while True:
             node.last = len(pieces)
             links -= node.tag == "a"
+            forms -= node.tag == "form"
             articles -= node.tag in ("article", "main")
             up = node.parent
             for name in ("chars", "link_chars", "tags", "link_tags"):
@@ -140,13 +176,15 @@ def parse(html: str) -> tuple[Node, list[tuple[int, str]]]:
                 open_one = nearest(ends, containers) if ends else None
                 if open_one is not None:
                     close(open_one)
-        if _is_furniture(tag, m[4], articles > 0):
+        if tag in FURNITURE and not (tag == "header" and articles):
             if not m[4].endswith("/"):
                 furniture.append(tag)
             continue
-        child = Node(tag, node, len(pieces))
+        doubtful = tag == "form" or (tag == "label" and forms > 0) or _named_as_furniture(m[4])
+        child = Node(tag, node, len(pieces), doubtful)
         child.tags = 1
         links += tag == "a"
+        forms += tag == "form"
         child.link_tags = 1 if links else 0
         articles += tag in ("article", "main")
         node.children.append(child)
@@ -157,6 +195,7 @@ def parse(html: str) -> tuple[Node, list[tuple[int, str]]]:
             close(node)
         close(node)
     root.last = len(pieces)
+    _remove_doubtful(root, pieces)
     return root, pieces
 
 

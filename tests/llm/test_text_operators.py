@@ -435,3 +435,23 @@ def test_all_sections_of_an_article_stay():
 def test_heading_beside_the_body_stays():
     page = f"<article><h1>Title</h1><div class=body>{'<p>' + 'Long text. ' * 27 + '</p>'}</div></article>"
     assert html_text.main_text(page).startswith("Title\nLong text.")
+
+
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<div class='content no-sidebar'>", "<article class='post comments-open'>", "<div class='elementor-widget-container'>",
+        "<div class='content sponsored'>", "<form action=/ method=post>",
+    ],
+)
+def test_names_and_forms_around_an_article_do_not_remove_it(opening):
+    tag = opening[1:].split()[0]
+    fields = "<label>Your name</label><input name=n><select><option>One</select><button>Send</button>" if tag == "form" else ""
+    around = "<div class='cookie-notice'>We use cookies</div><form><input name=q>Search</form>" if tag != "form" else ""
+    page = f"<body>{around}{opening}<h1>Title</h1>{fields}<p>{'Long text. ' * 27}</p><div class=share>Share this</div></{tag}></body>"
+    assert html_text.main_text(page) == "Title\n" + ("Long text. " * 27).strip()
+
+
+def test_blocks_of_a_page_builder_stay():
+    blocks = "".join(f"<div class='elementor-widget-container'><p>Part {i} of the text.</p></div>" for i in range(9))
+    assert html_text.main_text(f"<div>{blocks}</div>").count("\n") == 8
