@@ -5,6 +5,9 @@ words stay. Windows of template words are hash-joined between benchmark and docu
 windows meet, the values behind the placeholders must map consistently: if "12" of the
 question stands as "40" in the document, it must do so everywhere in that occurrence. That
 catches a question asked anew with other values and spares prose that shares a pattern.
+
+Templates say little about short questions and those made of numbers or names. So windows of
+the words as they stand are joined too, which finds every question that is copied word for word.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from admitlake.llm.tables import broadcast_up_to, checkpointed, read_table, row_
 from admitlake.llm.words import WHITE_SPACE, Words, slices, split_words
 
 WINDOW = 8
-# Questions with fewer template words than this can't be told from chance and are not looked for.
+# Questions with fewer template words than this can't be told from chance and are only looked for as they stand.
 LEAST_WORDS = 5
 # A window counts if at least this share of its words are no placeholders.
 LITERAL_SHARE = 0.5
@@ -88,8 +91,25 @@ def template_windows(texts: pa.Array, n: int, wanted: np.ndarray | None = None)
     }
 
 
-def _windows_of(df: DataFrame, n: int, wanted: np.ndarray | None = None) -> DataFrame:
+def verbatim_windows(texts: pa.Array, n: int, wanted: np.ndarray | None = None) -> dict[str, pa.Array]:
+    """Every window of `n` words as they stand but for case and punctuation; like `template_windows`, without values."""
+    words = split_words(texts, _SEPARATORS, _LOWER)
+    first, hashes = words.ngrams(n)
+    if wanted is not None:
+        use = marked(wanted, hashes)
+        first, hashes = first[use], hashes[use]
+    begins = np.searchsorted(words.row, np.arange(len(texts)))
+    return {
+        "row": pa.array(words.row[first], pa.int64()),
+        "at": pa.array(first - begins[words.row[first]], pa.int64()),
+        "window": pa.array(hashes.view(np.int64)),
+        "slots": pa.array([[]] * len(first), pa.list_(pa.int64())),
+    }
+
+
+def _windows_of(df: DataFrame, n: int, verbatim: bool, wanted: np.ndarray | None = None) -> DataFrame:
     """Windows of the column `text`, beside the other columns."""
+    windows = verbatim_windows if verbatim else template_windows
     keys = [c for c in df.columns if c != "text"]
     schema = df.select(*keys).schema.add("at", "long").add("window", "long").add("slots", T.ArrayType(T.LongType()))
 
@@ -97,7 +117,7 @@ def _windows_of(df: DataFrame, n: int, wanted: np.ndarray | None = None) -> Data
         for batch in batches:
             texts = batch.column("text")
             for a, b in slices(texts):
-                found = template_windows(texts.slice(a, b - a), n, wanted)
+                found = windows(texts.slice(a, b - a), n, wanted)
                 rows = pa.array(found["row"].to_numpy() + a)
                 columns = [batch.column(k).take(rows) for k in keys]
                 yield pa.RecordBatch.from_arrays([*columns, found["at"], found["window"], found["slots"]], [*keys, "at", "window", "slots"])
@@ -110,17 +130,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Reads doc_id and text, item_id and text. Returns doc_id, text_hash (doc_id may repeat),
     item_id, coverage (share of the item's windows) and `changed`, true if values behind
-    placeholders differ from the benchmark's. Null and empty texts hold nothing; items of
-    fewer than 5 words are not looked for; shorter ones than a window are matched whole.
+    placeholders differ from the benchmark's. Null and empty texts hold nothing; items shorter
+    than a window are matched whole. Items of fewer than 5 template words are found only as they
+    stand, in every text that has their words in a row.
     """
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sizes = _item_sizes(items)
     found = None
-    for n in sorted(r.n for r in sizes.select("n").distinct().collect()):
-        own = checkpointed(_windows_of(items.join(sizes.where(F.col("n") == n), "item_id", "left_semi"), n))
+    for verbatim, n in sorted(sizes.select("verbatim", "n").distinct().collect()):
+        of_size = sizes.where((F.col("n") == n) & (F.col("verbatim") == verbatim))
+        own = checkpointed(_windows_of(items.join(of_size, "item_id", "left_semi"), n, verbatim))
         totals = own.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-        met = _windows_of(texts, n, bit_table(own.select(F.col("window").alias("hash")))).join(
+        met = _windows_of(texts, n, verbatim, bit_table(own.select(F.col("window").alias("hash")))).join(
             own.select("item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")), "window"
         )
         # One occurrence keeps its distance between position in the document and in the item.
@@ -143,20 +165,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = leaks if found is None else found.unionByName(leaks)
     if found is None:
         return texts.limit(0).select("doc_id", "text_hash", F.lit(0).alias("item_id"), F.lit(0.0).alias("coverage"), F.lit(False).alias("changed"))
-    return found
+    return found.groupBy("doc_id", "text_hash", "item_id").agg(F.max("coverage").alias("coverage"), F.max("changed").alias("changed"))
 
 
 def _item_sizes(items: DataFrame) -> DataFrame:
-    """The window length for each item that is long enough: WINDOW, or all words of a shorter one."""
+    """The window length for each item, in words as they stand and in template words: WINDOW, or all of a shorter item."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = template(batch.column("text"))[0]
-            n = np.minimum(np.bincount(words.row, minlength=len(batch)), WINDOW)
-            yield pa.RecordBatch.from_arrays([batch.column("item_id"), pa.array(n, pa.int64())], ["item_id", "n"])
+            texts = batch.column("text")
+            for words, least in ((split_words(texts, _SEPARATORS, _LOWER), 1), (template(texts)[0], LEAST_WORDS)):
+                n = np.minimum(np.bincount(words.row, minlength=len(batch)), WINDOW)
+                long = np.flatnonzero(n >= least)
+                columns = [batch.column("item_id").take(pa.array(long)), pa.array(n[long], pa.int64()), pa.array(np.full(len(long), least == 1))]
+                yield pa.RecordBatch.from_arrays(columns, ["item_id", "n", "verbatim"])
 
-    sizes = items.mapInArrow(measure, items.select("item_id").schema.add("n", "long"))
-    return checkpointed(sizes.where(F.col("n") >= LEAST_WORDS))
+    return checkpointed(items.mapInArrow(measure, items.select("item_id").schema.add("n", "long").add("verbatim", "boolean")))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -276,6 +276,19 @@ def test_slots_must_map_consistently():
     assert len(set(one[0])) == 1 and len(set(two[0])) == 2
 
 
+def test_verbatim_copies_are_always_found(spark):
+    """Questions of numbers, in capitals, in title case, and very short ones."""
+    items = [
+        (1, "Compute 12 + 30 + 45 - 7 * 3"), (2, "WHICH RIVER FLOWS THROUGH THE OLD TOWN OF ULM AND ENDS IN THE SEA"),
+        (3, "The Longest River That Flows Through Old Towns"), (4, "What is 7 * 8?"), (5, ""), (6, None),
+    ]
+    docs = [(i, f"Some text before: {t} and some after") for i, t in items[:4]] + [(9, "Some text before and some after"), (10, None)]
+    table, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert sorted(tuple(r)[::2] for r in decontamination.find_leaks(table, benchmark).select("doc_id", "coverage", "item_id").collect()) == [
+        (i, i) for i in range(1, 5)
+    ]
+
+
 # Conversations
 
 
