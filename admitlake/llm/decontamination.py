@@ -1,7 +1,7 @@
 """Finds benchmark questions in documents, also with changed numbers, names and units.
 
 Texts are read as templates: numbers, names and units become typed placeholders, all other
-words stay. Windows of template words are hash-joined between benchmark and documents. Where
+words stay. A value of several words, such as 1,200 or New York, is one placeholder. Windows of template words are hash-joined between benchmark and documents. Where
 windows meet, the values behind the placeholders must map consistently: if "12" of the
 question stands as "40" in the document, it must do so everywhere in that occurrence. That
 catches a question asked anew with other values and spares prose that shares a pattern.
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from admitlake.llm.bits import bit_table, marked
 from admitlake.llm.tables import broadcast_up_to, checkpointed, read_table, row_and, with_results
-from admitlake.llm.words import WHITE_SPACE, Words, slices, split_words
+from admitlake.llm.words import WHITE_SPACE, Words, run_hashes, slices, split_words
 
 WINDOW = 8
 # Questions with fewer template words than this can't be told from chance and are only looked for as they stand.
@@ -43,6 +43,7 @@ UNITS = (
 ).split()
 
 _PUNCTUATION = np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", dtype=np.uint8)
+_POINTS = np.frombuffer(b".,", dtype=np.uint8)
 _SEPARATORS = WHITE_SPACE.copy()
 _SEPARATORS[_PUNCTUATION] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -52,7 +53,7 @@ _PLACEHOLDERS = np.array([0, 0x1111111111111111, 0x2222222222222222, 0x333333333
 
 
 def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Template words of all rows, each word's kind (0 for a literal) and its own hash."""
+    """Template words of all rows, each word's kind (0 for a literal) and the hash of its value."""
     words = split_words(texts, _SEPARATORS, _LOWER)
     if not len(words.row):
         return words, np.zeros(0, dtype=np.int64), words.hash
@@ -64,9 +65,17 @@ def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     before = np.concatenate([[0], words.end[:-1]])
     opens = (ends[start] > ends[before]) | np.concatenate([[True], words.row[1:] != words.row[:-1]])
     kind = np.where((first >= 48) & (first <= 57), NUMBER, np.where(upper & ~opens, NAME, 0))
-    after_number = np.concatenate([[False], (kind[:-1] == NUMBER) & (words.row[1:] == words.row[:-1])])
+    same_row = words.row[1:] == words.row[:-1]
+    after_number = np.concatenate([[False], (kind[:-1] == NUMBER) & same_row])
     kind[after_number & np.isin(words.hash, _UNIT_HASHES)] = UNIT
-    return replace(words, hash=np.where(kind > 0, _PLACEHOLDERS[kind], words.hash)), kind, words.hash
+    # Digits around a point or comma are one number, and names in a row one name.
+    joint = (words.start[1:] == words.end[:-1] + 1) & np.isin(data[np.minimum(words.end[:-1], len(data) - 1)], _POINTS)
+    more = same_row & (kind[1:] == kind[:-1]) & ((kind[1:] == NAME) | ((kind[1:] == NUMBER) & joint))
+    begin = np.flatnonzero(np.concatenate([[True], ~more]))
+    end = np.append(begin[1:], len(kind))
+    kind, value = kind[begin], run_hashes(words.hash, begin, end)
+    hashes = np.where(kind > 0, _PLACEHOLDERS[kind], words.hash[begin])
+    return replace(words, row=words.row[begin], start=start[begin], end=words.end[end - 1], hash=hashes), kind, value
 
 
 def template_windows(texts: pa.Array, n: int, wanted: np.ndarray | None = None) -> dict[str, pa.Array]:

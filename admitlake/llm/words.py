@@ -56,6 +56,11 @@ def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
     return mix((sums[ends] - sums[starts]) * _power_run(inverse, len(values) + 1)[starts])
 
 
+def run_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of each run of words [first, end), given the hashes of all words."""
+    return _run_hashes(hashes, first, end, _WORD_BASE)
+
+
 @dataclass
 class Words:
     """The words of a run of rows: row index, byte span in `data` and hash of each, in text order."""
@@ -71,7 +76,7 @@ class Words:
         if len(self.row) < n:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
         first = np.flatnonzero(self.row[: len(self.row) - n + 1] == self.row[n - 1 :])
-        return first, _run_hashes(self.hash, first, first + n, _WORD_BASE)
+        return first, run_hashes(self.hash, first, first + n)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

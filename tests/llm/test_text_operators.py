@@ -267,6 +267,14 @@ def test_question_with_other_values_is_found(spark):
     assert decontamination.remove_leaks(table.limit(0), items).count() == 0
 
 
+def test_values_may_change_their_number_of_words(spark):
+    item = "the farmer has a field of 12 square parts and sells every one for 40 coins to people from Rome each year"
+    other = "the farmer has a field of 3.5 square parts and sells every one for 1,200 coins to people from New York each year"
+    table = spark.createDataFrame([(1, other)], "doc_id long, text string")
+    found = decontamination.find_leaks(table, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert [(r.item_id, r.coverage, r.changed) for r in found] == [(9, 1.0, True)]
+
+
 def test_slots_must_map_consistently():
     """One value of the question can't stand for two in the same occurrence."""
     texts = pa.array(["give 3 apples and take 3 pears from the old box", "give 7 apples and take 8 pears from the old box"])
