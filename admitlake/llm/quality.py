@@ -4,8 +4,9 @@ A fixed cutoff that suits news text throws away code or tables. Here every measu
 (symbols per word, letters per word, repeated lines) is summarised by a mergeable quantile
 sketch per language and source. The upper fence of a measure lies well outside the middle
 half of its group, so a clean group loses nothing and a group with junk loses the junk. The
-sketches of small groups are merged into those of their language, and these into one of the
-whole corpus, so a fence never rests on a few documents.
+middle half is taken from the median and the lower quartile, which junk doesn't move until it is
+half of the group. The fewer documents a group has, the more its fence leans on that of its
+language, and this on that of the whole corpus, so a fence never rests on a few documents.
 
 Everything runs as DataFrame functions in the JVM.
 """
@@ -25,7 +26,8 @@ BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 MEASURES = {"n_symbols": 0.15, "word_chars": 4.0, "n_dup_lines": 0.05}
 # A fence lies this many times the width of the middle half above it.
 FENCE = 4.0
-MIN_GROUP = 200
+# The fence of a group of this many documents counts as much as that of the level above it.
+EVEN_GROUP = 10
 SKETCH_SIZE = 800
 MAX_BROADCAST_GROUPS = 200_000
 
@@ -88,12 +90,17 @@ def group_fences(counted: DataFrame) -> DataFrame:
     def merged(*keys: str) -> DataFrame:
         return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
 
-    def fences(level: str) -> Column:
-        def fence(name: str, least: float) -> Column:
-            low, high = (F.kll_sketch_get_quantile_double(F.col(f"{level}.{name}"), F.lit(q)) for q in (0.25, 0.75))
-            return (high + F.greatest(FENCE * (high - low), F.lit(least))).alias(name)
+    def fence(name: str, least: float) -> Column:
+        def own(level: str) -> Column:
+            low, median = (F.kll_sketch_get_quantile_double(F.col(f"{level}.{name}"), F.lit(q)) for q in (0.25, 0.5))
+            return median + (median - low) + F.greatest(2 * FENCE * (median - low), F.lit(least))
 
-        return F.struct(*[fence(name, least) for name, least in MEASURES.items()])
+        def blended(level: str, above: Column) -> Column:
+            n = F.col(f"{level}.n").cast("double")
+            weight = n * n / (n * n + EVEN_GROUP**2)
+            return weight * own(level) + (1 - weight) * above
+
+        return blended("own", blended("language", own("corpus"))).alias(name)
 
     whole = merged().select(F.struct("*").alias("corpus"))
     by_lang = merged("lang").select(F.col("lang").alias("of_lang"), F.struct("n", *MEASURES).alias("language"))
@@ -104,10 +111,7 @@ def group_fences(counted: DataFrame) -> DataFrame:
         .select(
             "lang",
             "source",
-            F.when(F.col("own.n") >= MIN_GROUP, fences("own"))
-            .when(F.col("language.n") >= MIN_GROUP, fences("language"))
-            .otherwise(fences("corpus"))
-            .alias("fence"),
+            F.struct(*[fence(name, least) for name, least in MEASURES.items()]).alias("fence"),
         )
     )
 

@@ -211,6 +211,17 @@ def test_quality_fences_follow_the_source(spark):
     assert {r.doc_id for r in got if not r.kept} == {i for i in range(600) if i % 40 == 1}
 
 
+def test_quality_fences_hold_with_much_junk_and_in_small_sources(spark):
+    """Junk in 30 % of a source doesn't move its fence, and a small source of code keeps its texts."""
+    rows = []
+    for i in range(660):
+        source = "code" if i >= 600 else "web" if i % 2 else "news"
+        signs = source == "code" or (source == "web" and i % 20 < 6)
+        rows.append((i, " ".join(w + ("$" if signs and k % 2 else "") for k, w in enumerate(prose(i, 60))), "en", source, 0))
+    got = quality.judge_quality(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id for r in got if not r.kept} == {i for i in range(600) if i % 2 and i % 20 < 6}
+
+
 # Repeated passages
 
 
