@@ -76,7 +76,7 @@ def _anchored(texts: DataFrame) -> DataFrame:
                     ["doc", "part", "anchor", "at", "n"],
                 )
 
-    return texts.mapInArrow(find, "doc long, part int, anchor long, at int, n int")
+    return texts.mapInArrow(find, "doc long, part long, anchor long, at int, n int")
 
 
 def _regions(texts: DataFrame) -> DataFrame:
@@ -96,11 +96,11 @@ def _regions(texts: DataFrame) -> DataFrame:
                         last = [leader, at, n]
                         rows.append((doc, part, words, last))
             columns = zip(*((*r[0], doc, part, r[1], r[2], " ".join(words[r[1] : r[1] + r[2] + WINDOW - 1])) for doc, part, words, r in rows))
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string()]
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    return texts.mapInArrow(cut, "lead_doc long, lead_part int, doc long, part int, at int, n int, words string")
+    return texts.mapInArrow(cut, "lead_doc long, lead_part long, doc long, part long, at int, n int, words string")
 
 
 def _confirmed(regions: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def _confirmed(regions: DataFrame) -> DataFrame:
                 shift = pa.array((first - begins).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *columns, shift], ["window", "doc", "part", "at", "shift"])
 
-    each = regions.select("doc", "part", "at", "words").mapInArrow(windows, "window long, doc long, part int, at int, shift int")
+    each = regions.select("doc", "part", "at", "words").mapInArrow(windows, "window long, doc long, part long, at int, shift int")
     return (
         each.groupBy("window")
         .agg(F.min(F.struct("doc", "part", "at", "shift")).alias("first"), F.count(F.lit(1)).alias("times"))
@@ -182,10 +182,10 @@ def _repeats(regions: DataFrame) -> DataFrame:
                         last = [*place, start, start + WINDOW]
                         found.append(last)
             if found:
-                types = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+                types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], ["doc", "part", "start", "end"])
 
-    return together.mapInArrow(stream, "doc long, part int, start int, end int")
+    return together.mapInArrow(stream, "doc long, part long, start int, end int")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -196,7 +196,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     results. A null or empty text has no words, an empty table stays empty, and input columns
     of the added names are replaced.
     """
-    doc, part = F.coalesce("doc_id", F.lit(-(2**63))).cast("long"), F.hash("text")
+    doc, part = F.coalesce("doc_id", F.lit(-(2**63))).cast("long"), F.xxhash64("text")
     texts = docs.select(doc.alias("doc"), part.alias("part"), F.coalesce("text", F.lit("")).alias("text"))
     filed = _anchored(texts)
     leaders = filed.groupBy("anchor").agg(F.min(F.struct("doc", "part")).alias("lead"), F.count(F.lit(1)).alias("times"))

@@ -259,6 +259,14 @@ def test_repeats_in_odd_rows(odd):
     assert passages.remove_repeats(odd.limit(0)).count() == 0
 
 
+def test_texts_of_one_id_with_equal_short_hashes_stay_apart(spark):
+    """The 32-bit hashes of these two texts are equal."""
+    shared = " ".join(f"w{i}" for i in range(30))
+    table = spark.createDataFrame([(None, f"one two three {shared} 95369"), (None, f"{shared} 141158")], "doc_id long, text string")
+    assert table.select(F.hash("text")).distinct().count() == 1
+    assert sorted(r.n_removed for r in passages.remove_repeats(table).collect()) == [0, 30]
+
+
 # Benchmark questions
 
 
