@@ -40,21 +40,34 @@ news daily-post weather library university school museum history science health
 maps trains music theatre film sport football forum thewriter weekly docs software project wiki encyclopedia dictionary law
 court economy bank insurance farmer old-town well-being north-shore open-data nature ocean mountain energy housing jobs
 charity church art photos chess math language poems interviews magazine letters events radio archive winter-tours freedom
-trackers-guild adelaide essex farmhouse cheapside better-homes windmill thonish therand ithone ornthe tiona edther
-antion ouring shenti reedge weranda kelmond brisola tarvenne ostrelle quimper
+trackers-guild adelaide essex farmhouse cheapside better-homes windmill smith garcia mueller rossi dubois
+hamburg sevilla torino bristol dublin kowalski andersen lindberg moreau fischer
 """.split()
-# Every host comes with the same forms of address, so that only its name tells the labels apart.
+# Every host comes with the same ordinary addresses, so that only its name tells the labels apart.
 URL_FORMS = [
     f"https://{before}{{}}.example.{after}"
     for before in ("", "www.", "m.", "blog.")
     for after in ("com/en/1204", "org/fr/88.html", "net/de/5120/", "com/es/7")
 ]
-# An address without a rule is blocked if the model gives it more than this chance of being junk.
-BLOCK_ABOVE = 0.4
+# Paths on ordinary hosts: the first kind makes the address junk, the second doesn't.
+BLOCKED_PATHS = """
+free-porn/videos porn/casino casino/bonus online-casino/slots poker/free-chips sports-betting/bets xxx/live-cam sex/chat
+adult/dating buy-viagra cheap-pills/order pharmacy/viagra.html payday-loans/apply free-spins/jackpot replica-watches/cheap
+keygen/crack-download ads/click/banner spam/backlinks win-money/now slots/jackpot.html adult-video/free cheap-meds/online
+""".split()
+ALLOWED_PATHS = """
+news/town-council about/contact wiki/history products/garden-chairs docs/install.html blog/travel-notes science/physics/light
+recipes/apple-cake events/summer-concert forum/topic/questions library/books/new sport/football/results health/sleep
+jobs/teacher.html museum/opening-hours category/music/jazz articles/river-walk support/download school/lessons archive/letters
+weather/tomorrow shop/shoes
+""".split()
+# An address without a rule is blocked if the model gives it more than this chance of being junk. Of labelled
+# addresses left out of training, a cut of 0.2 blocks over a tenth of the ordinary ones.
+BLOCK_ABOVE = 0.3
 # Share of addresses that are taken to be junk where the name says nothing.
 BLOCKED_SHARE = 0.1
 GRAM_SIZES = (3, 4, 5)
-FEATURES = 1 << 14
+FEATURES = 1 << 17
 # Training sees at most this many labelled addresses, chosen by a hash of the address.
 MAX_TRAINING_ROWS = 20_000
 
@@ -117,9 +130,13 @@ def train_url_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> P
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The labelled hosts kept here as a table of addresses for `train_url_model`."""
+    """The labelled hosts and paths kept here as a table of addresses for `train_url_model`."""
     hosts = [(h, True) for h in BLOCKED_HOSTS] + [(h, False) for h in ALLOWED_HOSTS]
-    return spark.createDataFrame([(form.format(h), b) for h, b in hosts for form in URL_FORMS], "url string, blocked boolean")
+    paths = [(p, True) for p in BLOCKED_PATHS] + [(p, False) for p in ALLOWED_PATHS] + hosts
+    rows = [(form.format(h), b) for h, b in hosts for form in URL_FORMS]
+    # Names of hosts are paths too. Each path stands on every fourth ordinary host.
+    rows += [(f"https://{h}.example.org/{p}", b) for i, (p, b) in enumerate(paths) for h in ALLOWED_HOSTS[i % 4 :: 4]]
+    return spark.createDataFrame(rows, "url string, blocked boolean")
 
 
 def filter_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame) -> DataFrame:

@@ -91,6 +91,12 @@ def test_url_model_on_held_out_hosts(spark):
     assert ranked > 0.8 and np.mean(np.array(scores[False]) > urls.BLOCK_ABOVE) < 0.1
 
 
+def test_junk_paths_on_ordinary_hosts_are_blocked(spark):
+    pages = ["https://example.org/free-porn/casino", "https://example.org/history/of-the-town"]
+    got = urls.filter_urls(spark.createDataFrame([(p,) for p in pages], "url string"), {}, urls.labelled_urls(spark))
+    assert {r.url: r.verdict for r in got.collect()} == dict(zip(pages, ["block", "allow"]))
+
+
 def test_url_model_needs_two_labels(spark):
     one_label = spark.createDataFrame([("http://a.b/c", True), ("http://d.e/f", None)], "url string, blocked boolean")
     got = urls.filter_urls(spark.createDataFrame([("http://x.y/",)], "url string"), {}, one_label).first()
