@@ -4,7 +4,8 @@ One run reads the whole master dataset with the fixed event schema, groups it by
 state and admission month, and upserts:
 
 * `batch_view`: the keyed groups with `processado_em` and `versao_batch`;
-* `merged_view`: the same measures marked `fonte = 'batch'`;
+* `merged_view`: the same measures marked `fonte = 'batch'`, in place of the months and log
+  records that the run covers (see `merged`);
 * `controle_processamento`: the `batch` row, with status, time and counts.
 
 Groups whose state, year or month is null cannot be keyed; they are set aside and
@@ -19,23 +20,25 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admitlake.operators import rollups
+from admitlake.plans import merged
 from admitlake.plans.incremental import incremental_rollup, partials_table
 from admitlake.schemas import (
     BATCH_VIEW_KEY,
     BATCH_VIEW_SCHEMA,
-    MERGED_VIEW_KEY,
-    MERGED_VIEW_SCHEMA,
+    MERGED_PARTS_KEY,
+    MERGED_PARTS_SCHEMA,
     MONTHLY_METRICS,
     RUN_CONTROL_KEY,
     RUN_CONTROL_SCHEMA,
     SPEED_VIEW_KEY,
     SPEED_VIEW_SCHEMA,
 )
+from admitlake.sources.eventlog import FileLog, KafkaLog
 from admitlake.sources.master import scan_master
 from admitlake.sources.serving import ServingTable
 
@@ -75,8 +78,14 @@ class ServingStore:
         return self._table("speed_view", stored, SPEED_VIEW_KEY)
 
     @property
-    def merged_view(self) -> ServingTable:
-        return self._table("merged_view", MERGED_VIEW_SCHEMA, MERGED_VIEW_KEY)
+    def merged_parts(self) -> ServingTable:
+        """The sums that `merged.merged_view` adds up."""
+        return self._table("merged_view", MERGED_PARTS_SCHEMA, MERGED_PARTS_KEY)
+
+    @property
+    def batch_parts(self) -> ServingTable:
+        """The months of each batch run and what it covers of the log, for the merged view to take over."""
+        return self._table("merged_view_batch", MERGED_PARTS_SCHEMA, MERGED_PARTS_KEY)
 
     @property
     def run_control(self) -> ServingTable:
@@ -133,18 +142,22 @@ def batch_control_row(spark: SparkSession, records: int, groups: int, run_time:
 
 def run_batch_layer(
     spark: SparkSession,
-    master_path: str,
+    master_path: str | list[str],
     store: ServingStore,
     master_format: str = "parquet",
     run_time: datetime | None = None,
     with_breakdowns: bool = False,
     incremental: bool = False,
+    log_source: FileLog | KafkaLog | None = None,
+    covered: DataFrame | None = None,
 ) -> BatchRunReport | None:
     """Recomputes the monthly measures from the whole master dataset and upserts the serving tables.
 
     With `incremental`, the master dataset must be partitioned by archive date; the
     measures are then kept as per-day partials in the store and only the days that
-    can still change are read (breakdowns are not kept incrementally). Returns the
+    can still change are read (breakdowns are not kept incrementally). Where a stream
+    keeps the merged view current, `log_source` is its log and `covered` has topic,
+    partition and committed_offset, up to which the master dataset holds it. Returns the
     run report, or None when the master dataset is missing or empty (nothing is
     written then and the control table is untouched).
     """
@@ -160,26 +173,32 @@ def run_batch_layer(
     # group and breakdown value) is checkpointed and every write below reads it.
     if incremental:
         table = partials_table(spark, f"{store.root.rstrip('/')}/monthly_partials")
-        rollup = incremental_rollup(spark, master_path, table, version, master_format).checkpoint(eager=True)
+        rollup = incremental_rollup(spark, master_path, table, version, master_format)
     elif with_breakdowns:
         rollup = rollups.breakdowns_from_sets(rollups.monthly_grouping_sets(master).checkpoint(eager=True))
     else:
-        rollup = rollups.monthly_rollup(master).checkpoint(eager=True)
-    keyed = rollups.keyed_groups(rollup)
-    counts = rollup.agg(
+        rollup = rollups.monthly_rollup(master)
+    # Counted while the rows are computed, without a job of its own.
+    counts = Observation()
+    rollup = rollup.observe(
+        counts,
         F.coalesce(F.sum("total_internacoes"), F.lit(0)).alias("records"),
         F.count(F.lit(1)).alias("groups"),
         F.count_if(~rollups.has_full_key()).alias("null_groups"),
-    ).first()
-    report = BatchRunReport(int(counts["records"]), int(counts["groups"]), int(counts["null_groups"]), run_time)
+    ).checkpoint(eager=True)
+    found = counts.get
+    report = BatchRunReport(int(found["records"]), int(found["groups"]), int(found["null_groups"]), run_time)
+    keyed = rollups.keyed_groups(rollup)
     if report.null_key_groups:
         log.warning("%d monthly groups have a null state, year or month and were set aside",
                     report.null_key_groups)
     rows = batch_view_rows(keyed, run_time)
     store.batch_view.upsert(rows, version)
-    store.merged_view.upsert(merged_from_batch(rows, run_time), version)
+    store.batch_parts.replace(merged.stamped(merged.batch_parts(rollup, covered)), version)
+    # While the stream is behind this run, it takes the run over itself when it gets there.
+    merged.take_over(store.merged_parts, store.batch_parts, log_source)
     store.run_control.upsert(batch_control_row(spark, report.records_read, report.groups, run_time), version)
-    for table in (store.batch_view, store.merged_view, store.run_control):
+    for table in (store.batch_view, store.run_control):
         if len(table.committed_versions()) > COMPACT_AFTER_VERSIONS:
             table.compact()
     return report

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from admitlake.operators import logs, rollups
-from admitlake.plans import batch_layer
+from admitlake.plans import batch_layer, merged
 from admitlake.plans.batch_layer import ServingStore, run_batch_layer, seed
 from admitlake.runtime import work_dir
 from admitlake.schemas import BATCH_VIEW_KEY, MONTHLY_METRICS, SPEED_VIEW_KEY, SPEED_VIEW_TTL_SECONDS
@@ -100,7 +100,7 @@ def merged_view_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged view after a batch run: every keyed monthly group marked as coming from the batch layer."""
     store = new_store(spark, data_dir)
     run_batch_layer(spark, _master_path(data_dir), store)
-    return store.merged_view.current()
+    return merged.merged_view(store.merged_parts)
 
 
 def batch_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

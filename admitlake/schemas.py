@@ -167,6 +167,24 @@ MERGED_VIEW_SCHEMA = T.StructType(
     ]
 )
 
+# The merged view as it is stored: sums that add up, per log partition, and how far in it they go.
+MERGED_PARTS_KEY = [*MERGED_VIEW_KEY, "topic", "partition"]
+MERGED_PARTS_SCHEMA = T.StructType(
+    [
+        *MERGED_VIEW_SCHEMA.fields[:4],
+        T.StructField("topic", T.StringType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("last_offset", T.LongType(), True),
+        T.StructField("n", T.LongType(), True),
+        T.StructField("deaths", T.LongType(), True),
+        T.StructField("valor_sum", T.DoubleType(), True),
+        T.StructField("valor_n", T.LongType(), True),
+        T.StructField("dias_sum", T.DoubleType(), True),
+        T.StructField("dias_n", T.LongType(), True),
+        T.StructField("atualizado_em", T.TimestampType(), True),
+    ]
+)
+
 RUN_CONTROL_KEY = ["tipo_processamento"]
 RUN_CONTROL_SCHEMA = T.StructType(
     [

@@ -119,6 +119,14 @@ def read_file_log(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def read_log(spark: SparkSession, source: FileLog | KafkaLog) -> DataFrame:
+    """All records that the log holds now, read as a batch."""
+    if isinstance(source, FileLog):
+        return read_file_log(spark, source.path)
+    options = {"kafka.bootstrap.servers": source.bootstrap_servers, "subscribe": source.topic, **source.options}
+    return spark.read.format("kafka").options(**options).load().select(*LOG_SCHEMA.names)
+
+
 def read_log_stream(spark: SparkSession, source: FileLog | KafkaLog, starting: str = "earliest",
                     max_per_trigger: int | None = None, glob: str | None = None,
                     checkpoint: str | None = None) -> DataFrame:

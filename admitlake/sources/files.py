@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with `*` in it."""
+    fs, hpattern = _fs_and_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hpattern) or []]
+
+
 def kept_text(spark: SparkSession, path: str, first: Callable[[], str]) -> str:
     """The text kept at `path`; where there is none yet, `first()` gives it and it is kept from then on."""
     fs, hpath = _fs_and_path(spark, path)
@@ -37,10 +43,3 @@ def kept_text(spark: SparkSession, path: str, first: Callable[[], str]) -> str:
         out.close()
         fs.rename(draft, hpath)
     return spark.read.text(path, wholetext=True).first()[0]
-
-
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Creates an empty file at `path` (creating parent folders), overwriting nothing."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        fs.create(hpath, False).close()

@@ -1,40 +1,33 @@
 """Keyed serving tables on files, where a write replaces the rows with the same key.
 
-A serving table lives in one folder:
-
-* `data/v=<version>/try=<id>/` holds the rows of each attempt to write a version (a batch
-  run or a micro-batch), never rewritten; the version is read back as a partition column;
-* `_commits/<group>/v=<version>,try=<id>` is one empty marker file per committed version,
-  created after that attempt succeeded; markers are grouped by version range, so
-  a read lists only the groups at or after the latest base;
-* `base/b=<version>/try=<id>/` holds a compaction: the whole table as of that version.
-  Readers start from the latest committed base and open only the versions after it, so the
-  work of a read stays bounded however many micro-batches have been applied. Versions below
-  the latest base are no longer read and can be removed by a retention policy.
-
-Reading the table keeps committed versions only and, per key, the row of the
-latest version (`max_by`, combined on the map side). A write of a version that is
-already committed is skipped, so retried batches change nothing; a write that
-failed before its commit leaves rows no reader sees. Keys absent from a write
-keep their rows; columns a write omits keep their values.
+Every write is a new folder of Parquet files with a version number (a batch run or a
+micro-batch), and readers take the latest version of each key. A write counts once Spark has
+finished it, so a failed one is never read, and one that is tried again after it succeeded
+changes nothing. An ordinary job (`compact`) writes the current rows as one whole table, from
+which later reads start; older folders are then no longer read and can be removed.
+
+Rows lie in key order and in small pages, so a read of a few keys skips the rest of a file.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admitlake.sources.files import create_marker, list_names
+from admitlake.sources.files import find, list_names
 
 VERSION = "v"
-MARKER_PREFIX = "v="
-BASE_PREFIX = "b="
-# Versions per marker group folder.
-MARKER_GROUP = 10_000
+WHOLE = "whole"
+# Versions per folder, which bounds what a read has to list.
+BLOCK = 100
+# Rows per page of a file: what a lookup reads at least.
+PAGE_ROWS = 100
 
 
 @dataclass
@@ -44,90 +37,66 @@ class ServingTable:
     schema: T.StructType
     key: list[str]
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.path.rstrip('/')}/data"
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.path.rstrip('/')}/_commits"
-
     @property
     def columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
-
-    @property
-    def base_path(self) -> str:
-        return f"{self.path.rstrip('/')}/base"
-
-    def _group_path(self, version: int) -> str:
-        return f"{self.commits_path}/{int(version) // MARKER_GROUP:020d}"
+        return self.schema.names
 
-    def _markers(self, folder: str, prefix: str) -> dict[int, str]:
-        """Committed versions of a marker folder with the data folder of each one's successful attempt."""
-        names = sorted(n for n in list_names(self.spark, folder) if n.startswith(prefix))
-        return {int(n[len(prefix):].split(",")[0]): n.replace(",", "/") for n in reversed(names)}
+    def _finished(self, block: object, version: object = "*") -> dict[int, str]:
+        """Versions in a block that were written to the end, each with the folder of its last write."""
+        done = sorted(find(self.spark, f"{self.path}/block={block}/{VERSION}={version}/try=*/_SUCCESS"))
+        folders = [path.rsplit("/", 1)[0] for path in done]
+        return {int(folder.split(f"/{VERSION}=")[-1].split("/")[0]): folder for folder in folders}
 
     def is_committed(self, version: int) -> bool:
-        """Whether `version` was committed (one file-system listing)."""
-        return int(version) in self._markers(self._group_path(version), MARKER_PREFIX)
+        return bool(self._finished(version // BLOCK, version))
 
-    def _committed(self) -> dict[int, str]:
-        """Data folders of the versions after the latest base (a listing, no Spark job)."""
+    def _updates(self) -> dict[int, str]:
+        """The versions written after the latest whole table."""
         base = self.latest_base()
-        first_group = 0 if base is None else base // MARKER_GROUP
-        folders = {}
-        for group in list_names(self.spark, self.commits_path):
-            if group.isdigit() and int(group) >= first_group:
-                folders |= self._markers(f"{self.commits_path}/{group}", MARKER_PREFIX)
-        return {v: folder for v, folder in folders.items() if base is None or v > base}
+        blocks = [name.split("=")[1] for name in list_names(self.spark, self.path) if name.startswith("block=")]
+        recent = [b for b in blocks if b != WHOLE and (base is None or int(b) >= base // BLOCK)]
+        found = {v: folder for b in recent for v, folder in self._finished(b).items()}
+        return {v: found[v] for v in sorted(found) if base is None or v > base}
 
     def committed_versions(self) -> list[int]:
-        """The committed versions a read needs: those after the latest base."""
-        return sorted(self._committed())
+        """The versions that a read needs besides the latest whole table."""
+        return list(self._updates())
 
     def latest_base(self) -> int | None:
-        return max(self._markers(self.commits_path, BASE_PREFIX), default=None)
+        """The version up to which the latest whole table goes."""
+        return max(self._finished(WHOLE), default=None)
 
     def latest_version(self) -> int:
         """The largest committed version; 0 for a table without any."""
-        return max([*self._committed(), self.latest_base() or 0])
-
-    def _with_version_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(VERSION, T.LongType(), True)])
-
-    def _writes(self, versions: list[int], base: int | None = None) -> DataFrame:
-        schema = self._with_version_schema()
-        parts = []
-        if base is not None:
-            folder = self._markers(self.commits_path, BASE_PREFIX)[base]
-            rows = self.spark.read.schema(self.schema).parquet(f"{self.base_path}/{folder}")
-            parts.append(rows.withColumn(VERSION, F.lit(int(base)).cast("long")))
-        if versions:
-            groups = {self._group_path(v) for v in versions}
-            folders = {v: f for g in groups for v, f in self._markers(g, MARKER_PREFIX).items()}
-            paths = [f"{self.data_path}/{folders[v]}" for v in versions]
-            data = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
-            parts.append(data.select(*schema.names))
-        if not parts:
+        return max([*self._updates(), self.latest_base() or 0])
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())])
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def writes_of(self, versions: list[int]) -> DataFrame:
         """The rows written by the given committed versions only."""
-        return self._writes(list(versions))
+        return self._read([folder for v in versions for folder in self._finished(v // BLOCK, v).values()])
 
     def writes(self) -> DataFrame:
-        """The committed rows a read needs with their versions: the latest base and the writes after it."""
-        return self._writes(self.committed_versions(), self.latest_base())
+        """The rows that a read needs, with their versions: the latest whole table and the writes after it."""
+        base = self.latest_base()
+        whole = [] if base is None else [self._finished(WHOLE, base)[base]]
+        return self._read([*whole, *self._updates().values()])
 
     def current(self, order: Column | None = None) -> DataFrame:
         """One row per key: the committed write with the latest version (or the largest `order`)."""
         return latest_per_key(self.writes(), self.key, self.columns, order if order is not None else F.col(VERSION))
 
+    def _write(self, rows: DataFrame, block: object, version: int, files: int | None) -> None:
+        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        # The time puts a second write of a version after the first.
+        attempt = f"try={time.time_ns():020d}-{uuid.uuid4().hex}"
+        (typed.coalesce(files) if files else typed.repartitionByRange(*self.key)).sortWithinPartitions(*self.key).write.option(
+            "parquet.page.row.count.limit", PAGE_ROWS).parquet(f"{self.path}/block={block}/{VERSION}={version}/{attempt}")
+
     def upsert(self, rows: DataFrame, version: int, files: int | None = None) -> bool:
         """Writes `rows` as `version`; returns False when that version was already committed.
 
@@ -139,40 +108,31 @@ class ServingTable:
             return False
         base = self.latest_base()
         if base is not None and version <= base:
-            raise ValueError(f"{self.path}: version {version} is not after the latest base {base}")
+            raise ValueError(f"{self.path}: version {version} is not after the latest whole table {base}")
         missing = [c for c in self.columns if c not in rows.columns]
         if missing:
-            earlier = [v for v in self.committed_versions() if v < version]
-            before = latest_per_key(self._writes(earlier, base), self.key,
-                                    self.columns, F.col(VERSION)).select(*self.key, *missing)
-            rows = rows.join(before, [rows[k].eqNullSafe(before[k]) for k in self.key], "left").select(
-                *[rows[k] for k in self.key], *[c for c in rows.columns if c not in self.key], *missing)
-        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        if files:
-            typed = typed.coalesce(int(files))
-        name, attempt = f"{MARKER_PREFIX}{int(version)}", f"try={uuid.uuid4().hex}"
-        typed.write.parquet(f"{self.data_path}/{name}/{attempt}")
-        create_marker(self.spark, f"{self._group_path(version)}/{name},{attempt}")
+            earlier = self.writes().where(F.col(VERSION) < version)
+            before = latest_per_key(earlier, self.key, self.columns, F.col(VERSION)).select(*self.key, *missing)
+            same = reduce(Column.__and__, [rows[k].eqNullSafe(before[k]) for k in self.key])
+            rows = rows.join(before, same, "left").select(*[rows[c] for c in rows.columns], *missing)
+        self._write(rows, version // BLOCK, version, files)
         return True
 
-    def compact(self, keep=None) -> int | None:
-        """Writes the current table as a base at the latest committed version and returns that version.
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Writes `rows` as the whole table up to `version`; later versions add to it."""
+        self._write(rows, WHOLE, version, None)
 
-        `keep` is an optional condition on the current rows (for example an expiry
-        test) that decides which rows the base carries. Returns None when there is
-        nothing to compact.
+    def compact(self, keep: Column | None = None) -> int | None:
+        """Writes the current rows as a whole table up to the latest version, which is returned.
+
+        `keep` is an optional condition on the rows to carry over (for example an expiry
+        test). Returns None when nothing was written since the last whole table.
         """
         versions = self.committed_versions()
-        if not versions:
-            return None
-        top = versions[-1]
-        current = self.current()
-        if keep is not None:
-            current = current.where(keep)
-        name, attempt = f"{BASE_PREFIX}{top}", f"try={uuid.uuid4().hex}"
-        current.select(*self.columns).write.parquet(f"{self.base_path}/{name}/{attempt}")
-        create_marker(self.spark, f"{self.commits_path}/{name},{attempt}")
-        return top
+        if versions:
+            rows = latest_per_key(self.writes().where(F.col(VERSION) <= versions[-1]), self.key, self.columns, F.col(VERSION))
+            self.replace(rows if keep is None else rows.where(keep), versions[-1])
+        return versions[-1] if versions else None
 
 
 def latest_per_key(writes: DataFrame, key: list[str], columns: list[str], order: Column) -> DataFrame:

@@ -107,7 +107,8 @@ def test_upserts_retries_partial_columns_and_compaction(spark):
     table.upsert(spark.createDataFrame([("B", 3, "z"), ("C", 4, "w")], schema), 2)
     assert not table.upsert(spark.createDataFrame([("B", 99, "bad")], schema), 2)
     # What an attempt left that failed before its commit is never read.
-    spark.createDataFrame([("X", 1, "lost")], schema).write.parquet(f"{table.data_path}/v=3/try=0")
+    lost = spark.createDataFrame([("X", 1, "lost")], schema).write
+    lost.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.path}/block=0/v=3/try=9")
     table.upsert(spark.createDataFrame([("A", 5)], "k string, a bigint"), 3)
     expected = {("A", 5, "x"), ("B", 3, "z"), ("C", 4, "w")}
     assert set(map(tuple, table.current().collect())) == expected
