@@ -17,6 +17,7 @@ from admitlake.schemas import CORE_EVENT_COLUMNS
 # Speed-layer windows: one minute long, starting every 30 seconds, aligned to the epoch.
 WINDOW_SIZE = "60 seconds"
 WINDOW_SLIDE = "30 seconds"
+WINDOWS_PER_RECORD = 2
 # Late data: window state is kept until the watermark passes it.
 WATERMARK_DELAY = "2 minutes"
 # Log throughput is reported per minute.

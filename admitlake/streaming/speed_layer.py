@@ -24,6 +24,7 @@ from admitlake.plans.batch_layer import FAILED, RUNNING, SPEED_LAYER, SUCCESS, S
 from admitlake.schemas import SPEED_VIEW_KEY, SPEED_VIEW_TTL_SECONDS
 from admitlake.sources.files import kept_text
 from admitlake.sources.serving import ServingTable, latest_per_key
+from admitlake.streaming.reports import MicroBatchReports
 
 TRIGGER_INTERVAL = "1 second"
 # Micro-batches between compactions of a serving table, and rows per file that one writes.
@@ -46,15 +47,17 @@ def versions_before(table: ServingTable, checkpoint: str) -> int:
     return int(kept_text(table.spark, f"{checkpoint.rstrip('/')}-start/{name}", lambda: str(table.latest_version())))
 
 
-def valid_stream(log_stream: DataFrame) -> DataFrame:
+def valid_stream(log_stream: DataFrame, report: MicroBatchReports | None = None) -> DataFrame:
     """Decoded, validated records with the 2-minute watermark on the record time (validation first)."""
     decoded = logs.decode_log(log_stream, DECODED_FIELDS)
+    if report:
+        decoded = report.counting(decoded)
     return logs.validate_events(decoded).withWatermark("record_time", logs.WATERMARK_DELAY)
 
 
-def speed_windows(log_stream: DataFrame) -> DataFrame:
+def speed_windows(log_stream: DataFrame, report: MicroBatchReports | None = None) -> DataFrame:
     """Running admissions, deaths and cost per state and sliding window."""
-    return logs.window_metrics(valid_stream(log_stream))
+    return logs.window_metrics(valid_stream(log_stream, report))
 
 
 def diagnosis_windows(log_stream: DataFrame) -> DataFrame:
@@ -63,7 +66,8 @@ def diagnosis_windows(log_stream: DataFrame) -> DataFrame:
 
 
 def upsert_batch(table: ServingTable, compact_every: int | None = None,
-                 ttl_seconds: int | None = SPEED_VIEW_TTL_SECONDS, before: int = 0):
+                 ttl_seconds: int | None = SPEED_VIEW_TTL_SECONDS, before: int = 0,
+               report: MicroBatchReports | None = None):
     """A `foreachBatch` function upserting each non-empty micro-batch, stamped with its write time.
 
     With `compact_every`, every that many micro-batches the table is compacted into a
@@ -78,6 +82,8 @@ def upsert_batch(table: ServingTable, compact_every: int | None = None,
             rows = batch_df.count()
             if not rows:
                 return
+            if report and not table.is_committed(before + batch_id + 1):
+                report.before_write(table, batch_df, batch_id)
             now = datetime.now(timezone.utc)
             stamped = batch_df.withColumn("processado_em", F.lit(now))
             table.upsert(stamped, before + batch_id + 1, files=-(-rows // ROWS_PER_FILE))
@@ -109,10 +115,19 @@ def _start(rows: DataFrame, sink, checkpoint: str, available_now: bool, name: st
 
 def start_speed_layer(log_stream: DataFrame, store: ServingStore, checkpoint: str,
                       available_now: bool = False, name: str | None = None,
-                      compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
-    """Starts the speed layer on a log stream, upserting `speed_view` every trigger."""
-    sink = upsert_batch(store.speed_view, compact_every, before=versions_before(store.speed_view, checkpoint))
-    return _start(speed_windows(log_stream), sink, checkpoint, available_now, name)
+                      compact_every: int | None = COMPACT_EVERY,
+                      report: MicroBatchReports | None = None) -> StreamingQuery:
+    """Starts the speed layer on a log stream, upserting `speed_view` every trigger.
+
+    `report` gets a report of each micro-batch; give every query a new one.
+    """
+    if report:
+        store.spark.streams.addListener(report)
+    sink = upsert_batch(store.speed_view, compact_every, before=versions_before(store.speed_view, checkpoint), report=report)
+    query = _start(speed_windows(log_stream, report), sink, checkpoint, available_now, name)
+    if report:
+        report.query = query
+    return query
 
 
 def cid_table(store: ServingStore) -> ServingTable:

@@ -14,6 +14,7 @@ from admitlake.plans.batch_layer import ServingStore, batch_control_row, run_ver
 from admitlake.schemas import LOG_SCHEMA
 from admitlake.sources.eventlog import FileLog, read_log_stream
 from admitlake.streaming import archiver, speed_layer
+from admitlake.streaming.reports import MicroBatchReports
 from admitlake.sources.master import scan_master
 
 # Micro-batches of (state, record time on 2024-01-01, cost); all events are valid.
@@ -182,3 +183,18 @@ def test_micro_batches_write_running_totals(spark, scratch):
     _run(spark, log_path, store, os.path.join(scratch, "ckpt"))
     writes = store.speed_view.writes().where(F.minute("janela_inicio") == 0).orderBy("v")
     assert [(r.total_internacoes, r.total_valor) for r in writes.collect()] == [(1, 1.0), (2, 3.0)]
+
+
+def test_each_micro_batch_is_reported(spark, scratch):
+    log_path = os.path.join(scratch, "log")
+    rejected = [("SP", "00:05:20", -1.0)]
+    _write_batches(spark, log_path, [*BATCHES[:3], BATCHES[3] + rejected, rejected])
+    store, found = ServingStore(spark, os.path.join(scratch, "serving")), []
+    listener = MicroBatchReports(found.append)
+    speed_layer.run_until_consumed([speed_layer.start_speed_layer(
+        read_log_stream(spark, FileLog(log_path), max_per_trigger=1), store, os.path.join(scratch, "ckpt"),
+        available_now=True, report=listener)])
+    assert listener.ended.wait(60)
+    spark.streams.removeListener(listener)
+    # Records, valid ones, windows written, and contributions to windows that were closed.
+    assert [(r.records, r.valid, r.written, r.lost) for r in found] == [(3, 3, 5, 0), (2, 2, 4, 0), (1, 1, 2, 0), (3, 2, 2, 2), (1, 0, 0, 0)]
