@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from admitlake.functions.codec import decode_records, is_json_object, payload_text
 from admitlake.functions.demographics import death_count
-from admitlake.schemas import CORE_EVENT_COLUMNS
+from admitlake.functions.states import with_state
+from admitlake.functions.text import clean_text, money_or_zero
+from admitlake.schemas import CORE_EVENT_COLUMNS, EVENT_COLUMNS
 
 # Speed-layer windows: one minute long, starting every 30 seconds, aligned to the epoch.
 WINDOW_SIZE = "60 seconds"
@@ -124,6 +126,20 @@ def dead_letters(log: DataFrame) -> DataFrame:
     )
 
 
+def rebuilt_events(log: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Rejected records with a source row, their state, diagnosis and cost taken anew from it.
+
+    Each comes with its position, original `value`, all event fields, and `recovered`: whether
+    it is fit for the speed layer now.
+    """
+    events = decode_records(log, ["topic", "partition", "offset", "value"], EVENT_COLUMNS)
+    rejected = events.where(~F.coalesce(is_valid_event(), F.lit(False)) & F.col("raw_aih").isNotNull())
+    codes = rejected.withColumns({"_res": F.col("raw_aih.munic_res"), "_mov": F.col("raw_aih.munic_mov")}).drop("uf")
+    rebuilt = with_state(codes, prefixes, "_res", "_mov").withColumns({
+        "cid_principal": clean_text(F.col("raw_aih.diag_princ")), "valor_aih": money_or_zero(F.col("raw_aih.val_tot"))})
+    return rebuilt.select("topic", "partition", "offset", "value", *EVENT_COLUMNS, is_valid_event().alias("recovered"))
+
+
 def validation_gap(decoded_with_period: DataFrame) -> DataFrame:
     """Per state and admission month (nulls as values): all records, valid ones, and the rejected rest."""
     return (

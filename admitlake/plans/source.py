@@ -155,18 +155,18 @@ def _strip_sql(c: str) -> str:
     return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
-def _clean_sql(c: str) -> str:
+def clean_sql(c: str) -> str:
     return f"nullif({_strip_sql(c)}, '')"
 
 
-def _date_sql(c: str) -> str:
-    cleaned = _clean_sql(c)
+def date_sql(c: str) -> str:
+    cleaned = clean_sql(c)
     return (f"CASE WHEN regexp_full_match({cleaned}, '[0-9]{{8}}') AND substr({cleaned}, 1, 4) <> '0000' "
             f"THEN CAST(try_strptime({cleaned}, '%Y%m%d') AS DATE) END")
 
 
 def _prefix_sql(c: str) -> str:
-    cleaned = _clean_sql(c)
+    cleaned = clean_sql(c)
     return f"CASE WHEN length({cleaned}) >= 2 THEN substr({cleaned}, 1, 2) END"
 
 
@@ -233,12 +233,12 @@ STATE_LOOKUP_SQL = f"""WITH {_LOCATED.strip()}
 SELECT n_aih, munic_res, munic_mov, uf FROM located"""
 
 EVENT_BUILD_SQL = f"""WITH {_LOCATED.strip()},
-d AS (SELECT *, {_date_sql('dt_inter')} AS din, {_date_sql('dt_saida')} AS dout FROM located)
+d AS (SELECT *, {date_sql('dt_inter')} AS din, {date_sql('dt_saida')} AS dout FROM located)
 SELECT n_aih, uf,
-  coalesce({_clean_sql('munic_res')}, {_clean_sql('munic_mov')}) AS municipio_codigo,
-  {_clean_sql('cnes')} AS cnes,
-  {_clean_sql('diag_princ')} AS cid_principal,
-  coalesce({_clean_sql('proc_rea')}, {_clean_sql('proc_solic')}) AS procedimento_principal,
+  coalesce({clean_sql('munic_res')}, {clean_sql('munic_mov')}) AS municipio_codigo,
+  {clean_sql('cnes')} AS cnes,
+  {clean_sql('diag_princ')} AS cid_principal,
+  coalesce({clean_sql('proc_rea')}, {clean_sql('proc_solic')}) AS procedimento_principal,
   strftime(din, '%Y-%m-%d 00:00:00') AS data_internacao,
   strftime(dout, '%Y-%m-%d 00:00:00') AS data_alta,
   CAST(CASE WHEN din IS NULL OR dout IS NULL THEN 0 ELSE greatest(date_diff('day', din, dout), 0) END AS INTEGER)
@@ -250,7 +250,7 @@ FROM d"""
 
 INTERSTATE_PATIENT_FLOW_SQL = f"""
 WITH a AS (
-  SELECT r.uf AS uf_residencia, m.uf AS uf_atendimento, CAST(year({_date_sql('a.dt_inter')}) AS INTEGER) AS ano, val_tot
+  SELECT r.uf AS uf_residencia, m.uf AS uf_atendimento, CAST(year({date_sql('a.dt_inter')}) AS INTEGER) AS ano, val_tot
   FROM aih a
   LEFT JOIN uf_prefixes r ON r.prefixo = {_prefix_sql('a.munic_res')}
   LEFT JOIN uf_prefixes m ON m.prefixo = {_prefix_sql('a.munic_mov')})
@@ -262,14 +262,14 @@ FROM a GROUP BY 1, 2, 3"""
 NORMALISATION_LOSS_SQL = f"""
 WITH a AS (
   SELECT a.*, r.uf IS NOT NULL AS res, m.uf IS NOT NULL AS mov,
-         {_date_sql('dt_inter')} AS din, {_date_sql('dt_saida')} AS dout
+         {date_sql('dt_inter')} AS din, {date_sql('dt_saida')} AS dout
   FROM aih a
   LEFT JOIN uf_prefixes r ON r.prefixo = {_prefix_sql('a.munic_res')}
   LEFT JOIN uf_prefixes m ON m.prefixo = {_prefix_sql('a.munic_mov')})
 SELECT ano_cmpt, mes_cmpt, count(*) AS registros,
        count(*) FILTER (WHERE NOT res AND mov) AS uf_substituida,
        count(*) FILTER (WHERE NOT res AND NOT mov) AS sem_uf,
-       count(*) FILTER (WHERE {_clean_sql('diag_princ')} IS NULL) AS sem_cid,
+       count(*) FILTER (WHERE {clean_sql('diag_princ')} IS NULL) AS sem_cid,
        count(*) FILTER (WHERE din IS NULL) AS sem_data_internacao,
        count(*) FILTER (WHERE din IS NULL OR dout IS NULL OR dout < din) AS permanencia_zerada,
        count(*) FILTER (WHERE val_tot IS NULL) AS valor_zerado
@@ -292,7 +292,7 @@ SELECT n_aih,
 FROM a"""
 
 ADMISSIONS_MONTHLY_FROM_SOURCE_SQL = f"""WITH {_LOCATED.strip()},
-d AS (SELECT *, {_date_sql('dt_inter')} AS din, {_date_sql('dt_saida')} AS dout FROM located)
+d AS (SELECT *, {date_sql('dt_inter')} AS din, {date_sql('dt_saida')} AS dout FROM located)
 SELECT uf, CAST(year(din) AS INTEGER) AS ano, CAST(month(din) AS INTEGER) AS mes,
   CAST(count(*) AS BIGINT) AS total_internacoes,
   CAST(sum(CASE WHEN morte = 1 THEN 1 ELSE 0 END) AS BIGINT) AS total_obitos,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from datetime import date
 
 import duckdb
 import pandas as pd
@@ -28,6 +29,8 @@ def _normal(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64()
+    if type(v) is date:
+        return pd.Timestamp(v).to_datetime64()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from admitlake.functions.codec import decode_records
+from admitlake.operators import logs
 from admitlake.plans import archive, source
 from admitlake.plans import log as log_plans
 from admitlake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from admitlake.sources.eventlog import FileLog, read_file_log
 from tests.compare import assert_same_rows, duckdb_frame
 
 
@@ -80,3 +83,17 @@ def test_archive_holds_every_log_record(spark, odd_dir):
     events, decoded = archived.select(*EVENT_COLUMNS), decode_records(log, [], EVENT_COLUMNS).select(*EVENT_COLUMNS)
     assert events.count() == log.count()
     assert events.exceptAll(decoded).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_recovered_and_remaining_dead_letters_are_all_rejected_ones(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    log = spark.read.parquet(f"{data_dir}/event_log.parquet")
+    target, rest = FileLog(f"{tmp_path}/log"), FileLog(f"{tmp_path}/rest")
+    recovered = archive.recover_dead_letters(log, spark.read.parquet(f"{data_dir}/uf_prefixes.parquet"), target, rest)
+    rejected = logs.dead_letters(log)
+    assert recovered.count() > 0 and recovered.count() + spark.read.parquet(rest.path).count() == rejected.count()
+    # What is published again passes, with the source row it came with.
+    again = logs.validate_events(logs.decode_log(read_file_log(spark, target.path)))
+    assert again.count() == recovered.count() == recovered.where("raw_aih is not null").count()
+    assert sorted(map(tuple, again.select("uf", "valor_aih").collect())) == sorted(map(tuple, recovered.select("uf", "valor_aih").collect()))

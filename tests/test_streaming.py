@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from admitlake.plans.batch_layer import ServingStore, batch_control_row, run_version
 from admitlake.schemas import LOG_SCHEMA
 from admitlake.sources.eventlog import FileLog, read_log_stream
-from admitlake.streaming import archiver, speed_layer
+from admitlake.streaming import archiver, bursts, speed_layer
 from admitlake.streaming.reports import MicroBatchReports
 from admitlake.sources.master import scan_master
 
@@ -198,3 +198,21 @@ def test_each_micro_batch_is_reported(spark, scratch):
     spark.streams.removeListener(listener)
     # Records, valid ones, windows written, and contributions to windows that were closed.
     assert [(r.records, r.valid, r.written, r.lost) for r in found] == [(3, 3, 5, 0), (2, 2, 4, 0), (1, 1, 2, 0), (3, 2, 2, 2), (1, 0, 0, 0)]
+
+
+def test_bursts_end_after_a_pause_and_count_copies_once(spark, scratch):
+    log_path, found, ckpt = (os.path.join(scratch, name) for name in ("log", "bursts", "ckpt"))
+    first = [("SP", f"00:0{m}:00", 1.0) for m in (0, 4, 8)]
+    later = [("SP", "00:12:30", 1.0), ("RJ", "00:12:40", 1.0), ("RJ", "00:13:00", 1.0), ("SP", "00:20:00", 1.0), ("SP", "00:21:00", -1.0)]
+    end = [[("SP", "02:00:00", -1.0)], [("SP", "04:00:00", -1.0)]]
+    start = 0
+    # The burst of the first micro-batch goes on after a restart.
+    for batches in ([first], [later, *end]):
+        start = _write_batches(spark, log_path, batches, start)
+        if len(batches) == 1:
+            copy = spark.read.parquet(log_path).where("offset = 1").withColumn("offset", F.lit(100).cast("long"))
+            copy.withColumn("timestamp", F.expr("timestamp + interval 2 minutes")).write.mode("append").parquet(log_path)
+        stream = read_log_stream(spark, FileLog(log_path), max_per_trigger=1)
+        speed_layer.run_until_consumed([bursts.start_burst_alerts(stream, found, ckpt, available_now=True)])
+    rows = [(r.uf, r.cid, r.inicio.strftime("%H:%M:%S"), r.fim.strftime("%H:%M:%S"), r.internacoes, r.obitos) for r in spark.read.parquet(found).collect()]
+    assert rows == [("SP", "A09", "00:00:00", "00:12:30", 4, 0)]
