@@ -12,8 +12,9 @@ long conversation never has to fit into a row or into memory.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 from math import ceil
 
 import pandas as pd
@@ -27,6 +28,8 @@ OPEN, MIDDLE, CLOSE = "<|turn|>", "<|says|>", "<|end|>"
 CONTROL = re.compile(r"(<)(?=\|[^|<>]{1,40}\|>|/?s>|/?SYS>|<SYS>)|(\[)(?=/?INST\]|/?[A-Z_]{3,30}\])")
 ESCAPE = "␛"
 PIECE_CHARS = 1 << 20
+# Rows that a task hands over at a time.
+ROWS = 1000
 
 PART = "struct<kind:string,text:string,reference:string,width:int,height:int,seconds:double,pages:int>"
 FORMATTED = (
@@ -45,19 +48,26 @@ def unescape(text: str) -> str:
 
 @dataclass
 class Flattener:
-    """Visits a turn's parts in order and gathers text, references and token counts."""
+    """Visits a turn's parts in order and gathers text, references and token counts.
+
+    Texts that follow one another are escaped as one, so none can begin a control string that
+    the next one ends.
+    """
 
     patch: int = 28
     tokens_per_second: float = 25.0
     tokens_per_page: int = 600
     attachments: list[tuple[str, str, int]] = field(default_factory=list)
 
+    def flatten(self, parts: list[dict]) -> str:
+        runs = groupby(parts, key=lambda part: (part.get("kind") or "text") == "text")
+        return "".join(self.visit_texts(run) if texts else "".join(map(self.visit, run)) for texts, run in runs)
+
     def visit(self, part: dict) -> str:
-        kind = part.get("kind") or "text"
-        return getattr(self, f"visit_{kind}", self.visit_other)(part)
+        return getattr(self, f"visit_{part['kind']}", self.visit_other)(part)
 
-    def visit_text(self, part: dict) -> str:
-        return escape(part.get("text") or "")
+    def visit_texts(self, parts: Iterable[dict]) -> str:
+        return escape("".join(part.get("text") or "" for part in parts))
 
     def visit_image(self, part: dict) -> str:
         across, down = (ceil((part.get(side) or self.patch) / self.patch) for side in ("width", "height"))
@@ -77,6 +87,10 @@ class Flattener:
         return f"<|{kind}|>"
 
 
+def table(rows: list[tuple], names: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
+
+
 def format_conversations(turns: DataFrame, learn_from: tuple[str, ...] = ("assistant",)) -> DataFrame:
     """One or more pieces per conversation: `formatted` text, `loss_spans`, `attachments`.
 
@@ -93,23 +107,27 @@ def format_conversations(turns: DataFrame, learn_from: tuple[str, ...] = ("assis
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, piece, texts, length, spans, attached = None, 0, [], 0, [], []
-        begun = False
+        begun, done, size = False, [], 0
 
-        def finished() -> pd.DataFrame:
-            row = (current, piece, "".join(texts), spans, attached)
-            return pd.DataFrame([row], columns=["conv_id", "piece", "formatted", "loss_spans", "attachments"]).astype({"conv_id": "Int64"})
+        def finished() -> Iterator[pd.DataFrame]:
+            nonlocal done, size
+            done.append((current, piece, "".join(texts), spans, attached))
+            size += length
+            if size >= PIECE_CHARS or len(done) >= ROWS:
+                yield table(done, ["conv_id", "piece", "formatted", "loss_spans", "attachments"])
+                done, size = [], 0
 
         for batch in batches:
             for conv_id, turn, role, text, own_parts in batch.itertuples(index=False):
                 conv_id = None if pd.isna(conv_id) else int(conv_id)
                 if begun and (conv_id != current or length >= PIECE_CHARS):
-                    yield finished()
+                    yield from finished()
                     piece = piece + 1 if conv_id == current else 0
                     texts, length, spans, attached = [], 0, [], []
                 current, begun = conv_id, True
                 flattener = Flattener()
                 given = [{"text": text}] if own_parts is None else own_parts
-                content = "".join(flattener.visit(p if isinstance(p, dict) else p.asDict()) for p in given)
+                content = flattener.flatten([p if isinstance(p, dict) else p.asDict() for p in given])
                 head = OPEN + escape(role or "") + MIDDLE
                 if role in learn_from:
                     spans.append({"start": length + len(head), "end": length + len(head) + len(content)})
@@ -118,7 +136,9 @@ def format_conversations(turns: DataFrame, learn_from: tuple[str, ...] = ("assis
                 texts.append(head + content + CLOSE)
                 length += len(head) + len(content) + len(CLOSE)
         if begun:
-            yield finished()
+            yield from finished()
+        if done:
+            yield table(done, ["conv_id", "piece", "formatted", "loss_spans", "attachments"])
 
     return in_order.mapInPandas(write, FORMATTED)
 
@@ -144,16 +164,16 @@ def digest_conversations(pieces: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
 
-        def finished() -> pd.DataFrame:
+        def finished() -> tuple:
             conv_id, n, turns, chars, loss, length = current
-            row = (conv_id, n, turns.hexdigest(), chars, loss.hexdigest(), length)
-            return pd.DataFrame([row], columns=names).astype({"conv_id": "Int64"})
+            return conv_id, n, turns.hexdigest(), chars, loss.hexdigest(), length
 
         for batch in batches:
+            done = []
             for conv_id, piece, formatted, spans in zip(batch["conv_id"], batch["piece"], batch["formatted"], batch["loss_spans"], strict=True):
                 if piece == 0:
                     if current:
-                        yield finished()
+                        done.append(finished())
                     current = [None if pd.isna(conv_id) else int(conv_id), 0, sha256(), 0, sha256(), 0]
                 for role, text in read_turns(formatted):
                     current[1] += 1
@@ -163,8 +183,9 @@ def digest_conversations(pieces: DataFrame) -> DataFrame:
                     current[3] += len(learned)
                     current[4].update(learned.encode())
                 current[5] += len(formatted)
+            yield table(done, names)
         if current:
-            yield finished()
+            yield table([finished()], names)
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return pieces.mapInPandas(digest, schema)
