@@ -1,19 +1,20 @@
 """Finds benchmark questions in documents, also with changed numbers, names and units.
 
 Texts are read as templates: numbers, names and units become typed placeholders, all other
-words stay. A value of several words, such as 1,200 or New York, is one placeholder. Windows of template words are hash-joined between benchmark and documents. Where
-windows meet, the values behind the placeholders must map consistently: if "12" of the
+words stay. A value of several words, such as 1,200 or New York, is one placeholder.
+Windows of template words are hash-joined between benchmark and documents. Where windows meet, the values behind the placeholders must map consistently: if "12" of the
 question stands as "40" in the document, it must do so everywhere in that occurrence. That
 catches a question asked anew with other values and spares prose that shares a pattern.
 
 Templates say little about short questions and those made of numbers or names. So windows of
 the words as they stand are joined too, which finds every question that is copied word for word.
+Very short ones, like "Yes.", are common in any text and count only where they stand alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,10 @@ from pyspark.sql import types as T
 
 from admitlake.llm.bits import bit_table, marked
 from admitlake.llm.tables import broadcast_up_to, checkpointed, read_table, row_and, with_results
-from admitlake.llm.words import WHITE_SPACE, Words, run_hashes, slices, split_words
+from admitlake.llm.words import WHITE_SPACE, Words, mix, run_hashes, slices, split_words
 
 WINDOW = 8
-# Questions with fewer template words than this can't be told from chance and are only looked for as they stand.
+# Questions with fewer words than this can't be told from chance. They are looked for as they stand, and alone.
 LEAST_WORDS = 5
 # A window counts if at least this share of its words are no placeholders.
 LITERAL_SHARE = 0.5
@@ -78,118 +79,127 @@ def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return replace(words, row=words.row[begin], start=start[begin], end=words.end[end - 1], hash=hashes), kind, value
 
 
-def template_windows(texts: pa.Array, n: int, wanted: np.ndarray | None = None) -> dict[str, pa.Array]:
-    """Every window of `n` template words: row, position in the row, hash and values behind placeholders.
+@dataclass(frozen=True)
+class Size:
+    """Windows of `n` words, as they stand or of a template."""
+
+    verbatim: bool
+    n: int
+
+    def mark(self, hashes: np.ndarray) -> np.ndarray:
+        """Window hashes that differ between sizes."""
+        return mix(hashes ^ np.uint64(2 * self.n + self.verbatim))
+
+
+def _closed(words: Words) -> np.ndarray:
+    """Whether a line or sentence, or what leads up to one, ends between each word and the next, and at both ends of all."""
+    ends = np.concatenate([[0], np.cumsum(np.isin(words.data, np.frombuffer(b".!?:\n", dtype=np.uint8)))])
+    inside = (ends[words.start[1:]] > ends[words.end[:-1]]) | (words.row[1:] != words.row[:-1])
+    return np.concatenate([[True], inside, [True]])
+
+
+def text_windows(texts: pa.Array, sizes: list[Size], wanted: np.ndarray | None = None) -> list[pa.Array]:
+    """Every window of the given sizes: row, position in the row, hash, and values behind placeholders.
 
     `wanted` is a bit table of hashes; windows that it doesn't hold are left out early.
     """
-    words, kind, own = template(texts)
-    first, hashes = words.ngrams(n)
+    plain = split_words(texts, _SEPARATORS, _LOWER)
+    closed = _closed(plain)
+    templates, kind, own = template(texts)
     literals = np.concatenate([[0], np.cumsum(kind == 0)])
-    use = literals[first + n] - literals[first] >= LITERAL_SHARE * n
-    if wanted is not None:
-        use &= marked(wanted, hashes)
-    first, hashes = first[use], hashes[use]
-    begins = np.searchsorted(words.row, np.arange(len(texts)))
-    slots = [own[i : i + n][kind[i : i + n] > 0].view(np.int64) for i in first]
-    return {
-        "row": pa.array(words.row[first], pa.int64()),
-        "at": pa.array(first - begins[words.row[first]], pa.int64()),
-        "window": pa.array(hashes.view(np.int64)),
-        "slots": pa.array(slots, pa.list_(pa.int64())),
-    }
-
-
-def verbatim_windows(texts: pa.Array, n: int, wanted: np.ndarray | None = None) -> dict[str, pa.Array]:
-    """Every window of `n` words as they stand but for case and punctuation; like `template_windows`, without values."""
-    words = split_words(texts, _SEPARATORS, _LOWER)
-    first, hashes = words.ngrams(n)
-    if wanted is not None:
-        use = marked(wanted, hashes)
+    found = []
+    for size in sizes:
+        words, n = plain if size.verbatim else templates, size.n
+        first, hashes = words.ngrams(n)
+        hashes = size.mark(hashes)
+        if not size.verbatim:
+            use = literals[first + n] - literals[first] >= LITERAL_SHARE * n
+        else:
+            use = closed[first] & closed[first + n] if n < LEAST_WORDS else np.ones(len(first), dtype=bool)
+        if wanted is not None:
+            use &= marked(wanted, hashes)
         first, hashes = first[use], hashes[use]
-    begins = np.searchsorted(words.row, np.arange(len(texts)))
-    return {
-        "row": pa.array(words.row[first], pa.int64()),
-        "at": pa.array(first - begins[words.row[first]], pa.int64()),
-        "window": pa.array(hashes.view(np.int64)),
-        "slots": pa.array([[]] * len(first), pa.list_(pa.int64())),
-    }
-
-
-def _windows_of(df: DataFrame, n: int, verbatim: bool, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of the column `text`, beside the other columns."""
-    windows = verbatim_windows if verbatim else template_windows
+        at = first - np.searchsorted(words.row, words.row[first])
+        slots = [[]] * len(first) if size.verbatim else [own[i : i + n][kind[i : i + n] > 0].view(np.int64) for i in first]
+        found.append((words.row[first], at, hashes.view(np.int64), pa.array(slots, pa.list_(pa.int64()))))
+    rows, at, hashes, slots = zip(*found, strict=True)
+    return [*(pa.array(np.concatenate(x), pa.int64()) for x in (rows, at, hashes)), pa.concat_arrays(slots)]
+
+
+def _windows_of(df: DataFrame, sizes: list[Size] | None = None, wanted: np.ndarray | None = None) -> DataFrame:
+    """Windows of the column `text`, beside the other columns; without `sizes`, each text has windows of its own sizes."""
     keys = [c for c in df.columns if c != "text"]
-    schema = df.select(*keys).schema.add("at", "long").add("window", "long").add("slots", T.ArrayType(T.LongType()))
+    names = [*keys, "verbatim", "n", "at", "window", "slots"] if sizes is None else [*keys, "at", "window", "slots"]
+    schema = df.select(*keys).schema
+    schema = schema.add("verbatim", "boolean").add("n", "long") if sizes is None else schema
+    schema = schema.add("at", "long").add("window", "long").add("slots", T.ArrayType(T.LongType()))
+
+    def of_batch(batch: pa.RecordBatch, sizes: list[Size], more: list) -> Iterator[pa.RecordBatch]:
+        for a, b in slices(batch["text"]):
+            rows, *found = text_windows(batch["text"].slice(a, b - a), sizes, wanted)
+            at = pa.array(rows.to_numpy() + a)
+            yield pa.RecordBatch.from_arrays([*(batch[k].take(at) for k in keys), *(pa.repeat(x, len(at)) for x in more), *found], names)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            for a, b in slices(texts):
-                found = windows(texts.slice(a, b - a), n, wanted)
-                rows = pa.array(found["row"].to_numpy() + a)
-                columns = [batch.column(k).take(rows) for k in keys]
-                yield pa.RecordBatch.from_arrays([*columns, found["at"], found["window"], found["slots"]], [*keys, "at", "window", "slots"])
+            if sizes is not None:
+                yield from of_batch(batch, sizes, [])
+                continue
+            for size, rows in _own_sizes(batch["text"]).items():
+                yield from of_batch(batch.take(pa.array(rows)), [size], [size.verbatim, size.n])
 
     return df.mapInArrow(find, schema)
 
 
+def _own_sizes(texts: pa.Array) -> dict[Size, np.ndarray]:
+    """Window sizes for benchmark items, each with the items that have it: WINDOW words, or all of a shorter item."""
+    found = {}
+    for words, verbatim, least in ((split_words(texts, _SEPARATORS, _LOWER), True, 1), (template(texts)[0], False, LEAST_WORDS)):
+        n = np.minimum(np.bincount(words.row, minlength=len(texts)), WINDOW)
+        found |= {Size(verbatim, int(size)): np.flatnonzero(n == size) for size in np.unique(n[n >= least])}
+    return found
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that it holds.
 
     Reads doc_id and text, item_id and text. Returns doc_id, text_hash (doc_id may repeat),
     item_id, coverage (share of the item's windows) and `changed`, true if values behind
     placeholders differ from the benchmark's. Null and empty texts hold nothing; items shorter
-    than a window are matched whole. Items of fewer than 5 template words are found only as they
-    stand, in every text that has their words in a row.
+    than a window are matched whole. Items of fewer than 5 words are found only where they are a
+    whole line, or whole sentences. Items without an id are found like others, and an id with
+    two texts stands for two items.
     """
+    # An id may be missing, or stand for several texts.
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    items = checkpointed(items.withColumn("item", F.xxhash64(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text")))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    sizes = _item_sizes(items)
-    found = None
-    for verbatim, n in sorted(sizes.select("verbatim", "n").distinct().collect()):
-        of_size = sizes.where((F.col("n") == n) & (F.col("verbatim") == verbatim))
-        own = checkpointed(_windows_of(items.join(of_size, "item_id", "left_semi"), n, verbatim))
-        totals = own.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-        met = _windows_of(texts, n, verbatim, bit_table(own.select(F.col("window").alias("hash")))).join(
-            own.select("item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")), "window"
-        )
-        # One occurrence keeps its distance between position in the document and in the item.
-        pairs = F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))
-        occurrences = (
-            met.groupBy("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.collect_set("item_at").alias("places"), F.array_distinct(pairs).alias("pairs"))
-            .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"]))))
-        )
-        leaks = (
-            occurrences.groupBy("doc_id", "text_hash", "item_id")
-            .agg(
-                F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("met"),
-                F.max(F.exists("pairs", lambda p: p["item_slots"] != p["slots"])).alias("changed"),
-            )
-            .join(totals, "item_id")
-            .select("doc_id", "text_hash", "item_id", (F.col("met") / F.col("windows")).alias("coverage"), "changed")
-            .where(F.col("coverage") >= COVERAGE)
+    own = checkpointed(_windows_of(items.select("item", "text")))
+    totals = own.groupBy("item", "verbatim").agg(F.countDistinct("at").alias("windows"))
+    # At most one size for each length up to a window, of either kind.
+    sizes = [Size(*size) for size in own.select("verbatim", "n").distinct().collect()] or [Size(True, WINDOW)]
+    met = _windows_of(texts, sizes, bit_table(own.select(F.col("window").alias("hash")))).join(
+        own.select("item", "verbatim", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")), "window"
+    )
+    # One occurrence keeps its distance between position in the document and in the item.
+    pairs = F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))
+    occurrences = (
+        met.groupBy("doc_id", "text_hash", "item", "verbatim", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.collect_set("item_at").alias("places"), F.array_distinct(pairs).alias("pairs"))
+        .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"]))))
+    )
+    leaks = (
+        occurrences.groupBy("doc_id", "text_hash", "item", "verbatim")
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("met"),
+            F.max(F.exists("pairs", lambda p: p["item_slots"] != p["slots"])).alias("changed"),
         )
-        found = leaks if found is None else found.unionByName(leaks)
-    if found is None:
-        return texts.limit(0).select("doc_id", "text_hash", F.lit(0).alias("item_id"), F.lit(0.0).alias("coverage"), F.lit(False).alias("changed"))
-    return found.groupBy("doc_id", "text_hash", "item_id").agg(F.max("coverage").alias("coverage"), F.max("changed").alias("changed"))
-
-
-def _item_sizes(items: DataFrame) -> DataFrame:
-    """The window length for each item, in words as they stand and in template words: WINDOW, or all of a shorter item."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text")
-            for words, least in ((split_words(texts, _SEPARATORS, _LOWER), 1), (template(texts)[0], LEAST_WORDS)):
-                n = np.minimum(np.bincount(words.row, minlength=len(batch)), WINDOW)
-                long = np.flatnonzero(n >= least)
-                columns = [batch.column("item_id").take(pa.array(long)), pa.array(n[long], pa.int64()), pa.array(np.full(len(long), least == 1))]
-                yield pa.RecordBatch.from_arrays(columns, ["item_id", "n", "verbatim"])
-
-    return checkpointed(items.mapInArrow(measure, items.select("item_id").schema.add("n", "long").add("verbatim", "boolean")))
+        .join(totals, ["item", "verbatim"])
+        .withColumn("coverage", F.col("met") / F.col("windows"))
+        .where(F.col("coverage") >= COVERAGE)
+    )
+    found = leaks.groupBy("doc_id", "text_hash", "item").agg(F.max("coverage").alias("coverage"), F.max("changed").alias("changed"))
+    return found.join(items.select("item", "item_id"), "item").select("doc_id", "text_hash", "item_id", "coverage", "changed")
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

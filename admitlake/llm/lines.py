@@ -24,7 +24,9 @@ from admitlake.llm.tables import checkpointed, read_table, row_and, with_results
 
 LEAST_CHARS = 40
 LEAST_DOCS = 5
-SHARDS = 64
+# Removable lines per filter; with more lines, there are more filters.
+SHARD_LINES = 100_000
+LEAST_SHARDS = 64
 # Lines of one shard are spread over this many tasks, so a line that most documents have is no bottleneck.
 SPREAD = 8
 
@@ -51,10 +53,15 @@ def _keyed_lines(docs: DataFrame, *others: str) -> DataFrame:
 
 @dataclass
 class LineIndex:
-    """`references` (key, doc_id, lines) and `filters` (shard, filter), both checkpointed tables."""
+    """`references` (key, doc_id, lines) and `filters` (shard, filter), both checkpointed tables.
+
+    `size` is the number of removable lines, which the filters of all `shards` hold.
+    """
 
     references: DataFrame
     filters: DataFrame
+    shards: int = LEAST_SHARDS
+    size: int = 0
 
     @classmethod
     def empty(cls, spark: SparkSession) -> LineIndex:
@@ -79,17 +86,31 @@ class LineIndex:
     def _changed(self, docs: DataFrame, sign: int) -> LineIndex:
         change = _keyed_lines(docs).groupBy("key", "doc_id").agg((sign * F.count(F.lit(1))).alias("lines"))
         references = self.references.unionByName(change).groupBy("key", "doc_id").agg(F.sum("lines").alias("lines"))
-        after = LineIndex(checkpointed(references.where(F.col("lines") > 0)), self.filters)
+        after = LineIndex(checkpointed(references.where(F.col("lines") > 0)), self.filters, self.shards)
         was = self.removable().select("key", F.lit(-1).alias("by"))
         now = after.removable().select("key", F.lit(1).alias("by"))
-        moved = was.unionByName(now).groupBy("key").agg(F.sum("by").alias("by")).where(F.col("by") != 0)
-        return LineIndex(after.references, checkpointed(_update_filters(self.filters, moved)))
+        moved = checkpointed(was.unionByName(now).groupBy("key").agg(F.sum("by").alias("by")).where(F.col("by") != 0))
+        after.size = self.size + (moved.agg(F.sum("by")).first()[0] or 0)
+        while after.size > SHARD_LINES * after.shards:
+            after.shards *= 2
+        if after.shards > self.shards:
+            after.filters = checkpointed(_changed_filters(self.filters.limit(0), now, after.shards))
+            return after
+        changed = checkpointed(_changed_filters(self.filters, moved, self.shards))
+        full = changed.where("filter is null").select("shard")
+        if full.isEmpty():
+            after.filters = changed
+        else:
+            # A full filter is built anew from the exact table.
+            again = _changed_filters(self.filters.limit(0), now, self.shards).join(full, "shard", "left_semi")
+            after.filters = checkpointed(changed.where("filter is not null").unionByName(again))
+        return after
 
     def may_hold(self, lines: DataFrame) -> DataFrame:
         """The rows of `lines` (doc_id, key and others) whose key the filters don't rule out."""
         names = lines.columns
         spread = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD))
-        asked = lines.withColumns({"hash": F.xxhash64("key"), "spread": spread}).withColumn("shard", _shard(F.col("hash")))
+        asked = lines.withColumns({"hash": F.xxhash64("key"), "spread": spread}).withColumn("shard", _shard(F.col("hash"), self.shards))
         copies = self.filters.withColumn("spread", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
         both = asked.unionByName(copies, allowMissingColumns=True)
         together = both.repartition("shard", "spread").sortWithinPartitions("shard", "spread", F.col("filter").isNull())
@@ -113,34 +134,25 @@ class LineIndex:
         return together.mapInArrow(probe, lines.schema)
 
 
-def _shard(hash_: Column) -> Column:
-    return F.pmod(F.shiftright(hash_, 20), F.lit(SHARDS)).cast("int")
-
-
-def _update_filters(filters: DataFrame, moved: DataFrame) -> DataFrame:
-    """Filters after keys became removable (`by` 1) or ceased to be (-1)."""
-    changes = moved.select(_shard(F.xxhash64("key")).alias("shard"), F.xxhash64("key").alias("hash"), "by")
-    # Whole numbers stay whole in pandas only where a column has no nulls.
-    both = changes.unionByName(filters.withColumns({"hash": F.lit(0), "by": F.lit(0)}), allowMissingColumns=True)
-    together = both.repartition("shard").sortWithinPartitions("shard", F.col("filter").isNull(), "by", "hash")
-
-    def update(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, held = None, None
-        for batch in batches:
-            for shard, rows in batch.groupby("shard", sort=False):
-                if shard != current:
-                    if held:
-                        yield pd.DataFrame({"shard": [current], "filter": [held.to_bytes()]})
-                    current, held = shard, None
-                for data in rows["filter"].dropna():
-                    held = CuckooFilter.from_bytes(data)
-                held = held or CuckooFilter(len(rows))
-                held.delete(rows.loc[rows["by"] == -1, "hash"].to_numpy(dtype=np.int64))
-                held.insert(rows.loc[rows["by"] == 1, "hash"].to_numpy(dtype=np.int64))
-        if held:
-            yield pd.DataFrame({"shard": [current], "filter": [held.to_bytes()]})
-
-    return together.mapInPandas(update, "shard int, filter binary")
+def _shard(hash_: Column, shards: int) -> Column:
+    return F.pmod(F.shiftright(hash_, 20), F.lit(shards)).cast("int")
+
+
+def _changed_filters(filters: DataFrame, moved: DataFrame, shards: int) -> DataFrame:
+    """Filters after lines became removable (`by` 1) or ceased to be (-1); null for a filter that is full."""
+    changes = moved.select(_shard(F.xxhash64("key"), shards).alias("shard"), F.xxhash64("key").alias("hash"), "by")
+
+    def change(key: tuple, old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
+        gone, come = (new.loc[new["by"] == by, "hash"].to_numpy(dtype=np.int64) for by in (-1, 1))
+        if len(old):
+            held = CuckooFilter.from_bytes(old["filter"].iloc[0])
+            held.delete(gone)
+            data = held.to_bytes() if held.insert(come) else None
+        else:
+            data = CuckooFilter.build(come).to_bytes()
+        return pd.DataFrame({"shard": [key[0]], "filter": [data]})
+
+    return filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(change, "shard int, filter binary")
 
 
 def dedup_lines(docs: DataFrame, index: LineIndex) -> DataFrame:

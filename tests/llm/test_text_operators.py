@@ -305,9 +305,9 @@ def test_values_may_change_their_number_of_words(spark):
 def test_slots_must_map_consistently():
     """One value of the question can't stand for two in the same occurrence."""
     texts = pa.array(["give 3 apples and take 3 pears from the old box", "give 7 apples and take 8 pears from the old box"])
-    found = decontamination.template_windows(texts, 8)
-    one, two = ([s.as_py() for s, r in zip(found["slots"], found["row"]) if r.as_py() == k] for k in (0, 1))
-    assert found["window"].to_pylist()[: len(one)] == found["window"].to_pylist()[len(one) :]
+    rows, _, windows, slots = decontamination.text_windows(texts, [decontamination.Size(False, 8)])
+    one, two = ([s.as_py() for s, r in zip(slots, rows) if r.as_py() == k] for k in (0, 1))
+    assert windows.to_pylist()[: len(one)] == windows.to_pylist()[len(one) :]
     assert len(set(one[0])) == 1 and len(set(two[0])) == 2
 
 
@@ -324,6 +324,39 @@ def test_verbatim_copies_are_always_found(spark):
     ]
 
 
+def test_very_short_items_count_only_alone(spark):
+    texts = ["Yes, and yes again, said the man.", "Did he? Yes. He did.", "one\nyes\ntwo", "YES", "the new york times", "Is it far? It is.", None]
+    table = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(texts)], "doc_id long, text string, item_id string, coverage int")
+    items = spark.createDataFrame([(1, "Yes."), (1, "New York"), (None, "it is")], "item_id long, text string")
+    found = decontamination.find_leaks(table, items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect() if r.item_id) == [(1, 1), (2, 1), (3, 1)]
+    assert [r.doc_id for r in found.where("item_id is null").collect()] == [5]
+    left = decontamination.remove_leaks(table, items)
+    assert sorted(r.doc_id for r in left.collect()) == [0, 4, 6] and left.columns == table.columns
+
+
+def test_copies_match_a_search_for_every_run_of_words(spark):
+    """Items as they stand: a text has one if it has enough of its windows at one distance."""
+    rng = random.Random(11)
+    items = [prose(100 + i, rng.randint(5, 30)) for i in range(12)]
+    docs = []
+    for i in range(60):
+        item = items[rng.randrange(12)]
+        a = rng.randrange(len(item))
+        docs.append(prose(i, rng.randint(0, 40)) + item[a : a + rng.randint(1, 30)] + prose(200 + i, 9))
+
+    def windows(words: list[str], n: int) -> list[tuple]:
+        return [tuple(words[i : i + n]) for i in range(len(words) - n + 1)]
+
+    expected = set()
+    for i, item in enumerate(items):
+        own = windows(item, min(8, len(item)))
+        expected |= {(d, i) for d, doc in enumerate(docs) if len(set(own) & set(windows(doc, min(8, len(item))))) >= 0.4 * len(own)}
+    table = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string").repartition(4)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table, benchmark).collect()} == expected and expected
+
+
 # Conversations
 
 
@@ -413,16 +446,35 @@ def test_shared_lines_match_brute_force_and_deletion_undoes_insertion(spark):
     assert lines.dedup_lines(table.limit(0), index).count() == 0
 
 
-def test_cuckoo_filter_grows_and_forgets():
+def test_cuckoo_filter_keeps_what_is_not_deleted():
     rng = np.random.default_rng(2)
-    hashes = rng.integers(-(2**63), 2**63, 4000)
-    held = CuckooFilter(100)
-    held.insert(hashes)
+    hashes = rng.integers(-(2**63), 2**63, 60_000)
+    held = CuckooFilter.build(hashes[:30_000])
+    assert held.insert(hashes[30_000:])
     held = CuckooFilter.from_bytes(held.to_bytes())
     assert held.contains(hashes).all()
     assert held.contains(rng.integers(-(2**63), 2**63, 20_000)).mean() < 0.01
-    held.delete(hashes[:3000])
-    assert held.contains(hashes[3000:]).all() and held.contains(hashes[:3000]).mean() < 0.01
+    held.delete(hashes[:30_000])
+    assert held.contains(hashes[30_000:]).all() and held.contains(hashes[:30_000]).mean() < 0.01
+    assert not held.insert(rng.integers(-(2**63), 2**63, 200_000))
+
+
+@pytest.mark.parametrize("shard_lines", [3, 100_000])
+def test_index_that_grows_and_shrinks_keeps_every_removable_line(spark, monkeypatch, shard_lines):
+    monkeypatch.setattr(lines, "SHARD_LINES", shard_lines)
+    index = lines.LineIndex.empty(spark)
+    index.shards = 1
+
+    def docs(first: int, last: int):
+        """Six documents for each hundred of lines, which all of them have."""
+        row = F.explode(F.sequence(F.lit(0), F.lit(5))).alias("copy")
+        text = F.concat_ws("\n", F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.concat(F.lit("line " * 9), (F.col("id") * 100 + i).cast("string"))))
+        return spark.range(first, last).select("id", row).select((F.col("id") * 10 + F.col("copy")).alias("doc_id"), text.alias("text"))
+
+    index = index.insert(docs(0, 5)).insert(docs(5, 60)).delete(docs(0, 30))
+    left = index.removable().select("key", F.lit(1).cast("long").alias("doc_id"))
+    assert index.size == left.count() == 3000 and index.may_hold(left).count() == 3000
+    assert index.shards > 1 or shard_lines > 3
 
 
 # Mixes
