@@ -2,14 +2,15 @@
 
 Every element gets a density: its characters per tag, lowered by the share of characters
 and tags inside links. The element whose children's densities sum highest is the core of the
-article. The article is the element around the core that is marked as one, or else the largest
-one that is mostly plain text. All of it stays but lists of links beside the core. The lowest
-density on the way from the core up to the body is the threshold for parts outside the article.
+article, and all of it stays. The lowest density on the way from the core up to the body is the
+threshold for what lies beside it: sections of the same article are dense, while a slogan, a
+notice or a copyright line is not. Where an element on that way is marked as the article, all
+of it stays but menus.
 
 Elements that say themselves what they are (navigation, forms, adverts, reader comments and
-the like) are taken out before anything is measured. A tag like nav is clear; a form or a class
-name is not, so those elements stay if they hold most of the page's plain text and no element
-beside them is marked as the article.
+the like) are taken out before anything is measured. A tag like nav is clear, if it is closed; a
+form or a class name is not, so those elements stay if they hold most of the page's plain text
+and no element beside them is marked as the article.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ _TAG = re.compile(
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_HREF = re.compile(r"\bhref\s*=\s*[\"']?\s*(?:[a-z]+:)?//", re.IGNORECASE)
+_NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,7 +42,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
     "time tt u var label wbr".split()
 )
-FURNITURE = frozenset("nav header footer aside button select dialog menu head".split())
+FURNITURE = frozenset("nav header footer aside button select dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu "
     "modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored "
@@ -48,30 +51,42 @@ FURNITURE_NAMES = frozenset(
 )
 # Class names with one of these words tell how a page is set up (no-sidebar, comments-open), not what an element is.
 STATES = frozenset("no not non has have with without open opened closed enabled disabled hide hidden".split())
+# An id is often the address of a passage (related-work), so it counts only if all its words are of these or the names above.
+PLACES = frozenset("area bar block bottom box container inner left list outer right section top wrap wrapper".split())
 # Page builders call every block a widget, so this counts only as a whole name.
 WHOLE_NAMES = frozenset(["widget"])
-# Fewer links than this are part of a text, however short it is.
-LEAST_LINKS = 3
+# Fewer links than this are part of a text, however short it is. Links to other sites are sources, not a menu.
+LEAST_LINKS = 4
+# What lies beside the core of an article that isn't marked stays from this share of the threshold on.
+BESIDE = 0.1
 # Tags that an opening tag of the same group ends, as browsers do.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+# What an element adds to the one around it; `site_chars` are those in links within the site.
+SUMS = ("chars", "link_chars", "site_chars", "tags", "link_tags")
+
+
 class Node:
     """An element with its own and its descendants' text lengths."""
 
-    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "first", "last", "density", "doubtful")
+    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "site_chars", "tags", "link_tags", "first", "last", "density", "doubtful")
 
     def __init__(self, tag: str, parent: Node | None, first: int, doubtful: bool = False):
         self.tag, self.parent, self.children, self.doubtful = tag, parent, [], doubtful
-        self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.chars = self.link_chars = self.site_chars = self.tags = self.link_tags = 0
         self.first, self.last, self.density = first, first, 0.0
 
 
-def _named_as_furniture(attributes: str) -> bool:
+def _named_as_furniture(tag: str, attributes: str) -> bool:
     """Whether a class, id or role says that the element is no part of the article."""
+    if tag in HEADINGS:
+        return False
     for m in _NAMED.finditer(attributes):
-        for name in (m[1] or m[2] or m[3] or "").lower().split():
+        for name in (m[2] or m[3] or m[4] or "").lower().split():
             words = set(re.split(r"[_-]+", name))
+            if m[1].lower() == "id" and (tag == "section" or words - FURNITURE_NAMES - PLACES):
+                continue
             if STATES.isdisjoint(words) and (name in WHOLE_NAMES or not FURNITURE_NAMES.isdisjoint(words - WHOLE_NAMES)):
                 return True
     return False
@@ -98,7 +113,7 @@ def _remove_doubtful(root: Node, pieces: list[tuple[int, str]]) -> None:
         pieces[node.first : node.last] = [(block, "") for block, _ in pieces[node.first : node.last]]
         up = node.parent
         while up is not None:
-            for name in ("chars", "link_chars", "tags", "link_tags"):
+            for name in SUMS:
                 setattr(up, name, getattr(up, name) - getattr(node, name))
             up = up.parent
 
@@ -107,18 +122,23 @@ def parse(html: str) -> tuple[Node, list[tuple[int, str]]]:
     """The tree of elements, and the page's text pieces with the number of the block each is in."""
     root = node = Node("body", None, 0)
     pieces: list[tuple[int, str]] = []
-    block, at, links, forms, articles = 0, 0, 0, 0, 0
+    block, at, links, outward, forms, articles = 0, 0, 0, 0, 0, 0
 
-    def close(upto: Node) -> None:
-        nonlocal node, links, forms, articles
+    def close(upto: Node, by_tag: bool = False) -> None:
+        nonlocal node, links, outward, forms, articles
         while True:
             node.last = len(pieces)
             links -= node.tag == "a"
+            outward = outward if links else 0
             forms -= node.tag == "form"
             articles -= node.tag in ("article", "main")
             up = node.parent
-            for name in ("chars", "link_chars", "tags", "link_tags"):
-                setattr(up, name, getattr(up, name) + getattr(node, name))
+            if node is upto and by_tag and node.tag in FURNITURE and not (node.tag == "header" and articles):
+                del pieces[node.first :]
+                up.children.remove(node)
+            else:
+                for name in SUMS:
+                    setattr(up, name, getattr(up, name) + getattr(node, name))
             done, node = node, up
             if done is upto:
                 return
@@ -133,15 +153,15 @@ def parse(html: str) -> tuple[Node, list[tuple[int, str]]]:
             n = n.parent
         return None
 
-    containers = frozenset("ul ol dl table div section article main body".split())
-    furniture: list[str] = []  # open tags inside the furniture element being skipped
+    containers = FURNITURE | frozenset("ul ol dl table div section article main body".split())
 
     def text(piece: str) -> None:
-        if piece and not furniture:
+        if piece:
             pieces.append((block, piece))
             n = len(_SPACE.sub(" ", piece).strip())
             node.chars += n
             node.link_chars += n if links else 0
+            node.site_chars += n if links and not outward else 0
 
     for m in _TAG.finditer(html):
         text(html[at : m.start()])
@@ -149,22 +169,14 @@ def parse(html: str) -> tuple[Node, list[tuple[int, str]]]:
         if m[3] is None:
             continue
         closing, tag = m[2] == "/", m[3].lower()
-        if furniture:
-            if closing:
-                if tag in furniture:
-                    while furniture.pop() != tag:
-                        pass
-            elif tag not in VOID and tag not in ("p", "li") and not m[4].endswith("/"):
-                furniture.append(tag)
-            continue
         if tag not in INLINE and tag != "br":
             block += 1
-        if tag in ("html", "body"):
+        if tag in ("html", "head", "body"):
             continue
         if closing:
             found = nearest({tag}, frozenset() if tag in containers else containers)
             if found is not None:
-                close(found)
+                close(found, by_tag=True)
             continue
         if tag in VOID:
             node.tags += 1
@@ -176,14 +188,15 @@ def parse(html: str) -> tuple[Node, list[tuple[int, str]]]:
                 open_one = nearest(ends, containers) if ends else None
                 if open_one is not None:
                     close(open_one)
-        if tag in FURNITURE and not (tag == "header" and articles):
-            if not m[4].endswith("/"):
-                furniture.append(tag)
+        if tag in FURNITURE and m[4].endswith("/"):
             continue
-        doubtful = tag == "form" or (tag == "label" and forms > 0) or _named_as_furniture(m[4])
+        # Furniture that is never closed ends with the element around it, and may hold the article.
+        unclosed = tag in FURNITURE and not (tag == "header" and articles)
+        doubtful = tag == "form" or (tag == "label" and forms > 0) or unclosed or _named_as_furniture(tag, m[4])
         child = Node(tag, node, len(pieces), doubtful)
         child.tags = 1
         links += tag == "a"
+        outward += tag == "a" and _HREF.search(m[4]) is not None
         forms += tag == "form"
         child.link_tags = 1 if links else 0
         articles += tag in ("article", "main")
@@ -199,20 +212,13 @@ def parse(html: str) -> tuple[Node, list[tuple[int, str]]]:
     return root, pieces
 
 
-def _is_link_list(node: Node) -> bool:
-    """Several links that hold most of the text; a heading that links to itself is none."""
-    return node.link_tags >= LEAST_LINKS and 2 * node.link_chars > node.chars
-
-
-def _whole_article(way: list[Node]) -> Node:
-    """The element that holds the whole article, from the way between its core and the body."""
-    marked = [n for n in way if n.tag in ("article", "main")]
-    plain = [n for n in way if 2 * n.link_chars <= n.chars]
-    return (marked or plain or way[:1])[-1]
+def _is_menu(node: Node) -> bool:
+    """Several links within the site that hold most of the text; a heading that links to itself is none."""
+    return node.link_tags >= LEAST_LINKS and 2 * node.site_chars > node.chars
 
 
 def _article_spans(article: Node, way: list[Node]) -> Iterator[tuple[int, int]]:
-    """Runs of text pieces in the article: its whole core, and all beside it but lists of links."""
+    """Runs of text pieces in a marked article: its whole core, and all beside it but menus."""
     core, around, todo = way[0], set(way), [article]
     while todo:
         node = todo.pop()
@@ -221,11 +227,40 @@ def _article_spans(article: Node, way: list[Node]) -> Iterator[tuple[int, int]]:
             if child.tag not in INLINE or child in around:
                 yield edge, child.first
                 edge = child.last
-                if child in around or not _is_link_list(child):
+                if child in around or not _is_menu(child):
                     todo.append(child)
         yield edge, node.last
 
 
+def _parts(node: Node, pieces: list[tuple[int, str]]) -> Iterator[Node]:
+    """The blocks in an element, in order; text and inline elements between two of them count as one."""
+    run = Node("", node, node.first)
+    for child in [*node.children, None]:
+        if child is None or child.tag not in INLINE:
+            run.last = child.first if child else node.last
+            linked = sum(c.link_chars for c in node.children if run.first <= c.first < run.last)
+            run.chars, run.link_chars = sum(len(p.strip()) for _, p in pieces[run.first : run.last]), linked
+            if run.chars:
+                yield run
+            if child:
+                yield child
+                run = Node("", node, child.last)
+
+
+def _beside(inner: Node, outer: Node, pieces: list[tuple[int, str]], page: Node, threshold: float) -> Iterator[tuple[int, int]]:
+    """Runs of text pieces around `inner` that are dense enough, and the headings right before these and it."""
+    follows = False
+    for part in reversed(list(_parts(outer, pieces))):
+        if part is inner:
+            follows = True
+        elif part.tag not in HEADINGS:
+            follows = part.chars > 0 and not _is_menu(part) and composite_density(part, page) >= threshold
+            if follows:
+                yield part.first, part.last
+        elif follows:
+            yield part.first, part.last
+
+
 def composite_density(node: Node, page: Node) -> float:
     """Characters per tag, adjusted by the text and tags in links."""
     chars, tags = node.chars, max(node.tags, 1)
@@ -253,18 +288,12 @@ def main_text(html: str | None) -> str:
         node = node.parent
         way.append(node)
     threshold = min(n.density for n in way)
-    article = _whole_article(way)
-    spans = list(_article_spans(article, way))
+    marked = [n for n in way if n.tag in ("article", "main")]
+    article = marked[-1] if marked else best
+    spans = list(_article_spans(article, way)) if marked else [(best.first, best.last)]
     outside = way[way.index(article) :]
-    for inner, outer in zip(outside, outside[1:]):
-        edge = outer.first
-        for child in [*outer.children, None]:
-            # Text that stands in the element itself shares the element's density.
-            spans.append((edge, child.first if child else outer.last))
-            if child:
-                edge = child.last
-                if child is not inner and child.density >= threshold:
-                    spans.append((child.first, child.last))
+    for inner, outer in zip(outside, outside[1:], strict=False):
+        spans.extend(_beside(inner, outer, pieces, root, threshold if marked else BESIDE * threshold))
     lines: list[str] = []
     last = None
     for first, end in sorted(spans):

@@ -568,3 +568,42 @@ def test_names_and_forms_around_an_article_do_not_remove_it(opening):
 def test_blocks_of_a_page_builder_stay():
     blocks = "".join(f"<div class='elementor-widget-container'><p>Part {i} of the text.</p></div>" for i in range(9))
     assert html_text.main_text(f"<div>{blocks}</div>").count("\n") == 8
+
+
+PARAGRAPHS = f"<p>{'Long text. ' * 27}</p>" * 5
+TEXT = "\n".join([("Long text. " * 27).strip()] * 5)
+
+
+@pytest.mark.parametrize("tag", ["nav", "aside", "header"])
+def test_furniture_without_an_end_ends_with_its_parent(tag):
+    assert html_text.main_text(f"<body><div><{tag}><a href=/>Home</a> and more</div><div><h1>Title</h1>{PARAGRAPHS}</div></body>") == f"Title\n{TEXT}"
+    assert html_text.main_text(f"<body><{tag}><ul><li><a href=/>Home</a></ul><article>{PARAGRAPHS}</article></body>") == TEXT
+    assert html_text.main_text(f"<head><meta charset=x><body><{tag}><div>Home</{tag}><div>{PARAGRAPHS}</div>") == TEXT
+
+
+def test_addresses_of_passages_remove_nothing():
+    inside = "<h2 id='related-work'>Related work</h2><p>One.</p><h2 id=search-trees class=search>Search trees</h2><section id='social-policy'><p>Two.</p></section>"
+    for tag in ("article", "div"):
+        page = f"<{tag}>{PARAGRAPHS}{inside}</{tag}><div id=comments-section><p>{'Reader. ' * 30}</p></div>"
+        assert html_text.main_text(page) == f"{TEXT}\nRelated work\nOne.\nSearch trees\nTwo."
+
+
+def test_sources_of_an_article_stay_and_menus_go():
+    sources = "".join(f"<li><a href='https://{i}.example.org/a'>Source {i}</a>" for i in range(6))
+    menu = "".join(f"<li><a href='/{i}'>Story {i}</a>" for i in range(6))
+    page = f"<article><div>{PARAGRAPHS}</div><ol>{sources}</ol><ul>{menu}</ul></article>"
+    assert html_text.main_text(page) == TEXT + "".join(f"\nSource {i}" for i in range(6))
+
+
+def test_density_decides_what_belongs_to_an_unmarked_article(monkeypatch):
+    page = (f"<body><div>Call us now</div><div><div><h1>Title</h1><div>{PARAGRAPHS}</div><div><p>{'A shorter part. ' * 6}</p></div></div>"
+            "<div><p>Buy our book</p></div></div><h3>More</h3><div>All rights reserved</div></body>")
+    expected = f"Title\n{TEXT}\n{('A shorter part. ' * 6).strip()}"
+    assert html_text.main_text(page) == expected
+    monkeypatch.setattr(html_text, "composite_density", lambda node, page: 1.0)
+    assert html_text.main_text(page) != expected
+
+
+def test_a_very_long_page_stays_whole():
+    text = html_text.main_text(f"<nav>x</nav><div>{'<p>Some words of a long page.</p>' * 50_000}</div>")
+    assert text.count("\n") == 49_999
