@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
 from admitlake.plans import monthly, serving
-from admitlake.plans.batch_layer import RUN_DETAILS
+from admitlake.plans.batch_layer import RUN_DETAILS, ServingStore
+from admitlake.streaming.speed_layer import upsert_batch
 from tests.compare import assert_same_rows, duckdb_frame
 
 CASES = [
@@ -130,3 +134,23 @@ def test_merged_view_and_run_report(spark, sf001):
     nulls = monthly.null_key_groups(spark, sf001).count()
     assert report["null_key_groups"] == nulls
     assert merged.count() == counts["groups"] - nulls
+
+
+def test_micro_batches_one_by_one_give_what_one_aggregate_gives(spark, tmp_path):
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    rng = random.Random(3)
+    rows = [(batch, uf, start, start + timedelta(minutes=1), rng.randint(1, 9), 0, 1.0, None, start)
+            for batch in (1, 2, 4, 5) for uf in rng.sample(["SP", "RJ", "MG", ""], 2)]
+    schema = ("batch_id long, uf string, janela_inicio timestamp, janela_fim timestamp, total_internacoes long, total_obitos long, "
+              "total_valor double, internacoes_por_cid map<string,long>, processado_em timestamp")
+    writes = spark.createDataFrame([*rows, rows[0]], schema)
+    writes.write.parquet(f"{tmp_path}/speed_view_writes.parquet")
+    table = ServingStore(spark, f"{tmp_path}/serving").speed_view
+    apply = upsert_batch(table)
+    # Batch 3 is empty, and batch 2 comes twice.
+    for batch in (1, 2, 3, 2, 4, 5):
+        apply(writes.where(F.col("batch_id") == batch).drop("batch_id", "internacoes_por_cid").distinct(), batch)
+    assert table.committed_versions() == [2, 3, 5, 6]
+    columns = ["uf", "janela_inicio", "total_internacoes"]
+    expected = serving.microbatch_upsert(spark, str(tmp_path)).select(*columns).collect()
+    assert sorted(table.current().select(*columns).collect()) == sorted(expected)
