@@ -29,7 +29,12 @@ def is_json_object(text: Column) -> Column:
     """True when the text is one well-formed JSON object; false for null, arrays, scalars and junk."""
     # Parsers stop after the first object; as the content of an array the text must be one value.
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & F.rtrim(text).endswith("}"), F.lit(False))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & _in_braces(text), F.lit(False))
+
+
+def _in_braces(text: Column) -> Column:
+    space = F.lit(" \t\r\n")
+    return F.ltrim(text, space).startswith("{") & F.rtrim(text, space).endswith("}")
 
 
 def decode_payload(value: Column | str, schema=EVENT_SCHEMA) -> Column:
@@ -51,9 +56,14 @@ def decode_payload(value: Column | str, schema=EVENT_SCHEMA) -> Column:
             fields[name] = F.when(is_text, F.try_variant_get(fields[name], "$", "string"))
         return F.struct(*[c.alias(name) for name, c in fields.items()])
 
-    # As a lambda's argument the parsed event is one value, however many fields are taken from it.
-    parsed = F.transform(F.array(F.from_json(text, typed, _JSON_READ_OPTIONS)), strict)
-    return F.when(is_json_object(text), parsed[0])
+    # As the content of an array, text with anything beside one object is malformed or has several elements.
+    content = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(typed), _JSON_READ_OPTIONS)
+
+    def only(events: Column) -> Column:
+        return F.when((F.size(events) == 1) & events[0].isNotNull() & _in_braces(text), F.transform(events, strict)[0])
+
+    # As a lambda's argument the parsed content is one value, however often it is used.
+    return F.transform(F.array(content), only)[0]
 
 
 def event_subschema(columns: list[str]) -> T.StructType:

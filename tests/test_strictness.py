@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from admitlake.functions.codec import decode_payload
+from admitlake.functions.codec import decode_payload, is_json_object, payload_text
 from admitlake.operators.logs import dead_letters
 from admitlake.plans.serving import DEFAULT_LIMIT, select_views
 
@@ -19,6 +19,13 @@ def test_payload_must_be_one_object(spark, payload):
     assert table.select(decode_payload("value").alias("event")).first().event is None
 
 
+@pytest.mark.parametrize("payload", ['{"uf":"SP"}\n', ' \t{"uf":"SP"}\r\n', '{"uf":"SP","more":[{"a":"}]"}]}'])
+def test_white_space_and_unknown_fields_are_no_fault(spark, payload):
+    table = spark.createDataFrame([(payload,)], "value string").select(F.col("value").cast("binary").alias("value"))
+    found = table.select(decode_payload("value").alias("event"), is_json_object(payload_text("value")).alias("is_object")).first()
+    assert found.event.uf == "SP" and found.is_object
+
+
 @pytest.mark.parametrize("cost", ['"NaN"', '"Infinity"', "NaN", "-Infinity"])
 def test_cost_must_be_a_number(spark, cost):
     payload = f'{{"uf":"SP","valor_aih":{cost}}} '
