@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from admitlake.functions.text import as_col
+from admitlake.functions.text import as_col, lenient_int
 
 # Age bands as (label, inclusive upper bound); ages above the last bound are "80+".
 AGE_BANDS: list[tuple[str, int]] = [
@@ -36,7 +36,7 @@ def decode_sex(c: Column | str) -> Column:
 
 def age_years(idade: Column | str, cod_idade: Column | str) -> Column:
     """Age in whole years: 0 for ages given in days or months, at least 100 for the over-100 unit."""
-    age, unit = as_col(idade), as_col(cod_idade)
+    age, unit = lenient_int(idade), lenient_int(cod_idade)
     return (
         F.when(age.isNull(), F.lit(None).cast("int"))
         .when(unit.isin(AGE_UNIT_DAYS, AGE_UNIT_MONTHS), F.lit(0))

@@ -35,13 +35,17 @@ def number_rows(
     group_by: list[str] | None = None,
     num_partitions: int | None = None,
     keep: list[str] | None = None,
+    computed: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Adds `out` (BIGINT), the 1-based position of each row in `order`, restarting per group.
 
-    With `keep`, only these columns are written to the checkpoint and returned.
+    With `keep`, only these columns are written to the checkpoint and returned. `computed`
+    adds columns once the rows lie in order: what is costly to compute belongs there, as
+    everything before is computed twice, once for a sample that finds the ranges.
     """
     group_by = group_by or []
-    keep = df.columns if keep is None else keep
+    computed = computed or {}
+    keep = [*df.columns, *computed] if keep is None else keep
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,6 +53,7 @@ def number_rows(
     laid_out = (
         df.repartitionByRange(n, *range_order)
         .sortWithinPartitions(*range_order)
+        .withColumns(computed)
         .select(*dict.fromkeys([*keep, *group_by]))
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())

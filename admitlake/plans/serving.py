@@ -13,13 +13,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from admitlake.operators import logs, rollups
 from admitlake.plans import batch_layer, merged
 from admitlake.plans.batch_layer import ServingStore, run_batch_layer, seed
 from admitlake.runtime import work_dir
-from admitlake.schemas import BATCH_VIEW_KEY, MONTHLY_METRICS, SPEED_VIEW_KEY, SPEED_VIEW_TTL_SECONDS
-from admitlake.sources.serving import expire, latest_per_key
+from admitlake.schemas import BATCH_VIEW_KEY, MONTHLY_METRICS, SPEED_VIEW_KEY, SPEED_VIEW_SCHEMA, SPEED_VIEW_TTL_SECONDS
+from admitlake.sources.serving import ServingTable, expire, latest_per_key
 from admitlake.sources.tables import read_table
 
 BATCH_VIEW_TABLE = "batch_view_current"
@@ -54,6 +55,9 @@ PREVIEW_COLUMNS = ["tabela", "pos", "uf", "ano", "mes", "fonte", "janela_inicio"
 BATCH_VIEW_COLUMNS = ["uf", "ano", "mes", *MONTHLY_METRICS, "processado_em", "versao_batch"]
 SPEED_VIEW_COLUMNS = ["uf", "janela_inicio", "janela_fim", "total_internacoes", "total_obitos",
                       "total_valor", "processado_em", "batch_id"]
+# A speed serving table that remembers the micro-batch of each row and how many writes it stands for.
+COMPACTED_SCHEMA = T.StructType([*SPEED_VIEW_SCHEMA.fields, T.StructField("batch_id", T.LongType()),
+                                 T.StructField("rows_before", T.LongType())])
 
 
 def clamp_limit(limit: int, cap: int = MAX_LIMIT) -> int:
@@ -169,6 +173,29 @@ def microbatch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(speed_writes(spark, data_dir), SPEED_VIEW_KEY, SPEED_VIEW_COLUMNS, F.col("batch_id"))
 
 
+def compact_history(table: ServingTable, writes: DataFrame) -> int:
+    """Rewrites a history of speed serving writes as the table's base version, which is returned.
+
+    The base holds one whole row per key: the write with the latest time, then batch.
+    `rows_before` is the number of writes it replaces. The base takes the number of the last
+    micro-batch, so later ones go on top of it. Readers see it once it is written to the
+    end; the history itself is left as it is. An empty history gives an empty base 0.
+    """
+    values = [f.name for f in SPEED_VIEW_SCHEMA.fields if f.name not in SPEED_VIEW_KEY] + ["batch_id"]
+    latest = F.max_by(F.struct(*values), F.struct("processado_em", "batch_id"))
+    base = writes.groupBy(*SPEED_VIEW_KEY).agg(latest.alias("write"), F.count(F.lit(1)).alias("rows_before"))
+    version = writes.agg(F.max("batch_id")).first()[0] or 0
+    table.replace(base.select(*SPEED_VIEW_KEY, "write.*", "rows_before"), version)
+    return version
+
+
+def master_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All writes to the speed serving table rewritten as one base version, with the writes each row replaces."""
+    table = ServingTable(spark, work_dir(spark, "speed-base"), COMPACTED_SCHEMA, SPEED_VIEW_KEY)
+    compact_history(table, speed_writes(spark, data_dir))
+    return table.current().select(*SPEED_VIEW_COLUMNS, "rows_before", F.lit(1).cast("long").alias("rows_kept"))
+
+
 def view_expire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current speed serving rows still alive seven days after their last write."""
     return expire(speed_view_current(spark, data_dir), "processado_em", EXPIRY_AS_OF, SPEED_VIEW_TTL_SECONDS)
@@ -269,6 +296,13 @@ SELECT {_SPEED_COLUMNS_SQL} FROM (
                                ORDER BY processado_em DESC, batch_id DESC) AS rn
   FROM speed_view_writes) WHERE rn = 1"""
 
+MASTER_COMPACTION_SQL = f"""
+SELECT {_SPEED_COLUMNS_SQL}, rows_before, CAST(1 AS BIGINT) AS rows_kept FROM (
+  SELECT *, row_number() OVER (PARTITION BY uf, janela_inicio, janela_fim
+                               ORDER BY processado_em DESC NULLS LAST, batch_id DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY uf, janela_inicio, janela_fim) AS rows_before
+  FROM speed_view_writes) WHERE rn = 1"""
+
 MICROBATCH_UPSERT_SQL = f"""
 SELECT {_SPEED_COLUMNS_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY uf, janela_inicio, janela_fim ORDER BY batch_id DESC) AS rn

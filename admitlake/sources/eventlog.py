@@ -50,26 +50,31 @@ class FileLog:
     topic: str = DEFAULT_TOPIC
 
 
-def key_partition(key: Column, value: Column, partitions: int = LOG_PARTITIONS) -> Column:
-    """The log partition of a record: by key hash, equal for equal keys; keyless records spread by value."""
-    by_key = F.pmod(F.hash(key), F.lit(partitions))
-    by_value = F.pmod(F.hash(value), F.lit(partitions))
-    return F.when(key.isNotNull(), by_key).otherwise(by_value).cast("int")
+def event_key() -> Column:
+    """The key of an event's record: its state."""
+    return F.col("uf").cast("binary")
 
 
-def event_records(events: DataFrame, topic: str = DEFAULT_TOPIC, partitions: int = LOG_PARTITIONS,
-                  keep: list[str] | None = None) -> DataFrame:
+def event_value() -> Column:
+    """The value of an event's record: its 22 fields as UTF-8 JSON."""
+    return encode_event(EVENT_COLUMNS).cast("binary")
+
+
+def event_partition(partitions: int = LOG_PARTITIONS) -> Column:
+    """The log partition of an event: by state, so equal for equal keys; events without a state spread by content."""
+    by_key = F.pmod(F.hash("uf"), F.lit(partitions))
+    by_content = F.pmod(F.hash(*EVENT_COLUMNS), F.lit(partitions))
+    return F.when(F.col("uf").isNotNull(), by_key).otherwise(by_content).cast("int")
+
+
+def event_records(events: DataFrame, topic: str = DEFAULT_TOPIC, partitions: int = LOG_PARTITIONS) -> DataFrame:
     """Log records of events: state as key, the 22-field event as JSON value, partition by key."""
-    key = F.col("uf").cast("binary")
-    value = encode_event(EVENT_COLUMNS).cast("binary")
-    out = events.select(
+    return events.select(
         F.lit(topic).alias("topic"),
-        key_partition(key, value, partitions).alias("partition"),
-        key.alias("key"),
-        value.alias("value"),
-        *[F.col(c) for c in (keep or [])],
+        event_partition(partitions).alias("partition"),
+        event_key().alias("key"),
+        event_value().alias("value"),
     )
-    return out
 
 
 def write_kafka(records: DataFrame, target: KafkaLog) -> None:
@@ -87,15 +92,17 @@ def log_end_offsets(spark: SparkSession, target: FileLog) -> DataFrame:
     return existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
 
 
-def write_file_log(records: DataFrame, target: FileLog, order: list[Column], record_time=None) -> DataFrame:
-    """Appends one produced batch of records to a file log, with consecutive offsets per partition.
+def write_file_log(events: DataFrame, target: FileLog, order: list[Column], record_time=None) -> DataFrame:
+    """Appends events to a file log as one produced batch, with consecutive offsets per partition.
 
     Offsets follow `order` and continue from each partition's current end; every
-    record gets the same record time (now, unless given). Returns the written records.
+    record gets the same record time (now, unless given). Events are encoded once, after
+    they are put in order. Returns the written records.
     """
-    spark = records.sparkSession
+    spark = events.sparkSession
     stamp = F.lit(record_time or datetime.now(timezone.utc)).cast("timestamp")
-    numbered = number_rows(records, order, out="_pos", group_by=["partition"])
+    numbered = number_rows(events.withColumn("partition", event_partition()), order, out="_pos", group_by=["partition"],
+                           keep=["partition", "key", "value"], computed={"key": event_key(), "value": event_value()})
     bases = log_end_offsets(spark, target)
     written = (
         numbered.join(bases, "partition", "left")

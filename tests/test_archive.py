@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from admitlake.functions.codec import decode_records
 from admitlake.operators import logs
+from admitlake.operators.numbering import number_rows
 from admitlake.plans import archive, source
 from admitlake.plans import log as log_plans
 from admitlake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
@@ -68,10 +69,8 @@ def test_merged_from_batch_copies_every_row(spark, odd_dir):
 
 
 def test_dry_run_publishes_nothing(spark, odd_dir, tmp_path):
-    from admitlake.sources.eventlog import event_records
-
     archived = spark.read.parquet(f"{odd_dir}/master_events.parquet")
-    out = archive.publish(event_records(archived), None)
+    out = archive.publish(archived, None)
     assert out.count() == archived.count()
     assert list(tmp_path.iterdir()) == []
 
@@ -97,3 +96,27 @@ def test_recovered_and_remaining_dead_letters_are_all_rejected_ones(spark, reque
     again = logs.validate_events(logs.decode_log(read_file_log(spark, target.path)))
     assert again.count() == recovered.count() == recovered.where("raw_aih is not null").count()
     assert sorted(map(tuple, again.select("uf", "valor_aih").collect())) == sorted(map(tuple, recovered.select("uf", "valor_aih").collect()))
+
+
+def test_published_batches_continue_offsets(spark, odd_dir, tmp_path):
+    events = spark.read.parquet(f"{odd_dir}/master_events.parquet")
+    target = FileLog(str(tmp_path / "log"))
+    for _ in range(2):
+        archive.publish(events, target)
+    log = read_file_log(spark, target.path)
+    assert log.count() == 2 * events.count()
+    ends = log.groupBy("partition").agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("end"), F.countDistinct("offset").alias("ids"))
+    assert ends.where("end != n - 1 OR ids != n").count() == 0
+
+
+def test_columns_computed_in_order_are_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def doubled(value):
+        calls.add(1)
+        return 2 * value
+
+    numbered = number_rows(spark.range(1000), [F.col("id").desc()], computed={"twice": doubled("id")})
+    assert numbered.where("pos = 1000 - id AND twice = 2 * id").count() == 1000
+    assert calls.value == 1000

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from admitlake.plans import monthly, serving
 from admitlake.plans.batch_layer import RUN_DETAILS, ServingStore
+from admitlake.schemas import SPEED_VIEW_KEY
+from admitlake.sources.serving import ServingTable
 from admitlake.streaming.speed_layer import upsert_batch
 from tests.compare import assert_same_rows, duckdb_frame
 
 CASES = [
     (serving.speed_view_current, serving.SPEED_VIEW_CURRENT_SQL),
     (serving.microbatch_upsert, serving.MICROBATCH_UPSERT_SQL),
+    (serving.master_compaction, serving.MASTER_COMPACTION_SQL),
     (serving.view_expire, serving.VIEW_EXPIRE_SQL),
     (serving.view_preview, serving.VIEW_PREVIEW_SQL),
     (serving.serving_preview, serving.SERVING_PREVIEW_SQL),
@@ -154,3 +157,29 @@ def test_micro_batches_one_by_one_give_what_one_aggregate_gives(spark, tmp_path)
     columns = ["uf", "janela_inicio", "total_internacoes"]
     expected = serving.microbatch_upsert(spark, str(tmp_path)).select(*columns).collect()
     assert sorted(table.current().select(*columns).collect()) == sorted(expected)
+
+
+def test_compacted_history_reads_the_same_and_takes_later_batches(spark, odd_dir, tmp_path):
+    writes = serving.speed_writes(spark, odd_dir)
+    table = ServingTable(spark, f"{tmp_path}/base", serving.COMPACTED_SCHEMA, SPEED_VIEW_KEY)
+    version = serving.compact_history(table, writes)
+    columns = serving.SPEED_VIEW_COLUMNS
+    before = sorted(serving.speed_view_latest(writes).select(*columns).collect(), key=str)
+    assert sorted(table.current().select(*columns).collect(), key=str) == before
+    assert table.current().agg(F.sum("rows_before")).first()[0] == writes.count()
+
+    again = ServingTable(spark, f"{tmp_path}/again", serving.COMPACTED_SCHEMA, SPEED_VIEW_KEY)
+    serving.compact_history(again, table.current())
+    assert sorted(again.current().select(*columns).collect(), key=str) == before
+    assert {r.rows_before for r in again.current().collect()} == {1}
+
+    one = table.current().where("uf IS NOT NULL").limit(1).withColumn("total_obitos", F.lit(-7).cast("long")).checkpoint()
+    assert table.upsert(one, version + 1) and not table.upsert(one, version + 1)
+    assert table.current().where("total_obitos = -7").count() == 1
+    assert table.current().count() == len(before)
+
+
+def test_compacting_an_empty_history(spark, odd_dir, tmp_path):
+    table = ServingTable(spark, f"{tmp_path}/base", serving.COMPACTED_SCHEMA, SPEED_VIEW_KEY)
+    assert serving.compact_history(table, serving.speed_writes(spark, odd_dir).limit(0)) == 0
+    assert table.current().count() == 0
