@@ -22,6 +22,8 @@ BASE_WEIGHTS = (5.0, 2.0, 1.0)
 # Documents of a pattern are ordered by a seeded hash with this many values, so the running
 # sums that find the cut see a bounded number of rows whatever the size of a source.
 HASH_STEPS = 1 << 16
+# The plan for all patterns is broadcast if its names have at most this many characters, else joined by shuffle.
+BROADCAST_CHARACTERS = 10_000_000
 
 
 def capped_targets(sizes: dict, weights: dict, total: float, max_repeats: int = MAX_REPEATS) -> dict:
@@ -29,8 +31,8 @@ def capped_targets(sizes: dict, weights: dict, total: float, max_repeats: int =
     targets: dict = {}
     free = {s for s in sizes if weights[s] > 0}
     while free:
-        left = total - sum(targets.values())
-        share = {s: left * weights[s] / sum(weights[x] for x in free) for s in free}
+        left, weight = total - sum(targets.values()), sum(weights[s] for s in sizes if s in free)
+        share = {s: left * weights[s] / weight for s in free}
         full = {s for s in free if share[s] > max_repeats * sizes[s]}
         if not full:
             return dict.fromkeys(sizes, 0.0) | targets | share
@@ -39,53 +41,74 @@ def capped_targets(sizes: dict, weights: dict, total: float, max_repeats: int =
     return dict.fromkeys(sizes, 0.0) | targets
 
 
+def _use_all_ways(to: list[int], room: list[int], leaving: list[list[int]], start: int, end: int) -> None:
+    """Sends as much as fits from start to end (Dinic's algorithm); the arc back of arc i is i ^ 1."""
+    while True:
+        level, queue = {start: 0}, deque([start])
+        while queue:
+            node = queue.popleft()
+            for i in leaving[node]:
+                if room[i] and to[i] not in level:
+                    level[to[i]] = level[node] + 1
+                    queue.append(to[i])
+        if end not in level:
+            return
+        # Next arc to try at each node: one that led nowhere is not tried again at these levels.
+        tried, way, node = [0] * len(leaving), [], start
+        while True:
+            if node == end:
+                amount = min(room[i] for i in way)
+                for i in way:
+                    room[i] -= amount
+                    room[i ^ 1] += amount
+                full = next(k for k, i in enumerate(way) if not room[i])
+                node = to[way[full] ^ 1]
+                del way[full:]
+            elif tried[node] < len(leaving[node]):
+                i = leaving[node][tried[node]]
+                if room[i] and level.get(to[i]) == level[node] + 1:
+                    way.append(i)
+                    node = to[i]
+                else:
+                    tried[node] += 1
+            elif way:
+                node = to[way.pop() ^ 1]
+                tried[node] += 1
+            else:
+                break
+
+
 def route(patterns: dict[tuple, int], targets: dict, max_repeats: int = MAX_REPEATS) -> dict[tuple, int]:
     """Words to take from each pattern so that sources reach their targets at the least repetition.
 
-    Successive cheapest paths over a graph of patterns and sources. The n-th pass over a
-    pattern's words costs n, so costs are convex and whole passes fill up in order.
+    The n-th pass over a pattern's words costs n and nothing else costs anything. The cheapest
+    flow therefore comes pass by pass: as much as first passes allow, then what second passes
+    add, and so on, where later flow may turn earlier flow to another source.
     """
-    start, end = "start", "end"
-    arcs: list[list] = []  # from, to, room left, cost; the arc back is at index ^ 1
-    leaving = defaultdict(list)
-
-    def arc(a: object, b: object, room: int, cost: int) -> None:
-        leaving[a].append(len(arcs))
-        leaving[b].append(len(arcs) + 1)
-        arcs.extend([[a, b, room, cost], [b, a, 0, -cost]])
-
-    for pattern, size in patterns.items():
-        for n in range(max_repeats):
-            arc(start, ("pattern", pattern), size, n + 1)
+    names = sorted(patterns, key=lambda p: [(s is None, s or "") for s in p])
+    start, end = 0, 1
+    source_node = {s: 2 + len(names) + i for i, s in enumerate(targets)}
+    to: list[int] = []
+    room: list[int] = []
+    leaving: list[list[int]] = [[] for _ in range(2 + len(names) + len(targets))]
+
+    def arc(a: int, b: int, size: int) -> None:
+        leaving[a].append(len(to))
+        leaving[b].append(len(to) + 1)
+        to.extend((b, a))
+        room.extend((size, 0))
+
+    for node, pattern in enumerate(names, 2):
+        arc(start, node, 0)
         for source in pattern:
-            arc(("pattern", pattern), ("source", source), size * max_repeats, 0)
+            arc(node, source_node[source], patterns[pattern] * max_repeats)
     for source, target in targets.items():
-        arc(("source", source), end, round(target), 0)
-
-    while True:
-        cost, came, queue = {start: 0}, {}, deque([start])
-        while queue:
-            node = queue.popleft()
-            for i in leaving[node]:
-                _, to, room, price = arcs[i]
-                if room > 0 and cost[node] + price < cost.get(to, float("inf")):
-                    cost[to], came[to] = cost[node] + price, i
-                    queue.append(to)
-        if end not in cost:
-            break
-        path, node = [], end
-        while node != start:
-            path.append(came[node])
-            node = arcs[came[node]][0]
-        amount = min(arcs[i][2] for i in path)
-        for i in path:
-            arcs[i][2] -= amount
-            arcs[i ^ 1][2] += amount
-
-    taken = dict.fromkeys(patterns, 0)
-    for i in leaving[start]:
-        taken[arcs[i][1][1]] += arcs[i ^ 1][2]
-    return taken
+        arc(source_node[source], end, round(target))
+    for _ in range(max_repeats):
+        for i, pattern in zip(leaving[start], names, strict=True):
+            room[i] += patterns[pattern]
+        _use_all_ways(to, room, leaving, start, end)
+    return {pattern: room[i ^ 1] for i, pattern in zip(leaving[start], names, strict=True)}
 
 
 def mix_sources(
@@ -141,18 +164,19 @@ def mix_sources(
         .add("mix_target", "double")
         .add("mix_source_size", "long"),
     )
+    small = sum(len(s or "") + 1 for p in patterns for s in p) <= BROADCAST_CHARACTERS
     so_far = F.sum("words").over(Window.partitionBy("pattern").orderBy("step"))
     # The last step of the additional pass is the one after which the sum is nearest to the rest.
     cuts = (
         steps.withColumn("before", so_far - F.col("words"))
-        .join(F.broadcast(plan), "pattern")
+        .join(F.broadcast(plan) if small else plan, "pattern")
         .where(F.col("before") + F.col("words") / 2 <= F.col("rest"))
         .groupBy("pattern")
         .agg(F.max("step").alias("last_step"))
     )
     plan = plan.join(cuts, "pattern", "left")
     copies = F.col("passes") + F.when((F.col("rest") > 0) & (F.col("step") <= F.col("last_step")), 1).otherwise(0)
-    mixed = packed.join(F.broadcast(plan), "pattern").withColumn("copies", copies.cast("int"))
+    mixed = packed.join(F.broadcast(plan) if small else plan, "pattern").withColumn("copies", copies.cast("int"))
     return with_results(mixed, ["copies", "mix_size", "mix_target", "mix_source_size"])
 
 

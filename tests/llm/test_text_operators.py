@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 from hashlib import sha256
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -491,6 +492,46 @@ def test_fresh_words_come_before_repeats():
     assert taken == {("a",): 50, ("a", "b"): 60, ("b",): 10}
 
 
+def cheapest_by_trial(patterns: dict, targets: dict, repeats: int) -> tuple[int, int]:
+    """Most words that can be routed and the least cost of doing so, over all ways to share out the patterns."""
+    best = {(0, tuple(targets.values())): 0}
+    for pattern, size in patterns.items():
+        ways: dict = {}
+        for (routed, left), cost in best.items():
+            for parts in product(range(size * repeats + 1), repeat=len(pattern)):
+                rest = dict(zip(targets, left))
+                for source, part in zip(pattern, parts):
+                    rest[source] -= part
+                if sum(parts) <= size * repeats and min(rest.values()) >= 0:
+                    state = (routed + sum(parts), tuple(rest.values()))
+                    price = cost + sum(n // size + 1 for n in range(sum(parts)))
+                    ways[state] = min(price, ways.get(state, price))
+        best = ways
+    most = max(routed for routed, _ in best)
+    return most, min(cost for (routed, _), cost in best.items() if routed == most)
+
+
+def test_routes_cost_as_little_as_possible():
+    rng = random.Random(4)
+    for _ in range(40):
+        patterns = {p: rng.randint(0, 3) for p in rng.sample([("a",), ("b",), (None,), ("a", "b"), ("b", None), ("a", "b", None)], 3)}
+        targets = {s: rng.randint(0, 6) for s in ("a", "b", None)}
+        taken = mixing.route(patterns, targets, 2)
+        cost = sum(n // patterns[p] + 1 for p, words in taken.items() for n in range(words))
+        assert (sum(taken.values()), cost) == cheapest_by_trial(patterns, targets, 2)
+
+
+def test_many_sources_are_routed_in_seconds():
+    names = [f"s{i}" for i in range(20_000)]
+    sizes = {s: 100 + i % 900 for i, s in enumerate(names)}
+    patterns = {(s,): n for s, n in sizes.items()} | {(a, b): 50 for a, b in zip(names, names[1:])}
+    start = time.perf_counter()
+    targets = mixing.capped_targets(sizes, {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}, sum(sizes.values()))
+    taken = mixing.route(patterns, targets)
+    assert abs(sum(taken.values()) - sum(targets.values())) < len(names)
+    assert time.perf_counter() - start < 60
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(3)
     rows = [(i, rng.randint(1, 40), rng.choice(["a", "b", "c", None])) for i in range(4000)] + [(None, None, "a"), (7, 3, "b"), (7, 3, "b")]
