@@ -1,7 +1,8 @@
 """Filters web addresses by explicit rules, and by a learned model where no rule fits.
 
 The model is a logistic regression on hashed character n-grams of host and path. It learns
-from a small table of labelled addresses; the one kept here covers the usual kinds of junk.
+from a small table of labelled addresses. Give it your own; the one built here from words of
+common topics is a start, and finds little junk on topics that it doesn't name.
 
 Everything runs as DataFrame functions and Spark ML in the JVM.
 """
@@ -27,43 +28,48 @@ PAGE_RULES = {
     "net/es/": BLOCK,
     "net/fr/": BLOCK,
 }
-# Labelled hosts to learn from: gambling, adult, pill, advert and spam sites, and ordinary ones.
-BLOCKED_HOSTS = """
-casino-online casinoroyal best-casino royal-casino casino-bonus win-big lucky-win win-cash jackpot-win slots-free free-slots
-free-spins freebets sports-bets bets24 bets-live online-bets poker-night poker-bets adult-video adultchat adult-dating sex-cam
-live-sex xxx-tube porn-free free-porn x-rated cheap-viagra viagra-shop pills-online buy-pills diet-pills cheap-meds meds-cheap
-ads-server ad-track adtrack track-click ads-click click-ads popads ads-banner spam-mail spam-blog seo-spam linkfarm link-farm
-farm-links free-money cheap-loans payday-loan get-rich cheap-replica free-crack keygen-free
-""".split()
-ALLOWED_HOSTS = """
-news daily-post weather library university school museum history science health hospital city-council cooking garden travel
-maps trains music theatre film sport football forum thewriter weekly docs software project wiki encyclopedia dictionary law
-court economy bank insurance farmer old-town well-being north-shore open-data nature ocean mountain energy housing jobs
-charity church art photos chess math language poems interviews magazine letters events radio archive winter-tours freedom
-trackers-guild adelaide essex farmhouse cheapside better-homes windmill smith garcia mueller rossi dubois
-hamburg sevilla torino bristol dublin kowalski andersen lindberg moreau fischer
-""".split()
-# Every host comes with the same ordinary addresses, so that only its name tells the labels apart.
+# Words that names of junk and of ordinary sites are made of, by topic.
+BLOCKED_TOPICS = {
+    "gambling": "casino poker slots roulette blackjack betting jackpot bingo lottery sportsbook",
+    "adult": "adult porn sex xxx escort nude erotic webcam fetish hookup",
+    "pills": "viagra cialis pharmacy pills meds steroids xanax slimming painkillers botox",
+    "money": "loans payday forex crypto bitcoin cash income profit credit riches",
+    "copies": "replica rolex handbags outlet sneakers designer luxury watches sunglasses gucci",
+    "pirated": "crack keygen warez torrent serial nulled cheats hacks cracked unlocker",
+    "adverts": "ads adserver popup banner tracker clicks affiliate spam backlinks linkfarm",
+    "fraud": "prize giveaway giftcard winner reward claim survey voucher sweepstakes inheritance",
+}
+ALLOWED_TOPICS = {
+    "learning": "school university college library science physics history language research academy",
+    "public": "council government ministry police court election embassy parliament county archive",
+    "news": "news times herald journal gazette radio weather magazine letters tribune",
+    "nature": "forest river ocean mountain birds farm climate gardens energy water",
+    "food": "kitchen recipes bakery restaurant coffee cheese vineyard cooking market tea",
+    "health": "hospital clinic dentist nursing therapy medicine surgery wellbeing hospice doctors",
+    "sport": "football tennis cycling running rugby swimming sailing chess cricket athletics",
+    "arts": "museum theatre music film photography gallery orchestra poetry opera dance",
+    "computing": "software docs code data project forum wiki cloud systems network",
+    "travel": "hotel airport trains maps tours hostel island camping ferry guide",
+    "people": "smith garcia mueller rossi dubois kowalski andersen moreau fischer novak",
+    "trade": "bank insurance plumber builders furniture printing logistics steel textiles law",
+}
+# What such names are joined with. Ordinary sites use some of the lures, too.
+BLOCKED_LURES = "best cheap free buy win hot live online bonus deals 24 365 vip top now club x big lucky easy".split()
+ALLOWED_EXTRAS = "city national my the old new north green open first local daily centre group best online free live club 24".split()
+EXTRAS_PER_WORD = 5
+# Both kinds of names come with the same addresses, so that only the names tell the labels apart.
 URL_FORMS = [
-    f"https://{before}{{}}.example.{after}"
-    for before in ("", "www.", "m.", "blog.")
-    for after in ("com/en/1204", "org/fr/88.html", "net/de/5120/", "com/es/7")
+    "https://{}.com/",
+    "http://www.{}.net/index.html",
+    "https://{}.org/about/contact",
+    "https://blog.{}.info/2021/03/17/notes",
+    "https://{}.co.uk/articles/1204",
+    "https://m.{}.de/page/7?from=start",
 ]
-# Paths on ordinary hosts: the first kind makes the address junk, the second doesn't.
-BLOCKED_PATHS = """
-free-porn/videos porn/casino casino/bonus online-casino/slots poker/free-chips sports-betting/bets xxx/live-cam sex/chat
-adult/dating buy-viagra cheap-pills/order pharmacy/viagra.html payday-loans/apply free-spins/jackpot replica-watches/cheap
-keygen/crack-download ads/click/banner spam/backlinks win-money/now slots/jackpot.html adult-video/free cheap-meds/online
-""".split()
-ALLOWED_PATHS = """
-news/town-council about/contact wiki/history products/garden-chairs docs/install.html blog/travel-notes science/physics/light
-recipes/apple-cake events/summer-concert forum/topic/questions library/books/new sport/football/results health/sleep
-jobs/teacher.html museum/opening-hours category/music/jazz articles/river-walk support/download school/lessons archive/letters
-weather/tomorrow shop/shoes
-""".split()
-# An address without a rule is blocked if the model gives it more than this chance of being junk. Of labelled
-# addresses left out of training, a cut of 0.2 blocks over a tenth of the ordinary ones.
-BLOCK_ABOVE = 0.3
+FORMS_PER_NAME = 3
+# An address without a rule is blocked if the model gives it more than this chance of being junk. With this
+# cut it blocks about 5 % of ordinary addresses whose whole topic was left out of training.
+BLOCK_ABOVE = 0.6
 # Share of addresses that are taken to be junk where the name says nothing.
 BLOCKED_SHARE = 0.1
 GRAM_SIZES = (3, 4, 5)
@@ -98,13 +104,9 @@ def grams(host: Column, path: Column) -> Column:
 
     def of(mark: str, text: Column) -> list[Column]:
         whole = F.concat(F.lit("^"), text, F.lit("$"))
-        return [
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(whole) - n + 1, F.lit(1))),
-                lambda at, n=n: F.concat(F.lit(mark), F.substring(whole, at, F.lit(n))),
-            )
-            for n in GRAM_SIZES
-        ]
+        # A look-ahead takes up no text, so it finds a gram at every character in one pass.
+        found = [F.regexp_extract_all(whole, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in GRAM_SIZES]
+        return [F.transform(each, lambda gram: F.concat(F.lit(mark), gram)) for each in found]
 
     return F.concat(*of("h", host), *of("p", path))
 
@@ -129,14 +131,33 @@ def train_url_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> P
     return PipelineModel([hashing, regression.fit(hashing.transform(sample))])
 
 
+def site_names(words: list[str], extras: list[str]) -> list[str]:
+    """Each word alone, beside its neighbour, and joined with some of the extras, which take turns."""
+    names = []
+    for i, word in enumerate(words):
+        names += [word, f"{word}-{words[i - 1]}"]
+        for k in range(EXTRAS_PER_WORD):
+            extra, hyphen = extras[(i * EXTRAS_PER_WORD + k) % len(extras)], "-" if k % 2 else ""
+            names += [f"{extra}{hyphen}{word}", f"{word}{hyphen}{extra}"]
+    return names
+
+
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The labelled hosts and paths kept here as a table of addresses for `train_url_model`."""
-    hosts = [(h, True) for h in BLOCKED_HOSTS] + [(h, False) for h in ALLOWED_HOSTS]
-    paths = [(p, True) for p in BLOCKED_PATHS] + [(p, False) for p in ALLOWED_PATHS] + hosts
-    rows = [(form.format(h), b) for h, b in hosts for form in URL_FORMS]
-    # Names of hosts are paths too. Each path stands on every fourth ordinary host.
-    rows += [(f"https://{h}.example.org/{p}", b) for i, (p, b) in enumerate(paths) for h in ALLOWED_HOSTS[i % 4 :: 4]]
-    return spark.createDataFrame(rows, "url string, blocked boolean")
+    """A table of addresses for `train_url_model` where there is no better one: `url`, `blocked`, `topic` and `name`.
+
+    Names are built from the words of each topic. They stand as hosts, and as paths on ordinary hosts.
+    """
+    kinds = [(BLOCKED_TOPICS, BLOCKED_LURES, True), (ALLOWED_TOPICS, ALLOWED_EXTRAS, False)]
+    named = [(name, blocked, topic) for topics, extras, blocked in kinds for topic, words in topics.items() for name in site_names(words.split(), extras)]
+    hosts = [word for words in ALLOWED_TOPICS.values() for word in words.split()]
+    rows = []
+    for i, (name, blocked, topic) in enumerate(named):
+        forms = [URL_FORMS[(i + k) % len(URL_FORMS)] for k in range(FORMS_PER_NAME)]
+        own_topic = ALLOWED_TOPICS.get(topic, "").split()
+        # Where the topic has hosts of its own, the path stands on one of them.
+        host = (own_topic or hosts)[i % len(own_topic or hosts)]
+        rows += [(url, blocked, topic, name) for url in (*(form.format(name) for form in forms), f"https://{host}.org/{name}/{i}")]
+    return spark.createDataFrame(rows, "url string, blocked boolean, topic string, name string")
 
 
 def filter_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame) -> DataFrame:

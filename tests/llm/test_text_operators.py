@@ -83,15 +83,26 @@ def test_url_rules_and_odd_addresses(spark):
     assert urls.filter_urls(table.limit(0), urls.PAGE_RULES, urls.labelled_urls(spark)).count() == 0
 
 
-def test_url_model_on_held_out_hosts(spark):
-    labelled = urls.labelled_urls(spark)
-    held_out = F.crc32(F.regexp_extract("url", r"([a-z0-9-]+)\.example", 1)) % 4 == 0
-    scored = urls.filter_urls(labelled.where(held_out), {}, labelled.where(~held_out))
-    scores = defaultdict(list)
-    for r in scored.collect():
-        scores[r.blocked].append(r.block_score)
-    ranked = np.mean([junk > plain for junk in scores[True] for plain in scores[False]])
-    assert ranked > 0.8 and np.mean(np.array(scores[False]) > urls.BLOCK_ABOVE) < 0.1
+def scores_of(labelled, held_out) -> tuple[np.ndarray, np.ndarray]:
+    """Scores of junk and of ordinary addresses that were left out of training."""
+    scored = urls.filter_urls(labelled.where(held_out), {}, labelled.where(~held_out)).select("blocked", "block_score").collect()
+    return tuple(np.array([r.block_score for r in scored if r.blocked == kind]) for kind in (True, False))
+
+
+def test_url_model_on_held_out_names(spark):
+    junk, plain = scores_of(urls.labelled_urls(spark), F.crc32("name") % 4 == 0)
+    assert np.mean(junk > urls.BLOCK_ABOVE) > 0.8 and np.mean(plain > urls.BLOCK_ABOVE) < 0.05
+
+
+def test_url_model_on_held_out_topics(spark):
+    junk, plain = scores_of(urls.labelled_urls(spark), F.col("topic").isin("gambling", "copies", "learning", "food", "computing"))
+    assert np.mean(junk[:, None] > plain[None, :]) > 0.7 and np.mean(plain > urls.BLOCK_ABOVE) < 0.06
+
+
+def test_very_long_addresses_are_judged(spark):
+    long = "https://example.org/" + "history/" * 20_000
+    got = urls.filter_urls(spark.createDataFrame([(long,)], "url string"), {}, urls.labelled_urls(spark)).first()
+    assert (got.host, len(got.path), got.verdict) == ("example.org", 160_001, "allow")
 
 
 def test_junk_paths_on_ordinary_hosts_are_blocked(spark):
