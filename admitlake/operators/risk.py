@@ -12,13 +12,14 @@ applied by MLlib across the cluster.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admitlake.operators.rollups import first_archived_copies
+from admitlake.runtime import work_dir
 
 HELD_OUT_PREFIXES = "cdef"
 # Numeric features: event fields and fields of the nested source row.
@@ -87,8 +88,16 @@ def risk_pipeline() -> Pipeline:
 
 
 def train(examples_df: DataFrame) -> PipelineModel:
-    """Fits the pipeline on the training ids only."""
-    return risk_pipeline().fit(examples_df.where(~F.col("held_out")))
+    """Fits the pipeline on the training ids only.
+
+    A fitted classifier keeps a summary of its training, which refers to the session. Tasks would
+    get it along with the coefficients, and a session that has observed a query can't be sent to
+    them. A classifier that was saved and loaded again has the coefficients only.
+    """
+    *features, fitted = risk_pipeline().fit(examples_df.where(~F.col("held_out"))).stages
+    path = work_dir(examples_df.sparkSession, "risk")
+    fitted.save(path)
+    return PipelineModel([*features, LogisticRegressionModel.load(path)])
 
 
 def score(model: PipelineModel, examples_df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from admitlake.plans.risk import death_risk_model
@@ -18,3 +19,11 @@ def test_held_out_auc(spark, sf001):
     assert held.where(~F.substring("id", 1, 1).isin(*"cdef")).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(held)
     assert auc >= 0.75
+
+
+def test_scores_in_a_session_that_has_observed_a_query(spark, sf0001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    scored = death_risk_model(spark, sf0001)
+    assert scored.where("risk between 0 and 1").count() == scored.count() > 0
