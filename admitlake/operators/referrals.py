@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,30 +35,43 @@ def referral_centres(admissions: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Municipalities with the journeys to and from them and `posto`, their weight as a centre (PageRank).
 
     The journeys stay in Spark; only the weights, one number for each municipality of the
-    country, come to the driver after each step. Every guess mixes the last steps so that they
-    nearly cancel out (Anderson acceleration), which takes a fraction of the steps.
+    country, come to the driver after each step. A step reads the kept journeys once and moves
+    nothing between tasks: each adds up what its own journeys carry. Every guess mixes the last
+    steps so that they nearly cancel out (Anderson acceleration), which takes a fraction of the steps.
     """
-    flows = journeys(admissions, prefixes)
-    checkpoint_dir(flows.sparkSession)
-    flows = flows.checkpoint()
+    spark = admissions.sparkSession
+    checkpoint_dir(spark)
+    flows = journeys(admissions, prefixes).checkpoint()
     sent = flows.groupBy(F.col("de").alias("municipio")).agg(F.sum("n").alias("enviadas"))
     received = flows.groupBy(F.col("para").alias("municipio")).agg(F.sum("n").alias("recebidas"))
     places = received.join(sent, "municipio", "full").fillna(0).join(
-        prefixes.select("prefixo", "uf"), F.substring("municipio", 1, 2) == F.col("prefixo")).drop("prefixo")
-    known = places.select("municipio", "enviadas").orderBy("municipio").toPandas()
-    shares = flows.join(sent, F.col("de") == F.col("municipio")).select("de", "para", (F.col("n") / F.col("enviadas")).alias("parcela")).persist()
+        prefixes.select("prefixo", "uf"), F.substring("municipio", 1, 2) == F.col("prefixo")).drop("prefixo").checkpoint()
+    known = places.select(F.col("municipio").cast("int").alias("codigo"), "enviadas").orderBy("codigo").toArrow()
+    codes, leaves = known["codigo"].to_numpy(), known["enviadas"].to_numpy() > 0
+    share = (F.col("n") / F.col("enviadas")).alias("parcela")
+    shares = flows.join(sent, F.col("de") == F.col("municipio")).select(F.col("de").cast("int"), F.col("para").cast("int"), share).persist()
 
     def step(weights: np.ndarray) -> np.ndarray:
-        now = flows.sparkSession.createDataFrame(known[["municipio"]].assign(posto=weights))
-        # One row for each municipality, so small enough for every executor.
-        moved = shares.join(F.broadcast(now), F.col("de") == F.col("municipio")).groupBy("para").agg(F.sum(F.col("posto") * F.col("parcela")).alias("posto"))
-        arrived = moved.toPandas().set_index("para")["posto"].reindex(known["municipio"], fill_value=0.0).to_numpy()
-        stranded = weights[known["enviadas"] == 0].sum()
-        return (1 - FOLLOWED) / len(known) + FOLLOWED * (arrived + stranded / len(known))
+        now = spark.sparkContext.broadcast((codes, weights))
+
+        def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            codes, weights = now.value
+            arrived = np.zeros(len(codes))
+            for batch in batches:
+                home, hospital, share = (column.to_numpy() for column in batch.columns)
+                carried = weights[np.searchsorted(codes, home)] * share
+                arrived += np.bincount(np.searchsorted(codes, hospital), carried, len(codes))
+            at = np.flatnonzero(arrived)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(arrived[at])], ["lugar", "posto"])
+
+        moved = shares.mapInArrow(carry, "lugar long, posto double").toArrow()
+        now.destroy()
+        arrived = np.bincount(moved["lugar"].to_numpy(), moved["posto"].to_numpy(), len(codes))
+        return (1 - FOLLOWED) / len(codes) + FOLLOWED * (arrived + weights[~leaves].sum() / len(codes))
 
-    weights = np.full(len(known), 1 / max(1, len(known)))
+    weights = np.full(len(codes), 1 / max(1, len(codes)))
     results, changes = [], []
-    while len(known):
+    while len(codes):
         result = step(weights)
         results, changes = [*results[-MEMORY:], result], [*changes[-MEMORY:], result - weights]
         if (np.abs(changes[-1]) <= SETTLED * weights).all():
@@ -66,5 +82,5 @@ def referral_centres(admissions: DataFrame, prefixes: DataFrame) -> DataFrame:
             mixed = result - mix @ np.diff(results, axis=0)
             weights = mixed if (mixed > 0).all() else result
     shares.unpersist()
-    ranks = flows.sparkSession.createDataFrame(list(zip(known["municipio"], weights.tolist(), strict=True)), "municipio string, posto double")
-    return places.join(ranks, "municipio").select("municipio", "uf", "recebidas", "enviadas", "posto")
+    ranks = spark.createDataFrame(pa.table({"codigo": codes, "posto": weights}))
+    return places.join(ranks, F.col("municipio").cast("int") == F.col("codigo")).select("municipio", "uf", "recebidas", "enviadas", "posto")

@@ -107,6 +107,26 @@ def test_referral_centres_solve_their_equation(spark, request, folder):
     assert all(found[p].enviadas == sent[at[p]] and found[p].uf == known[p[:2]] for p in places)
 
 
+def test_a_further_step_to_the_referral_weights_is_one_job_without_a_shuffle(spark, sf001, monkeypatch):
+    steps = []
+    solve = np.linalg.lstsq
+    monkeypatch.setattr(np.linalg, "lstsq", lambda *a, **b: steps.append(1) or solve(*a, **b))
+
+    def run(settled: float) -> tuple[int, int]:
+        monkeypatch.setattr(referrals, "SETTLED", settled)
+        steps.clear()
+        group = f"weights-{settled}"
+        spark.sparkContext.setJobGroup(group, "weights of municipalities")
+        studies.referral_centres(spark, sf001)
+        return len(steps), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    try:
+        (few, jobs), (many, more_jobs) = run(1e-2), run(1e-9)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert many > few and more_jobs - jobs == many - few
+
+
 def test_no_journeys_no_centres(spark):
     prefixes = spark.createDataFrame([("35", "SP")], "prefixo string, uf string")
     assert referrals.referral_centres(admissions(spark, [{"munic_res": "350001", "munic_mov": "350001"}]), prefixes).count() == 0
