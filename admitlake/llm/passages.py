@@ -20,9 +20,8 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitlake.llm.bits import among
@@ -42,6 +41,17 @@ def words_of(text: str | None) -> list[str]:
     return [w for w in (text or "").translate(_TO_SPACE).split(" ") if w]
 
 
+def _single_spaced(text: str) -> Column:
+    """The words of a text joined by single spaces; null is empty."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
+
+
+def _spaced_words(text: str) -> Column:
+    """The number of words that single spaces join in a text."""
+    spaces = F.length(text) - F.length(F.replace(F.col(text), F.lit(" "), F.lit("")))
+    return F.when(F.col(text) == "", 0).otherwise(spaces + 1).cast("long")
+
+
 def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, anchor hash, first window and number of windows of every run of windows with one anchor."""
     words = split_words(texts)
@@ -211,27 +221,31 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     regions = checkpointed(_regions(anchored.join(spans, ["doc", "part"])))
     repeats = checkpointed(_repeats(regions).groupBy("doc", "part").agg(F.collect_list(F.struct("start", "end")).alias("repeats")))
 
-    @F.pandas_udf("text string, n_words long, n_removed long")
-    def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("text string, n_words long, n_removed long")
+    def without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, runs in batches:
-            rows = []
-            for text, spans in zip(texts, runs, strict=True):
-                words = words_of(text)
-                n = len(words)
-                if spans is not None and len(spans):
-                    stays = np.ones(n, dtype=bool)
-                    for span in spans:
+            parts = []
+            # A few texts at a time: as words they take many times their memory.
+            for i in range(0, max(1, len(texts)), 100):
+                rows = []
+                for text, spans in zip(texts.slice(i, 100).to_pylist(), runs.slice(i, 100).to_pylist(), strict=True):
+                    words = words_of(text)
+                    stays = np.ones(len(words), dtype=bool)
+                    for span in spans or []:
                         stays[span["start"] : span["end"]] = False
-                    words = [words[i] for i in np.flatnonzero(stays)]
-                rows.append((" ".join(words), n, n - len(words)))
-            yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
+                    kept = np.flatnonzero(stays)
+                    rows.append({"text": " ".join([words[k] for k in kept]), "n_words": len(words), "n_removed": len(words) - len(kept)})
+                parts.append(pa.array(rows, pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])))
+            yield pa.concat_arrays(parts)
 
-    # Documents without a repeat need no join and stay where they are.
+    # Documents without a repeat need no join and no Python: they stay where they are.
     packed = row_and(docs, doc=doc, part=part, content=F.col("text"))
     packed = packed.withColumn("touched", among(of_row, repeats.select(of_row.alias("hash"))))
     joined = packed.where("touched").join(repeats, ["doc", "part"], "left")
-    joined = joined.unionByName(packed.where(~F.col("touched")), allowMissingColumns=True)
-    kept = joined.select("row", without("content", "repeats").alias("kept")).select("row", "kept.*")
+    cut = joined.select("row", without("content", "repeats").alias("kept")).select("row", "kept.*")
+    whole = packed.where(~F.col("touched")).select("row", _single_spaced("content").alias("text"))
+    whole = whole.select("row", "text", _spaced_words("text").alias("n_words"), F.lit(0).cast("long").alias("n_removed"))
+    kept = cut.unionByName(whole)
     return with_results(kept, ["text", "n_words", "n_removed"])
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from admitlake.llm import chat, decontamination, html_text, lines, mixing, passages, quality, sharding, similar, urls
 from admitlake.llm.components import connected_components
 from admitlake.llm.cuckoo import CuckooFilter
+from admitlake.llm.tables import checkpointed
 from admitlake.llm.words import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -287,6 +288,22 @@ def test_texts_of_one_id_with_equal_short_hashes_stay_apart(spark):
     assert sorted(r.n_removed for r in passages.remove_repeats(table).collect()) == [0, 30]
 
 
+def test_a_checkpoint_leaves_no_shuffle_files(spark):
+    def blocks() -> set[str]:
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        names = {found.apply(i).name() for i in range(found.size())}
+        return {name for name in names if name.startswith("shuffle_")}
+
+    before = blocks()
+    kept = checkpointed(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count())
+    # Files go in the background.
+    for _ in range(50):
+        if blocks() <= before:
+            break
+        time.sleep(0.1)
+    assert blocks() <= before and kept.count() == 10
+
+
 # Benchmark questions
 
 
