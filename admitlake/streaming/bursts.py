@@ -27,7 +27,7 @@ def admission_bursts(log: DataFrame) -> DataFrame:
     `log` is a stream; a burst comes out once it can't go on any more. Of records with the same
     key and value in a log partition, the first one read counts.
     """
-    same = F.sha2(F.concat_ws(" ", F.coalesce(F.hex("key"), F.lit("-")), F.hex("value")), 256).alias("content")
+    same = F.sha2(F.concat_ws(" ", F.coalesce(F.hex("key"), F.lit("-")), F.sha2("value", 256)), 256).alias("content")
     # Every record moves time on, also a rejected one.
     timed = log.withWatermark("timestamp", LATE)
     events = decode_records(timed, ["topic", "partition", "timestamp", same], ["uf", "cid_principal", "valor_aih", "obito"]).where(is_valid_event())
