@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from admitlake.functions.codec import decode_payload, is_json_object, payload_text
+from admitlake.functions.codec import decode_payload, decode_records, is_json_object, payload_text
 from admitlake.operators.logs import dead_letters
 from admitlake.plans.serving import DEFAULT_LIMIT, select_views
 
@@ -55,3 +55,18 @@ def test_limit_inside_quotes_is_no_limit(spark, where):
     views = {"many": spark.range(700).withColumn("name", F.lit("a"))}
     assert select_views(spark, views, f"SELECT * FROM many WHERE name <> {where}\n").count() == DEFAULT_LIMIT
     assert select_views(spark, views, "SELECT * FROM many LIMIT 60").count() == 60
+
+
+def test_records_decode_like_single_payloads(spark):
+    # Made up for the test: texts that read like other JSON values, and other values in text fields.
+    values = ['"A09"', '"12"', "12", "-1.50", "1e3", "true", '"true"', "null", '{"a": 1}', '"{"', "[1]", '""', '"12\\n"', '" 12"', '"\\u0031"']
+    payloads = [f'{{"uf": {v}, "cnes": {v}, "valor_aih": 1.0, "raw_aih": {{"cnes": 7}}}}' for v in values]
+    payloads += ['{"uf": "SP"} {"uf": "RJ"}', '{"uf": "SP"}, {"uf": "RJ"}', "[1]", "", '{"uf": 1, "uf": "SP"}', '{"uf": "SP", "uf": 1}']
+    log = spark.createDataFrame([(n, bytearray(p.encode())) for n, p in enumerate(payloads)] + [(99, None)], "offset long, value binary")
+    fields = ["uf", "cnes", "valor_aih"]
+    decoded = decode_records(log, ["offset"], fields)
+    single = log.select("offset", decode_payload("value").alias("event")).select("offset", *[f"event.{f}" for f in fields])
+    assert sorted(map(repr, decoded.collect())) == sorted(map(repr, single.collect()))
+    assert {r.uf for r in decoded.where("offset < 8").collect()} == {"A09", "12", "true", None}
+    # A transform would copy each parsed event.
+    assert "transform(" not in decoded._jdf.queryExecution().optimizedPlan().toString()
